@@ -15,3 +15,20 @@ Sub-packages:
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_by_value() -> None:
+    """Send this package's code to Python workers with each task.
+
+    Pandas functions defined here run in Spark's Python workers, which may not
+    have the package installed; registering it with cloudpickle serialises its
+    functions by value instead of by import path.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_by_value()
