@@ -237,3 +237,8 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
 # Columns computed from others; never stored in raw feeds and never updated directly.
 DERIVED_COLUMNS = {"station": ("full_address",), "fuel_customer": ("full_name",),
                    "station_fuel": ("available_percentage",)}
+
+
+def ddl(schema: T.StructType) -> str:
+    """A schema as a DDL column list, for readers that take a schema string."""
+    return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)
