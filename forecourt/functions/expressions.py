@@ -14,8 +14,6 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-HALF = F.lit(Decimal("0.5"))
-
 
 def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -36,7 +34,7 @@ def draw_litres(quantity: str | Column) -> Column:
 
     25.50 draws 25 and 0.50 draws nothing.
     """
-    return F.ceil(col(quantity) - HALF).cast("bigint")
+    return F.ceil(col(quantity) - F.lit(Decimal("0.5"))).cast("bigint")
 
 
 def percentage(part: str | Column, whole: str | Column) -> Column:

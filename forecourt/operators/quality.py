@@ -323,3 +323,76 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Reference SQL (DuckDB dialect) of the single-table checks, used to test them.
+
+CHECK_DELIVERY_DATE_SQL = """
+SELECT delivery_id, delivery_date FROM fuel_delivery WHERE delivery_date <= TIMESTAMP '2024-01-01 00:00:00'
+"""
+
+CHECK_QUANTITY_SOLD_SQL = """
+SELECT DISTINCT sale_id, quantity_sold FROM fuel_sale WHERE quantity_sold <= 0
+"""
+
+CHECK_CAPACITY_SQL = """
+SELECT station_fuel_id, capacity FROM station_fuel WHERE capacity <= 0
+"""
+
+CHECK_HOURLY_RATE_SQL = """
+SELECT employee_id, hourly_rate FROM employee WHERE hourly_rate < 15.00
+"""
+
+CHECK_PAYMENT_METHOD_SQL = """
+SELECT DISTINCT sale_id, payment_method FROM fuel_sale
+WHERE payment_method NOT IN ('CASH', 'CARD', 'LOYALTY_POINTS')
+"""
+
+CHECK_BUSINESS_HOURS_SQL = """
+SELECT station_id, opening_time, closing_time, is_24hr FROM station
+WHERE is_24hr = false AND closing_time <= opening_time
+"""
+
+CHECK_EMPLOYMENT_PERIOD_SQL = """
+SELECT employee_id, hire_date, termination_date FROM employee
+WHERE termination_date IS NOT NULL AND termination_date <= hire_date
+"""
+
+CHECK_UNIQUE_KEYS_SQL = """
+WITH k AS (
+  SELECT 'fuel_type' AS table_name, fuel_name AS key_value, fuel_type_id AS id FROM fuel_type
+   WHERE fuel_name IS NOT NULL
+  UNION ALL SELECT 'fuel_supplier', supplier_name, supplier_id FROM fuel_supplier WHERE supplier_name IS NOT NULL
+  UNION ALL SELECT 'fuel_customer', email, customer_id FROM fuel_customer WHERE email IS NOT NULL
+  UNION ALL SELECT 'employee', email, employee_id FROM employee WHERE email IS NOT NULL
+  UNION ALL SELECT 'station_fuel', CAST(station_id AS VARCHAR) || '|' || CAST(fuel_type_id AS VARCHAR),
+                   station_fuel_id FROM station_fuel WHERE station_id IS NOT NULL AND fuel_type_id IS NOT NULL
+  UNION ALL SELECT 'fuel_delivery', invoice_number, delivery_id FROM fuel_delivery WHERE invoice_number IS NOT NULL)
+SELECT table_name, key_value, list_sort(list(DISTINCT id)) AS ids FROM k WHERE id IS NOT NULL
+GROUP BY table_name, key_value HAVING count(DISTINCT id) >= 2
+"""
+
+CHECK_FOREIGN_KEYS_SQL = """
+WITH r AS (
+  SELECT 'employee' AS table_name, employee_id AS row_id, 'station_id' AS column_name, station_id AS missing_id
+    FROM employee WHERE station_id NOT IN (SELECT station_id FROM station WHERE station_id IS NOT NULL)
+  UNION ALL SELECT 'station_fuel', station_fuel_id, 'station_id', station_id FROM station_fuel
+    WHERE station_id NOT IN (SELECT station_id FROM station WHERE station_id IS NOT NULL)
+  UNION ALL SELECT 'station_fuel', station_fuel_id, 'fuel_type_id', fuel_type_id FROM station_fuel
+    WHERE fuel_type_id NOT IN (SELECT fuel_type_id FROM fuel_type WHERE fuel_type_id IS NOT NULL)
+  UNION ALL SELECT 'fuel_delivery', delivery_id, 'station_id', station_id FROM fuel_delivery
+    WHERE station_id NOT IN (SELECT station_id FROM station WHERE station_id IS NOT NULL)
+  UNION ALL SELECT 'fuel_delivery', delivery_id, 'supplier_id', supplier_id FROM fuel_delivery
+    WHERE supplier_id NOT IN (SELECT supplier_id FROM fuel_supplier WHERE supplier_id IS NOT NULL)
+  UNION ALL SELECT 'fuel_delivery', delivery_id, 'fuel_type_id', fuel_type_id FROM fuel_delivery
+    WHERE fuel_type_id NOT IN (SELECT fuel_type_id FROM fuel_type WHERE fuel_type_id IS NOT NULL)
+  UNION ALL SELECT 'fuel_sale', sale_id, 'station_id', station_id FROM fuel_sale
+    WHERE station_id NOT IN (SELECT station_id FROM station WHERE station_id IS NOT NULL)
+  UNION ALL SELECT 'fuel_sale', sale_id, 'fuel_type_id', fuel_type_id FROM fuel_sale
+    WHERE fuel_type_id NOT IN (SELECT fuel_type_id FROM fuel_type WHERE fuel_type_id IS NOT NULL)
+  UNION ALL SELECT 'fuel_sale', sale_id, 'customer_id', customer_id FROM fuel_sale
+    WHERE customer_id NOT IN (SELECT customer_id FROM fuel_customer WHERE customer_id IS NOT NULL)
+  UNION ALL SELECT 'fuel_sale', sale_id, 'employee_id', employee_id FROM fuel_sale
+    WHERE employee_id NOT IN (SELECT employee_id FROM employee WHERE employee_id IS NOT NULL))
+SELECT DISTINCT * FROM r
+"""

@@ -72,3 +72,48 @@ def inactive_fuel_sales(sales: DataFrame, fuels: DataFrame) -> DataFrame:
     s = once_per_sale(sales, ["station_id", "fuel_type_id", "sale_datetime"])
     return (s.join(inactive, "fuel_type_id", "inner")
             .select("sale_id", "station_id", "fuel_type_id", "fuel_name", "sale_datetime"))
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, used to test the finders above.
+
+SALE_TOTAL_MISMATCH_SQL = """
+SELECT sale_id, quantity_sold, unit_price, total_amount,
+       CAST(round(quantity_sold * unit_price, 2) AS DECIMAL(21,2)) AS expected_total,
+       CAST(total_amount - round(quantity_sold * unit_price, 2) AS DECIMAL(22,2)) AS difference
+FROM (SELECT DISTINCT * FROM fuel_sale)
+WHERE quantity_sold IS NOT NULL AND unit_price IS NOT NULL AND total_amount IS NOT NULL
+  AND total_amount <> round(quantity_sold * unit_price, 2)
+"""
+
+DELIVERY_COST_MISMATCH_SQL = """
+SELECT delivery_id, invoice_number, quantity, unit_price, total_cost,
+       CAST(round(quantity * unit_price, 2) AS DECIMAL(21,2)) AS expected_cost,
+       CAST(total_cost - round(quantity * unit_price, 2) AS DECIMAL(22,2)) AS difference
+FROM fuel_delivery
+WHERE quantity IS NOT NULL AND unit_price IS NOT NULL AND total_cost IS NOT NULL
+  AND total_cost <> round(quantity * unit_price, 2)
+"""
+
+TERMINATED_EMPLOYEE_SALES_SQL = """
+SELECT s.sale_id, s.employee_id, s.station_id, s.sale_datetime, e.termination_date
+FROM (SELECT DISTINCT * FROM fuel_sale) s JOIN employee e ON e.employee_id = s.employee_id
+WHERE e.termination_date IS NOT NULL AND s.sale_datetime IS NOT NULL
+  AND CAST(s.sale_datetime AS DATE) > e.termination_date
+"""
+
+INACTIVE_FUEL_SALES_SQL = """
+SELECT s.sale_id, s.station_id, s.fuel_type_id, f.fuel_name, s.sale_datetime
+FROM (SELECT DISTINCT * FROM fuel_sale) s JOIN fuel_type f ON f.fuel_type_id = s.fuel_type_id
+WHERE f.is_active = false
+"""
+
+SALES_OUTSIDE_OPENING_HOURS_SQL = """
+WITH s AS (SELECT DISTINCT * FROM fuel_sale WHERE sale_datetime IS NOT NULL),
+j AS (SELECT s.sale_id, s.station_id, s.sale_datetime, st.opening_time, st.closing_time, st.is_24hr,
+             strftime(s.sale_datetime, '%H:%M:%S') AS t
+      FROM s JOIN station st ON st.station_id = s.station_id)
+SELECT sale_id, station_id, sale_datetime, opening_time, closing_time, is_24hr FROM j
+WHERE NOT coalesce(is_24hr, false) AND opening_time IS NOT NULL AND closing_time IS NOT NULL
+  AND NOT (CASE WHEN opening_time < closing_time THEN t >= opening_time AND t < closing_time
+                ELSE t >= opening_time OR t < closing_time END)
+"""

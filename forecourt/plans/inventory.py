@@ -162,3 +162,58 @@ def delivery_lead_time(deliveries: DataFrame) -> DataFrame:
         F.avg("hours").alias("avg_hours"),
         F.max("hours").alias("max_hours"),
         F.count(F.when(F.col("hours") < 0, 1)).alias("negative_count")))
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, used to test the queries above.
+
+STOCK_AFTER_DELIVERIES_SQL = """
+WITH d AS (SELECT * FROM fuel_delivery WHERE is_received AND received_at IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY invoice_number ORDER BY delivery_id) = 1),
+r AS (SELECT t.station_fuel_id, sum(d.quantity) AS q FROM station_fuel t
+      JOIN d ON d.station_id = t.station_id AND d.fuel_type_id = t.fuel_type_id
+      WHERE t.last_updated IS NULL OR d.received_at > t.last_updated GROUP BY t.station_fuel_id)
+SELECT t.station_fuel_id, t.station_id, t.fuel_type_id, t.current_quantity,
+       CAST(coalesce(r.q, 0) AS DECIMAL(20,2)) AS received_quantity,
+       CAST(round(t.current_quantity + coalesce(r.q, 0), 0) AS BIGINT) AS new_quantity, t.capacity,
+       round(t.current_quantity + coalesce(r.q, 0), 0) > t.capacity AS overfilled
+FROM station_fuel t LEFT JOIN r ON r.station_fuel_id = t.station_fuel_id
+"""
+
+TANK_STOCK_LEDGER_SQL = """
+WITH d AS (SELECT * FROM fuel_delivery WHERE is_received AND delivery_date IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY invoice_number ORDER BY delivery_id) = 1),
+i AS (SELECT station_id, fuel_type_id, CAST(delivery_date AS DATE) AS movement_date, sum(quantity) AS dq
+      FROM d GROUP BY ALL),
+o AS (SELECT station_id, fuel_type_id, CAST(sale_datetime AS DATE) AS movement_date, sum(quantity_sold) AS sq
+      FROM (SELECT DISTINCT * FROM fuel_sale WHERE sale_datetime IS NOT NULL) GROUP BY ALL),
+m AS (SELECT coalesce(i.station_id, o.station_id) AS station_id, coalesce(i.fuel_type_id, o.fuel_type_id)
+             AS fuel_type_id, coalesce(i.movement_date, o.movement_date) AS movement_date,
+             CAST(coalesce(dq, 0) AS DECIMAL(20,2)) AS delivered_quantity,
+             CAST(coalesce(sq, 0) AS DECIMAL(20,2)) AS sold_quantity
+      FROM i FULL OUTER JOIN o ON i.station_id = o.station_id AND i.fuel_type_id = o.fuel_type_id
+                               AND i.movement_date = o.movement_date)
+SELECT *, CAST(delivered_quantity - sold_quantity AS DECIMAL(21,2)) AS net_change,
+       CAST(sum(delivered_quantity - sold_quantity) OVER (PARTITION BY station_id, fuel_type_id
+            ORDER BY movement_date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(31,2))
+           AS cumulative_net_change
+FROM m
+"""
+
+LOW_STOCK_TANKS_SQL = """
+SELECT station_fuel_id, station_id, fuel_type_id, current_quantity, capacity,
+       CAST(CAST(sign(current_quantity) * ((2 * abs(CAST(current_quantity AS HUGEINT)) * 10000 + capacity)
+            // (2 * capacity)) AS DECIMAL(38,0)) * CAST(0.01 AS DECIMAL(3,2)) AS DECIMAL(38,2)) AS fill_percentage
+FROM station_fuel
+WHERE capacity > 0 AND coalesce(is_available, true) AND current_quantity * 100 < 15 * capacity
+"""
+
+DELIVERY_LEAD_TIME_SQL = """
+WITH d AS (SELECT * FROM fuel_delivery
+           WHERE is_received AND delivery_date IS NOT NULL AND received_at IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY invoice_number ORDER BY delivery_id) = 1)
+SELECT supplier_id, count(*) AS received_count,
+       avg(epoch_us(received_at) - epoch_us(delivery_date)) / 3600000000.0 AS avg_hours,
+       max(epoch_us(received_at) - epoch_us(delivery_date)) / 3600000000.0 AS max_hours,
+       count(*) FILTER (WHERE received_at < delivery_date) AS negative_count
+FROM d GROUP BY supplier_id
+"""

@@ -122,3 +122,55 @@ def sales_page(sales: DataFrame, skip: int, n: int) -> DataFrame:
     numbered = with_positions(once, ["sale_id"], name="__pos")
     return (numbered.where((F.col("__pos") > skip) & (F.col("__pos") <= skip + n))
             .drop("__pos").orderBy("sale_id"))
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, used to test the lookups above.
+
+RECENT_SALES_SQL = """
+SELECT DISTINCT * FROM fuel_sale WHERE sale_datetime IS NOT NULL
+ORDER BY sale_datetime DESC, sale_id DESC LIMIT 100
+"""
+
+LOYALTY_CARD_HOLDERS_SQL = """
+SELECT customer_id, first_name, last_name, email, is_active FROM fuel_customer WHERE has_loyalty_card
+"""
+
+STATION_FULL_ADDRESS_SQL = """
+SELECT station_id, address || ', ' || city || ', ' || state_province || ' ' || postal_code || ', ' || country
+       AS full_address FROM station
+"""
+
+CUSTOMER_FULL_NAME_SQL = """
+SELECT customer_id, first_name || ' ' || last_name AS full_name FROM fuel_customer
+"""
+
+# Percentages in hundredths, rounded halves away from zero in integer arithmetic.
+TANK_FILL_PERCENTAGE_SQL = """
+WITH t AS (SELECT station_fuel_id,
+                  CASE WHEN capacity = 0 THEN 0
+                       ELSE sign(current_quantity) * ((2 * abs(CAST(current_quantity AS HUGEINT)) * 10000 + capacity)
+                            // (2 * capacity)) END AS h
+           FROM station_fuel)
+SELECT station_fuel_id, CAST(CAST(h AS DECIMAL(38,0)) * CAST(0.01 AS DECIMAL(3,2)) AS DECIMAL(38,2)) AS exact_percentage,
+       CASE WHEN abs(h) < 99999.5 THEN CAST(CAST(h AS DECIMAL(38,0)) * CAST(0.01 AS DECIMAL(3,2)) AS DECIMAL(5,2)) END
+           AS available_percentage,
+       abs(h) < 99999.5 AS fits
+FROM t
+"""
+
+TABLE_ROW_COUNTS_SQL = """
+SELECT 'fuel_type' AS table_name, count(*) AS row_count, count(DISTINCT fuel_type_id) AS distinct_ids FROM fuel_type
+UNION ALL SELECT 'fuel_supplier', count(*), count(DISTINCT supplier_id) FROM fuel_supplier
+UNION ALL SELECT 'station', count(*), count(DISTINCT station_id) FROM station
+UNION ALL SELECT 'station_fuel', count(*), count(DISTINCT station_fuel_id) FROM station_fuel
+UNION ALL SELECT 'employee', count(*), count(DISTINCT employee_id) FROM employee
+UNION ALL SELECT 'fuel_customer', count(*), count(DISTINCT customer_id) FROM fuel_customer
+UNION ALL SELECT 'fuel_delivery', count(*), count(DISTINCT delivery_id) FROM fuel_delivery
+UNION ALL SELECT 'fuel_sale', count(*), count(DISTINCT sale_id) FROM fuel_sale
+UNION ALL SELECT 'sale_request', count(*), count(DISTINCT request_id) FROM sale_request
+UNION ALL SELECT 'column_update', count(*), count(DISTINCT change_id) FROM column_update
+"""
+
+SALES_PAGE_SQL = """
+SELECT DISTINCT * FROM fuel_sale ORDER BY sale_id LIMIT 100 OFFSET 1000
+"""

@@ -216,3 +216,122 @@ def approx_quantity_quantiles(sales: DataFrame, accuracy: int = 10_000) -> DataF
                     F.col("__q")[0].cast("decimal(10,2)").alias("p50"),
                     F.col("__q")[1].cast("decimal(10,2)").alias("p90"),
                     F.col("__q")[2].cast("decimal(10,2)").alias("p99")))
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, used to test the marts above.
+
+QUARTERLY_SALES_HISTORY_SQL = """
+WITH s AS (SELECT DISTINCT * FROM fuel_sale WHERE sale_datetime IS NOT NULL)
+SELECT CAST(year(sale_datetime) AS INTEGER) AS year, CAST(quarter(sale_datetime) AS INTEGER) AS quarter,
+       station_id, fuel_type_id, CAST(sum(quantity_sold) AS DECIMAL(20,2)) AS total_quantity_sold,
+       CAST(sum(total_amount) AS DECIMAL(20,2)) AS total_revenue,
+       count(DISTINCT customer_id) AS unique_customers, count(*) AS transaction_count
+FROM s GROUP BY ALL
+"""
+
+NETWORK_QUARTERLY_TOTALS_SQL = """
+WITH s AS (SELECT DISTINCT * FROM fuel_sale WHERE sale_datetime IS NOT NULL),
+sold AS (SELECT year(sale_datetime) AS y, quarter(sale_datetime) AS q, sum(total_amount) AS rev,
+                sum(quantity_sold) AS qty, count(*) AS n, count(DISTINCT customer_id) AS c,
+                count(DISTINCT station_id) AS st FROM s GROUP BY ALL),
+d AS (SELECT * FROM fuel_delivery WHERE is_received AND delivery_date IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY invoice_number ORDER BY delivery_id) = 1),
+bought AS (SELECT year(delivery_date) AS y, quarter(delivery_date) AS q, sum(total_cost) AS cost,
+                  sum(quantity) AS dq FROM d GROUP BY ALL)
+SELECT CAST(coalesce(sold.y, bought.y) AS INTEGER) AS year, CAST(coalesce(sold.q, bought.q) AS INTEGER) AS quarter,
+       CAST(coalesce(rev, 0) AS DECIMAL(20,2)) AS total_revenue,
+       CAST(coalesce(qty, 0) AS DECIMAL(20,2)) AS total_quantity_sold,
+       coalesce(n, 0) AS transaction_count, coalesce(c, 0) AS unique_customers, coalesce(st, 0) AS active_stations,
+       CAST(coalesce(cost, 0) AS DECIMAL(20,2)) AS total_delivery_cost,
+       CAST(coalesce(dq, 0) AS DECIMAL(20,2)) AS total_delivery_quantity,
+       CAST(coalesce(rev, 0) - coalesce(cost, 0) AS DECIMAL(21,2)) AS gross_profit
+FROM sold FULL OUTER JOIN bought ON sold.y = bought.y AND sold.q = bought.q
+"""
+
+SUPPLIER_QUARTERLY_DELIVERIES_SQL = """
+WITH d AS (SELECT * FROM fuel_delivery
+           QUALIFY row_number() OVER (PARTITION BY invoice_number ORDER BY delivery_id) = 1)
+SELECT d.supplier_id, any_value(s.supplier_name) AS supplier_name,
+       CAST(year(delivery_date) AS INTEGER) AS year, CAST(quarter(delivery_date) AS INTEGER) AS quarter,
+       count(*) AS delivery_count, CAST(sum(quantity) AS DECIMAL(20,2)) AS total_quantity,
+       CAST(sum(total_cost) AS DECIMAL(20,2)) AS total_cost,
+       count(*) FILTER (WHERE is_received) AS received_count
+FROM d LEFT JOIN fuel_supplier s ON s.supplier_id = d.supplier_id
+WHERE delivery_date IS NOT NULL
+GROUP BY d.supplier_id, year(delivery_date), quarter(delivery_date)
+"""
+
+EMPLOYEE_QUARTERLY_SALES_SQL = """
+WITH s AS (SELECT DISTINCT * FROM fuel_sale WHERE sale_datetime IS NOT NULL)
+SELECT s.employee_id, any_value(e.station_id) AS station_id,
+       CAST(year(sale_datetime) AS INTEGER) AS year, CAST(quarter(sale_datetime) AS INTEGER) AS quarter,
+       count(*) AS transaction_count, CAST(sum(quantity_sold) AS DECIMAL(20,2)) AS total_quantity_sold,
+       CAST(sum(total_amount) AS DECIMAL(20,2)) AS total_revenue, count(DISTINCT customer_id) AS unique_customers
+FROM s LEFT JOIN employee e ON e.employee_id = s.employee_id
+GROUP BY s.employee_id, year(sale_datetime), quarter(sale_datetime)
+"""
+
+CUSTOMER_LIFETIME_VALUE_SQL = """
+WITH s AS (SELECT DISTINCT * FROM fuel_sale WHERE customer_id IS NOT NULL)
+SELECT customer_id, min(sale_datetime) AS first_sale_at, max(sale_datetime) AS last_sale_at,
+       count(*) AS transaction_count, CAST(sum(total_amount) AS DECIMAL(20,2)) AS total_revenue,
+       CAST(sum(quantity_sold) AS DECIMAL(20,2)) AS total_quantity_sold,
+       count(DISTINCT station_id) AS stations_visited
+FROM s GROUP BY customer_id
+"""
+
+LOYALTY_REVENUE_SPLIT_SQL = """
+WITH s AS (SELECT DISTINCT * FROM fuel_sale WHERE sale_datetime IS NOT NULL),
+cards AS (SELECT DISTINCT customer_id FROM fuel_customer WHERE has_loyalty_card)
+SELECT CAST(year(sale_datetime) AS INTEGER) AS year, CAST(quarter(sale_datetime) AS INTEGER) AS quarter,
+       CASE WHEN s.customer_id IS NULL THEN 'anonymous' WHEN c.customer_id IS NOT NULL THEN 'loyalty'
+            ELSE 'registered' END AS segment,
+       count(*) AS transaction_count, CAST(sum(total_amount) AS DECIMAL(20,2)) AS total_revenue,
+       CAST(sum(quantity_sold) AS DECIMAL(20,2)) AS total_quantity_sold
+FROM s LEFT JOIN cards c ON c.customer_id = s.customer_id GROUP BY ALL
+"""
+
+PAYMENT_METHOD_MIX_SQL = """
+WITH s AS (SELECT DISTINCT * FROM fuel_sale WHERE sale_datetime IS NOT NULL)
+SELECT station_id, CAST(year(sale_datetime) AS INTEGER) AS year, CAST(quarter(sale_datetime) AS INTEGER) AS quarter,
+       payment_method, count(*) AS transaction_count, CAST(sum(total_amount) AS DECIMAL(20,2)) AS total_revenue
+FROM s GROUP BY ALL
+"""
+
+DAILY_STATION_SALES_SQL = """
+WITH s AS (SELECT DISTINCT * FROM fuel_sale WHERE sale_datetime IS NOT NULL)
+SELECT station_id, fuel_type_id, CAST(sale_datetime AS DATE) AS sale_date, count(*) AS transaction_count,
+       CAST(sum(quantity_sold) AS DECIMAL(20,2)) AS total_quantity_sold,
+       CAST(sum(total_amount) AS DECIMAL(20,2)) AS total_revenue
+FROM s GROUP BY ALL
+"""
+
+TOP_STATIONS_PER_STATE_SQL = """
+WITH s AS (SELECT DISTINCT * FROM fuel_sale WHERE sale_datetime IS NOT NULL),
+r AS (SELECT st.state_province, CAST(year(sale_datetime) AS INTEGER) AS year,
+             CAST(quarter(sale_datetime) AS INTEGER) AS quarter, s.station_id, st.station_name,
+             CAST(sum(total_amount) AS DECIMAL(20,2)) AS total_revenue
+      FROM s JOIN station st ON st.station_id = s.station_id GROUP BY ALL)
+SELECT state_province, year, quarter,
+       CAST(row_number() OVER (PARTITION BY state_province, year, quarter
+                               ORDER BY total_revenue DESC, station_id) AS INTEGER) AS ranking,
+       station_id, station_name, total_revenue
+FROM r QUALIFY ranking <= 3
+"""
+
+TOP_CUSTOMERS_PER_STATION_SQL = """
+WITH s AS (SELECT DISTINCT * FROM fuel_sale WHERE customer_id IS NOT NULL),
+r AS (SELECT station_id, customer_id, CAST(sum(total_amount) AS DECIMAL(20,2)) AS total_revenue,
+             count(*) AS transaction_count FROM s GROUP BY ALL)
+SELECT station_id,
+       CAST(row_number() OVER (PARTITION BY station_id ORDER BY total_revenue DESC, customer_id) AS INTEGER)
+           AS ranking, customer_id, total_revenue, transaction_count
+FROM r QUALIFY ranking <= 10
+"""
+
+STATION_HOURLY_PROFILE_SQL = """
+WITH s AS (SELECT DISTINCT * FROM fuel_sale WHERE sale_datetime IS NOT NULL)
+SELECT station_id, CAST(hour(sale_datetime) AS INTEGER) AS hour_of_day, count(*) AS transaction_count,
+       CAST(sum(quantity_sold) AS DECIMAL(20,2)) AS total_quantity_sold
+FROM s GROUP BY ALL
+"""

@@ -177,3 +177,36 @@ def best_and_worst_stations(report: DataFrame, k: int = 5) -> DataFrame:
                          "station_id", "station_name", "gross_profit")
 
     return ranked(best, "best", True).unionByName(ranked(worst, "worst", False))
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, used to test the queries above.
+
+LATEST_QUARTER_SQL = """
+SELECT CAST(year(m) AS INTEGER) AS year, CAST(quarter(m) AS INTEGER) AS quarter
+FROM (SELECT max(sale_datetime) AS m FROM fuel_sale) WHERE m IS NOT NULL
+"""
+
+# Sales per station and fuel in the newest quarter with a sale; the mean price is rounded in integers.
+LATEST_QUARTERLY_SALES_SQL = """
+WITH p AS (SELECT year(max(sale_datetime)) AS y, quarter(max(sale_datetime)) AS q FROM fuel_sale),
+s AS (SELECT DISTINCT * FROM fuel_sale WHERE sale_datetime IS NOT NULL)
+SELECT station_id, fuel_type_id,
+       CAST(sum(quantity_sold) AS DECIMAL(20,2)) AS total_quantity_sold,
+       CAST(sum(total_amount) AS DECIMAL(20,2)) AS total_revenue,
+       count(DISTINCT customer_id) AS unique_customers, count(*) AS transaction_count,
+       CAST(CAST(sign(sum(unit_price)) * ((2 * abs(CAST(sum(unit_price) * 100 AS HUGEINT)) * 10000 + count(*))
+                 // (2 * count(*))) AS DECIMAL(20,0)) * CAST(0.000001 AS DECIMAL(7,6)) AS DECIMAL(14,6))
+           AS avg_unit_price
+FROM s, p WHERE year(sale_datetime) = p.y AND quarter(sale_datetime) = p.q
+GROUP BY station_id, fuel_type_id
+"""
+
+LATEST_QUARTERLY_DELIVERIES_SQL = """
+WITH p AS (SELECT year(max(sale_datetime)) AS y, quarter(max(sale_datetime)) AS q FROM fuel_sale),
+d AS (SELECT f.* FROM fuel_delivery f, p
+      WHERE f.is_received AND year(delivery_date) = p.y AND quarter(delivery_date) = p.q
+      QUALIFY row_number() OVER (PARTITION BY invoice_number ORDER BY delivery_id) = 1)
+SELECT station_id, fuel_type_id, CAST(sum(quantity) AS DECIMAL(20,2)) AS total_delivery_quantity,
+       CAST(sum(total_cost) AS DECIMAL(20,2)) AS total_delivery_cost, count(*) AS delivery_count
+FROM d GROUP BY station_id, fuel_type_id
+"""
