@@ -15,10 +15,15 @@ def _none(v):
 
 
 def post_sequentially(requests: pd.DataFrame, stations: pd.DataFrame, fuels: pd.DataFrame, tanks: pd.DataFrame,
-                      employees: pd.DataFrame, base_sale_id: int) -> dict[int, tuple[str, int | None, int]]:
-    """request_id -> (reason, transaction_id, draw), handling requests in (request_ts, request_id) order."""
-    first = requests.sort_values(["ingested_at"]).drop_duplicates("request_id", keep="first")
-    first = first.sort_values(["request_ts", "request_id"])
+                      employees: pd.DataFrame, base_sale_id: int, order: str = "request_ts",
+                      id_by_request: bool = False) -> dict[int, tuple[str, int | None, int]]:
+    """request_id -> (reason, transaction_id, draw), handling requests in (order, request_id) order.
+
+    Sale ids are the base plus the request's rank in that order, or plus its
+    request id when ``id_by_request`` is set.
+    """
+    first = requests.sort_values(["ingested_at", "request_id"]).drop_duplicates("request_id", keep="first")
+    first = first.sort_values([order, "request_id"])
     station_ids = stations.dropna(subset=["station_name"]).groupby("station_name")["station_id"].min().to_dict()
     fuel_ids = fuels.dropna(subset=["fuel_name"]).groupby("fuel_name")["fuel_type_id"].min().to_dict()
     tank_ids = tanks.groupby(["station_id", "fuel_type_id"])["station_fuel_id"].min().to_dict()
@@ -54,5 +59,6 @@ def post_sequentially(requests: pd.DataFrame, stations: pd.DataFrame, fuels: pd.
             reason = "ok"
             draw = int((q - Decimal("0.5")).to_integral_value(rounding="ROUND_CEILING"))
             stock[tid] -= draw
-        out[int(r.request_id)] = (reason, base_sale_id + k if reason == "ok" else None, draw)
+        new_id = base_sale_id + (int(r.request_id) if id_by_request else k)
+        out[int(r.request_id)] = (reason, new_id if reason == "ok" else None, draw)
     return out
