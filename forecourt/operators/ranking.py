@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from forecourt.operators.common import materialise
+
 # Low bits of monotonically_increasing_id that hold the row's index within its partition.
 _ROW_BITS = 33
 
@@ -17,16 +19,18 @@ def with_positions(df: DataFrame, order: list[str | Column], name: str = "positi
     tasks by the sampled bounds) and sorted within each partition. Each row's
     index inside its partition comes from ``monotonically_increasing_id``; the
     rows before each partition are a running sum over the per-partition counts,
-    a table with one row per partition that is broadcast back. The order must be
-    total (unique) for the numbering to be repeatable.
+    a table with one row per partition that is broadcast back. The tagged rows
+    are checkpointed once, because the sampled bounds differ between two
+    evaluations of the same plan. The order must be total (unique) for the
+    numbering to be repeatable.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     sorted_df = df.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols)
-    tagged = (sorted_df.withColumn("__mid", F.monotonically_increasing_id())
-              .withColumn("__part", F.shiftright("__mid", _ROW_BITS))
-              .withColumn("__idx", F.col("__mid").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))))
+    tagged = materialise(sorted_df.withColumn("__mid", F.monotonically_increasing_id())
+                         .withColumn("__part", F.shiftright("__mid", _ROW_BITS))
+                         .withColumn("__idx", F.col("__mid").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))))
     counts = tagged.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
     # One row per partition: this window is tiny by construction.
     offsets = counts.select("__part", (F.sum("__n").over(Window.orderBy("__part")) - F.col("__n")).alias("__before"))
