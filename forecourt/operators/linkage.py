@@ -32,21 +32,26 @@ def record_keys(customers: DataFrame) -> DataFrame:
             .where(F.col("customer_id").isNotNull()).distinct())
 
 
-def connected_groups(edges: DataFrame, max_steps: int = 1000) -> DataFrame:
-    """(customer_id, group_id): the smallest customer id of each record's component."""
-    edges = materialise(edges)
-    labels = edges.select("customer_id").distinct().withColumn("label", F.col("customer_id"))
+def connected_groups(edges: DataFrame, member: str = "customer_id", key: str = "key",
+                     max_steps: int = 1000) -> DataFrame:
+    """(member, group_id): the smallest member of each member's connected group.
+
+    ``edges`` links members to keys; two members are connected when a chain
+    of shared keys joins them.
+    """
+    edges = materialise(edges.select(member, key))
+    labels = edges.select(member).distinct().withColumn("label", F.col(member))
     for _ in range(max_steps):
-        key_min = (edges.join(labels, "customer_id").groupBy("key").agg(F.min("label").alias("key_label")))
-        proposed = (edges.join(key_min, "key").groupBy("customer_id").agg(F.min("key_label").alias("proposed")))
-        new_labels = materialise(labels.join(proposed, "customer_id", "left")
-                                 .select("customer_id", F.least("label", F.coalesce("proposed", "label"))
+        key_min = (edges.join(labels, member).groupBy(key).agg(F.min("label").alias("key_label")))
+        proposed = (edges.join(key_min, key).groupBy(member).agg(F.min("key_label").alias("proposed")))
+        new_labels = materialise(labels.join(proposed, member, "left")
+                                 .select(member, F.least("label", F.coalesce("proposed", "label"))
                                          .alias("label"),
                                          (F.col("proposed") < F.col("label")).alias("__moved")))
         moved = new_labels.where(F.col("__moved")).limit(1).count()
         labels = new_labels.drop("__moved")
         if moved == 0:
-            return labels.select("customer_id", F.col("label").alias("group_id"))
+            return labels.select(member, F.col("label").alias("group_id"))
     raise RuntimeError(f"labels still changing after {max_steps} steps")
 
 

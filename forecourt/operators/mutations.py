@@ -209,6 +209,14 @@ def _derive(table: str, row: dict) -> None:
 def _ordered_pass(pdf: pd.DataFrame) -> pd.DataFrame:
     """Apply one table's changes in order to its candidate rows."""
     table = pdf["table_name"].iloc[0]
+    if table not in SPECS:
+        refused = []
+        for kind, payload in zip(pdf["kind"], pdf["payload"]):
+            if kind == "change":
+                ch = json.loads(payload)
+                refused.append((table, "outcome", ch["change_id"],
+                                json.dumps([False, ch["early_reason"] or "unknown_table", 0])))
+        return pd.DataFrame(refused, columns=["table_name", "kind", "id", "payload"])
     spec = SPECS[table]
     rows: dict[int, dict] = {}
     static_keys: dict[str, set] = {}
@@ -278,14 +286,28 @@ class UpdateResult:
 
 
 def apply_changes(tables: dict[str, DataFrame], changes: DataFrame) -> UpdateResult:
-    """Apply a table of changes (change_id, table_name, key_column, key_value, column_name, new_value)."""
+    """Apply a table of changes (change_id, table_name, key_column, key_value, column_name, new_value).
+
+    Changes and the rows they can touch are split into independent groups:
+    a change is linked to every row its key matches and to any change keyed
+    on the value it sets, and, for columns under a uniqueness rule that some
+    change sets, rows are linked to their stored values and changes to their
+    new values. Connected groups of that graph
+    (found with the same label propagation as record linkage) cannot affect
+    each other, so each is applied in change order in its own task, with only
+    the stored key values and parent ids it can collide with.
+    """
+    from forecourt.operators.common import materialise
+    from forecourt.operators.linkage import connected_groups
     from forecourt.operators.quality import with_derived
 
-    screened = screen_changes(changes).cache()
+    screened = materialise(screen_changes(changes))
     targets = [r["table_name"] for r in
                screened.where(F.col("early_reason").isNull()).select("table_name").distinct().collect()]
-    payloads = []
     stored: dict[str, DataFrame] = {}
+    edges: list[DataFrame] = []
+    by_member: list[DataFrame] = []   # (table_name, kind, member, id, payload)
+    by_node: list[DataFrame] = []     # (table_name, kind, node, id, payload)
     for table in SPECS:
         if table not in tables:
             continue
@@ -299,70 +321,90 @@ def apply_changes(tables: dict[str, DataFrame], changes: DataFrame) -> UpdateRes
             continue
         mine = screened.where(F.col("table_name") == table)
         as_text = df.select(*[F.col(c).cast("string").alias(c) for c in df.columns])
-        key_cols = [r["key_column"] for r in mine.where(F.col("key_canon").isNotNull())
-                    .select("key_column").distinct().collect() if r["key_column"] in df.columns]
-        cand_ids = None
-        for k in key_cols:
-            keys = mine.where(F.col("key_column") == k).select(F.col("key_canon").alias("__k")).distinct()
-            hit = as_text.join(keys, as_text[k] == keys["__k"], "left_semi").select(F.col(spec.key).alias("__id"))
-            cand_ids = hit if cand_ids is None else cand_ids.unionByName(hit)
-        if cand_ids is None:
-            cand_ids = as_text.limit(0).select(F.col(spec.key).alias("__id"))
-        cand_ids = cand_ids.distinct()
-        cand = as_text.join(cand_ids, as_text[spec.key] == cand_ids["__id"], "left_semi")
-        payloads.append(cand.select(F.lit(table).alias("table_name"), F.lit("row").alias("kind"),
-                                    F.col(spec.key).cast("long").alias("id"),
-                                    F.to_json(F.struct(*df.columns), _KEEP_NULLS).alias("payload")))
-        # Stored key values outside the candidates that a change could collide with.
-        static = as_text.join(cand_ids, as_text[spec.key] == cand_ids["__id"], "left_anti")
-        for key in [(spec.key,)] + [tuple(k) for k in spec.unique_keys]:
-            hit = None
-            for c in key:
-                vals = mine.where(F.col("column_name") == c).select(F.col("new_canon").alias("__v")).distinct()
-                part = static.join(vals, static[c] == vals["__v"], "left_semi")
-                hit = part if hit is None else hit.unionByName(part)
-            if hit is not None:
-                payloads.append(hit.select(F.lit(table).alias("table_name"), F.lit("static_key").alias("kind"),
-                                           F.lit(None).cast("long").alias("id"),
-                                           F.to_json(F.struct(F.lit("|".join(key)).alias("key"),
-                                                              F.array(*key).alias("value")), _KEEP_NULLS).alias("payload")))
-        # Parent ids that candidate rows or new values refer to.
+        row_member = F.concat(F.lit(f"r:{table}:"), F.col(spec.key))
+        change_member = F.concat(F.lit("c:"), F.col("change_id").cast("string"))
+        wanted = {r["key_column"]: None for r in mine.where(F.col("key_canon").isNotNull())
+                  .select("key_column").distinct().collect() if r["key_column"] in df.columns}
+        matches = None
+        for k in wanted:
+            keyed = mine.where(F.col("key_column") == k).select("change_id", F.col("key_canon").alias("__k"))
+            hit = as_text.join(keyed, as_text[k] == keyed["__k"]).select(spec.key, "change_id")
+            matches = hit if matches is None else matches.unionByName(hit)
+        if matches is None:
+            matches = as_text.limit(0).select(spec.key, F.lit(None).cast("long").alias("change_id"))
+        cand_ids = matches.select(spec.key).distinct()
+        cand = as_text.join(cand_ids, spec.key, "left_semi")
+        edges.append(matches.select(row_member.alias("member"), change_member.alias("node")))
+        edges.append(mine.select(change_member.alias("member"), change_member.alias("node")))
+        # A change that sets a column to v can make rows match a later change keyed on that column and v.
+        edges.append(mine.where(F.col("key_canon").isNotNull()).select(
+            change_member.alias("member"),
+            F.concat(F.lit(f"k:{table}:"), F.col("key_column"), F.lit(":"), F.col("key_canon")).alias("node")))
+        edges.append(mine.where(F.col("new_canon").isNotNull()).select(
+            change_member.alias("member"),
+            F.concat(F.lit(f"k:{table}:"), F.col("column_name"), F.lit(":"), F.col("new_canon")).alias("node")))
+        by_member.append(cand.select(F.lit(table).alias("table_name"), F.lit("row").alias("kind"),
+                                     row_member.alias("member"), F.col(spec.key).cast("long").alias("id"),
+                                     F.to_json(F.struct(*df.columns), _KEEP_NULLS).alias("payload")))
+        by_member.append(mine.select("table_name", F.lit("change").alias("kind"), change_member.alias("member"),
+                                     F.col("change_id").alias("id"),
+                                     F.to_json(F.struct("change_id", "key_column", "key_canon", "column_name",
+                                                        "new_canon", "new_ok", "early_reason"),
+                                               _KEEP_NULLS).alias("payload")))
+        # Values under a uniqueness rule that some change sets link rows and changes that could collide.
+        set_columns = {r["column_name"] for r in mine.select("column_name").distinct().collect()}
+        unique_keys = [(spec.key,)] + [tuple(k) for k in spec.unique_keys]
+        static = as_text.join(cand_ids, spec.key, "left_anti")
+        for key in unique_keys:
+            for c in sorted(set(key) & set_columns):
+                value_node = F.concat(F.lit(f"v:{table}:{c}:"), F.col(c))
+                edges.append(cand.where(F.col(c).isNotNull()).select(row_member.alias("member"),
+                                                                     value_node.alias("node")))
+                new_node = F.concat(F.lit(f"v:{table}:{c}:"), F.col("new_canon"))
+                edges.append(mine.where((F.col("column_name") == c) & F.col("new_canon").isNotNull())
+                             .select(change_member.alias("member"), new_node.alias("node")))
+                new_values = mine.where(F.col("column_name") == c).select(F.col("new_canon").alias(c)).distinct()
+                by_node.append(static.join(new_values, c, "left_semi").select(
+                    F.lit(table).alias("table_name"), F.lit("static_key").alias("kind"), value_node.alias("node"),
+                    F.lit(None).cast("long").alias("id"),
+                    F.to_json(F.struct(F.lit("|".join(key)).alias("key"), F.array(*key).alias("value")),
+                              _KEEP_NULLS).alias("payload")))
+        # Parent ids that candidate rows or new values refer to, sent to the group that needs them.
         for fk in spec.foreign_keys:
             if fk.parent not in tables:
                 continue
-            wanted = (cand.select(F.col(fk.column).alias("__v"))
-                      .unionByName(mine.where(F.col("column_name") == fk.column).select(F.col("new_canon").alias("__v")))
-                      .where(F.col("__v").isNotNull()).distinct())
+            needs = (cand.select(row_member.alias("member"), F.col(fk.column).alias("__v"))
+                     .unionByName(mine.where(F.col("column_name") == fk.column)
+                                  .select(change_member.alias("member"), F.col("new_canon").alias("__v")))
+                     .where(F.col("__v").isNotNull()))
             pid = tables[fk.parent].select(F.col(fk.parent_key).cast("string").alias("__v")).distinct()
-            found = pid.join(wanted, "__v", "left_semi")
-            payloads.append(found.select(F.lit(table).alias("table_name"), F.lit("parent").alias("kind"),
-                                         F.lit(None).cast("long").alias("id"),
-                                         F.to_json(F.struct(F.lit(fk.column).alias("column"),
-                                                            F.col("__v").alias("value")), _KEEP_NULLS).alias("payload")))
-    change_rows = screened.where(F.col("table_name").isin(*targets)) if targets else screened.limit(0)
-    payloads.append(change_rows.select("table_name", F.lit("change").alias("kind"),
-                                       F.col("change_id").alias("id"),
-                                       F.to_json(F.struct("change_id", "key_column", "key_canon", "column_name",
-                                                          "new_canon", "new_ok", "early_reason"), _KEEP_NULLS).alias("payload")))
-    records = payloads[0]
-    for p in payloads[1:]:
-        records = records.unionByName(p)
-    passed = records.groupBy("table_name").applyInPandas(_ordered_pass, _PASS_SCHEMA)
-    from forecourt.operators.common import materialise
+            by_member.append(needs.join(pid, "__v", "left_semi").select(
+                F.lit(table).alias("table_name"), F.lit("parent").alias("kind"), "member",
+                F.lit(None).cast("long").alias("id"),
+                F.to_json(F.struct(F.lit(fk.column).alias("column"), F.col("__v").alias("value")),
+                          _KEEP_NULLS).alias("payload")))
+    # Changes for tables that are not stored here still get an outcome.
+    by_member.append(screened.where(~F.col("table_name").isin(*targets) if targets else F.lit(True)).select(
+        "table_name", F.lit("change").alias("kind"),
+        F.concat(F.lit("c:"), F.col("change_id").cast("string")).alias("member"), F.col("change_id").alias("id"),
+        F.to_json(F.struct("change_id", "key_column", F.lit(None).cast("string").alias("key_canon"), "column_name",
+                           "new_canon", "new_ok", "early_reason"), _KEEP_NULLS).alias("payload")))
+    edges.append(screened.select(F.concat(F.lit("c:"), F.col("change_id").cast("string")).alias("member"),
+                                 F.concat(F.lit("c:"), F.col("change_id").cast("string")).alias("node")))
+    graph = _union(edges).where(F.col("node").isNotNull()).distinct()
+    groups = connected_groups(graph, member="member", key="node")
+    node_group = graph.join(groups, "member").select("node", "group_id").distinct()
+    records = _union([m.join(groups, "member").drop("member") for m in by_member]
+                     + [n.join(node_group, "node").drop("node") for n in by_node])
+    passed = records.groupBy("table_name", "group_id").applyInPandas(_ordered_pass, _PASS_SCHEMA)
     passed = materialise(passed)
 
     outcome_schema = "array<string>"
-    decided = (passed.where(F.col("kind") == "outcome")
-               .select(F.col("id").alias("change_id"), F.from_json("payload", outcome_schema).alias("o"))
-               .select("change_id", (F.col("o")[0] == "true").alias("success"), F.col("o")[1].alias("reason"),
-                       F.col("o")[2].cast("bigint").alias("rows_matched")))
-    early = (screened.join(decided.select("change_id"), "change_id", "left_anti")
-             .select("change_id", F.lit(False).alias("success"),
-                     F.coalesce("early_reason", F.lit("no_match")).alias("reason"),
-                     F.lit(0).cast("bigint").alias("rows_matched")))
-    outcomes = decided.unionByName(early)
-
-    ok_tables = {r["table_name"] for r in screened.join(decided.where("success"), "change_id")
+    outcomes = (passed.where(F.col("kind") == "outcome")
+                .select(F.col("id").alias("change_id"), F.from_json("payload", outcome_schema).alias("o"))
+                .select("change_id", (F.col("o")[0] == "true").alias("success"), F.col("o")[1].alias("reason"),
+                        F.col("o")[2].cast("bigint").alias("rows_matched")))
+    ok_tables = {r["table_name"] for r in screened.join(outcomes.where("success"), "change_id")
                  .select("table_name").distinct().collect()}
     new_tables = dict(tables)
     for table in ok_tables:
@@ -374,10 +416,16 @@ def apply_changes(tables: dict[str, DataFrame], changes: DataFrame) -> UpdateRes
                    .select(*[F.col(f"r.{c}").cast(t).alias(c) for c, t in stored_columns(table).items()]))
         untouched = df.join(updated.select(spec.key), spec.key, "left_anti")
         new_tables[table] = untouched.unionByName(updated)
-    screened.unpersist()
     return UpdateResult(outcomes, new_tables, ok_tables)
 
 
+def _union(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 # ---------------------------------------------------------------- deletes
 
 def delete_stations_cascade(stations: DataFrame, tanks: DataFrame, employees: DataFrame, sales: DataFrame,

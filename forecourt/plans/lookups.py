@@ -23,10 +23,25 @@ SALE_COLUMNS = FUEL_SALE.fieldNames()
 TOP_K_PAGE_LIMIT = 100_000
 
 
+def _first_distinct(sales: DataFrame, order: list, n: int) -> DataFrame:
+    """The first ``n`` distinct sales in ``order``, without de-duplicating the whole table.
+
+    Copies of a sale are identical, so the first n distinct sales are among
+    the first rows in that order once copies are dropped. A bounded top-k
+    over the raw rows (twice n, to absorb copies) is tried first; only if it
+    holds fewer than n distinct sales while more rows exist does the job fall
+    back to de-duplicating everything. One small count reaches the driver.
+    """
+    head = once_per_sale(sales.orderBy(*order).limit(2 * n + 16))
+    if head.count() >= n or sales.limit(2 * n + 17).count() <= 2 * n + 16:
+        return head.orderBy(*order).limit(n)
+    return once_per_sale(sales).orderBy(*order).limit(n)
+
+
 def recent_sales(sales: DataFrame, k: int = 100) -> DataFrame:
     """The k newest sales, newest first; ties go to the higher sale id."""
-    once = once_per_sale(sales.where(F.col("sale_datetime").isNotNull()))
-    return once.orderBy(F.desc("sale_datetime"), F.desc("sale_id")).limit(k)
+    timed = sales.where(F.col("sale_datetime").isNotNull())
+    return _first_distinct(timed, [F.desc("sale_datetime"), F.desc("sale_id")], k)
 
 
 def sales_in_range(sales: DataFrame, start, end) -> DataFrame:
@@ -116,10 +131,9 @@ def sales_page(sales: DataFrame, skip: int, n: int) -> DataFrame:
     """
     if skip < 0 or n < 0:
         raise ValueError("skip and n must be non-negative")
-    once = once_per_sale(sales)
     if skip + n <= TOP_K_PAGE_LIMIT:
-        return once.orderBy("sale_id").offset(skip).limit(n)
-    numbered = with_positions(once, ["sale_id"], name="__pos")
+        return _first_distinct(sales, [F.asc("sale_id")], skip + n).orderBy("sale_id").offset(skip).limit(n)
+    numbered = with_positions(once_per_sale(sales), ["sale_id"], name="__pos")
     return (numbered.where((F.col("__pos") > skip) & (F.col("__pos") <= skip + n))
             .drop("__pos").orderBy("sale_id"))
 
