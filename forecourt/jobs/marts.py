@@ -106,6 +106,15 @@ def days_until_stockout(spark: SparkSession, folder: str, as_of=None, window_day
     return inventory.days_until_stockout(n.station_fuel, n.fuel_sale, as_of or now(), window_days)
 
 
+def tank_stock_projection(spark: SparkSession, folder: str) -> DataFrame:
+    n = Network(spark, folder)
+    return inventory.tank_stock_projection(n.station_fuel, n.fuel_delivery, n.fuel_sale)
+
+
+def supplier_price_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return inventory.supplier_price_trend(Network(spark, folder).fuel_delivery)
+
+
 def pending_deliveries(spark: SparkSession, folder: str, as_of=None, days: int = 2) -> DataFrame:
     return inventory.pending_deliveries(Network(spark, folder).fuel_delivery, as_of or now(), days)
 

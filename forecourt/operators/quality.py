@@ -167,11 +167,13 @@ def check_unique_keys(tables: dict[str, DataFrame]) -> DataFrame:
         for ukey in spec.unique_keys:
             present = df.where(F.lit(True) if not ukey else _all_not_null(ukey))
             value = F.concat_ws("|", *[F.col(c).cast("string") for c in ukey])
-            grouped = (present.select(value.alias("key_value"), F.col(spec.key).alias("id"))
-                       .where(F.col("id").isNotNull()).distinct()
-                       .groupBy("key_value").agg(F.count(F.lit(1)).alias("n"), F.collect_list("id").alias("ids")))
-            parts.append(grouped.where(F.col("n") >= 2)
-                         .select(F.lit(name).alias("table_name"), "key_value", F.array_sort("ids").alias("ids")))
+            pairs = (present.select(value.alias("key_value"), F.col(spec.key).alias("id"))
+                     .where(F.col("id").isNotNull()).distinct())
+            # Count first; only values held by two or more ids have their ids gathered.
+            repeated = pairs.groupBy("key_value").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 2)
+            grouped = (pairs.join(repeated.select("key_value"), "key_value", "left_semi")
+                       .groupBy("key_value").agg(F.array_sort(F.collect_list("id")).alias("ids")))
+            parts.append(grouped.select(F.lit(name).alias("table_name"), "key_value", "ids"))
     return _union(parts)
 
 

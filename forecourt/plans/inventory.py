@@ -164,6 +164,51 @@ def delivery_lead_time(deliveries: DataFrame) -> DataFrame:
         F.count(F.when(F.col("hours") < 0, 1)).alias("negative_count")))
 
 
+
+def tank_stock_projection(tanks: DataFrame, deliveries: DataFrame, sales: DataFrame) -> DataFrame:
+    """Each tank's stock now: stored stock, plus deliveries received and less sales since its last update.
+
+    The batch counterpart of the streaming tank-stock job. ``received`` sums
+    received deliveries after ``last_updated`` (once per invoice) rounded to
+    whole litres, ``drawn`` sums each later sale's whole-litre draw (once per
+    sale id); ``short`` flags tanks whose projected stock is below zero, where
+    recorded sales exceed what the tank could have held.
+    """
+    from forecourt.functions.expressions import draw_litres
+    after = stock_after_deliveries(tanks, deliveries).select("station_fuel_id", "received_quantity")
+    t = tanks.select("station_fuel_id", "station_id", "fuel_type_id", "current_quantity", "last_updated")
+    sold = once_per_sale(sales.where(F.col("sale_datetime").isNotNull() & F.col("quantity_sold").isNotNull()),
+                         ["station_id", "fuel_type_id", "sale_datetime", "quantity_sold"])
+    per_pair_time = sold.groupBy(*PAIR, "sale_datetime").agg(F.sum(draw_litres("quantity_sold")).alias("d"))
+    drawn = (t.join(per_pair_time, PAIR, "inner")
+             .where(F.col("last_updated").isNull() | (F.col("sale_datetime") > F.col("last_updated")))
+             .groupBy("station_fuel_id").agg(F.sum("d").alias("drawn")))
+    received = whole_litres_half_away("received_quantity")
+    out = t.join(after, "station_fuel_id", "left").join(drawn, "station_fuel_id", "left")
+    stock = (F.col("current_quantity") + received - F.coalesce("drawn", F.lit(0))).cast("bigint")
+    return out.select("station_fuel_id", "station_id", "fuel_type_id", "current_quantity",
+                      received.alias("received"), F.coalesce("drawn", F.lit(0)).cast("bigint").alias("drawn"),
+                      stock.alias("stock"), (stock < 0).alias("short"))
+
+
+def supplier_price_trend(deliveries: DataFrame) -> DataFrame:
+    """Per supplier, fuel and month: deliveries, mean and range of unit price, and change from the prior month.
+
+    Deliveries count once per invoice. The month-to-month change is a window
+    over one supplier and fuel's months, bounded by the calendar.
+    """
+    d = once_per_invoice(deliveries.where(F.col("delivery_date").isNotNull() & F.col("unit_price").isNotNull())
+                         .select("delivery_id", "invoice_number", "supplier_id", "fuel_type_id", "delivery_date",
+                                 "unit_price"))
+    monthly = (d.groupBy("supplier_id", "fuel_type_id", F.trunc(F.to_date("delivery_date"), "month").alias("month"))
+               .agg(F.count(F.lit(1)).alias("delivery_count"),
+                    F.avg("unit_price").cast("decimal(14,6)").alias("avg_unit_price"),
+                    F.min("unit_price").alias("min_unit_price"), F.max("unit_price").alias("max_unit_price")))
+    w = Window.partitionBy("supplier_id", "fuel_type_id").orderBy("month")
+    return monthly.withColumn("change_from_prior_month",
+                              (F.col("avg_unit_price") - F.lag("avg_unit_price").over(w)).cast("decimal(15,6)"))
+
+
 # Reference SQL (DuckDB dialect) over the raw tables, used to test the queries above.
 
 STOCK_AFTER_DELIVERIES_SQL = """
