@@ -323,8 +323,9 @@ def apply_changes(tables: dict[str, DataFrame], changes: DataFrame) -> UpdateRes
         as_text = df.select(*[F.col(c).cast("string").alias(c) for c in df.columns])
         row_member = F.concat(F.lit(f"r:{table}:"), F.col(spec.key))
         change_member = F.concat(F.lit("c:"), F.col("change_id").cast("string"))
-        wanted = {r["key_column"]: None for r in mine.where(F.col("key_canon").isNotNull())
-                  .select("key_column").distinct().collect() if r["key_column"] in df.columns}
+        wanted = {r["key_column"]: None for r in mine.where(F.col("key_canon").isNotNull()
+                                                            & F.col("key_column").isin(*df.columns))
+                  .select("key_column").distinct().collect()}
         matches = None
         for k in wanted:
             keyed = mine.where(F.col("key_column") == k).select("change_id", F.col("key_canon").alias("__k"))
@@ -352,7 +353,8 @@ def apply_changes(tables: dict[str, DataFrame], changes: DataFrame) -> UpdateRes
                                                         "new_canon", "new_ok", "early_reason"),
                                                _KEEP_NULLS).alias("payload")))
         # Values under a uniqueness rule that some change sets link rows and changes that could collide.
-        set_columns = {r["column_name"] for r in mine.select("column_name").distinct().collect()}
+        set_columns = {r["column_name"] for r in mine.where(F.col("column_name").isin(*df.columns))
+                       .select("column_name").distinct().collect()}
         unique_keys = [(spec.key,)] + [tuple(k) for k in spec.unique_keys]
         static = as_text.join(cand_ids, spec.key, "left_anti")
         for key in unique_keys:
