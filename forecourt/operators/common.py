@@ -11,14 +11,16 @@ from pyspark.sql import functions as F
 def once_per_sale(sales: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Sales once per ``sale_id``.
 
-    Rows that share a sale_id are identical copies, so any one of them stands
-    for the sale. Narrow the columns first so the de-duplicating shuffle only
-    carries what the caller needs.
+    Rows that share a sale_id are identical copies, so removing repeated rows
+    keeps exactly one row per sale. The columns are narrowed first so the
+    de-duplicating shuffle only carries what the caller needs, and a plain
+    distinct plans as a hash aggregate even over text columns, where keeping
+    the first row per id would need a sort-based aggregate.
     """
     if columns is not None:
         keep = ["sale_id"] + [c for c in columns if c != "sale_id"]
         sales = sales.select(*keep)
-    return sales.dropDuplicates(["sale_id"])
+    return sales.distinct()
 
 
 def first_per_key(df: DataFrame, key: list[str], order: str) -> DataFrame:

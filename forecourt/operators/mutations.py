@@ -490,7 +490,7 @@ def delete_parents_restrict(tables: dict[str, DataFrame], parent: str,
     for child, col in RESTRICT_CHILDREN[parent]:
         df = tables[child]
         if child == "fuel_sale":
-            df = df.dropDuplicates(["sale_id"])
+            df = df.select("sale_id", col).distinct()
         c = (df.select(F.col(col).alias("id")).join(wanted, "id", "left_semi")
              .groupBy("id").agg(F.count(F.lit(1)).alias("n")))
         counts = c if counts is None else counts.unionByName(c)
