@@ -66,7 +66,7 @@ def staff_by_station(employees: DataFrame, station_id: int) -> DataFrame:
 def available_tanks_by_station(tanks: DataFrame, fuels: DataFrame, station_id: int) -> DataFrame:
     """The tanks of one station flagged available, with the fuel's name."""
     mine = tanks.where((F.col("station_id") == F.lit(station_id)) & F.col("is_available"))
-    names = fuels.select("fuel_type_id", "fuel_name").dropDuplicates(["fuel_type_id"])
+    names = fuels.select("fuel_type_id", "fuel_name")
     return (mine.join(names, "fuel_type_id", "left")
             .select("station_fuel_id", "fuel_type_id", "fuel_name", "regular_price", "discounted_price",
                     "current_quantity", "capacity"))

@@ -4,6 +4,7 @@ Each mart reads only the columns it needs, removes repeated sale rows (or
 re-sent deliveries) and aggregates with Spark's partial and final hash
 aggregation, so a station that takes a large share of the sales is combined
 map-side before any shuffle. Rankings use a salted two-pass top-k.
+Dimension tables have unique ids, so they join to the aggregates as they are.
 """
 
 from __future__ import annotations
@@ -78,7 +79,7 @@ def supplier_quarterly_deliveries(deliveries: DataFrame, suppliers: DataFrame) -
                F.sum("quantity").cast(DEC20).alias("total_quantity"),
                F.sum("total_cost").cast(DEC20).alias("total_cost"),
                F.count(F.when(F.col("is_received"), 1)).alias("received_count")))
-    names = suppliers.select("supplier_id", "supplier_name").dropDuplicates(["supplier_id"])
+    names = suppliers.select("supplier_id", "supplier_name")
     return (agg.join(names, "supplier_id", "left")
             .select("supplier_id", "supplier_name", "year", "quarter", "delivery_count", "total_quantity",
                     "total_cost", "received_count"))
@@ -93,7 +94,7 @@ def employee_quarterly_sales(sales: DataFrame, employees: DataFrame) -> DataFram
         F.sum("total_amount").cast(DEC20).alias("total_revenue"),
         F.count_distinct("customer_id").alias("unique_customers"),
     )
-    home = employees.select("employee_id", "station_id").dropDuplicates(["employee_id"])
+    home = employees.select("employee_id", "station_id")
     return (agg.join(home, "employee_id", "left")
             .select("employee_id", "station_id", "year", "quarter", "transaction_count", "total_quantity_sold",
                     "total_revenue", "unique_customers"))
