@@ -327,7 +327,7 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
-# Reference SQL (DuckDB dialect) of the single-table checks, used to test them.
+# The single-table checks as SQL statements (DuckDB dialect); the tests check the checks above against them.
 
 CHECK_DELIVERY_DATE_SQL = """
 SELECT delivery_id, delivery_date FROM fuel_delivery WHERE delivery_date <= TIMESTAMP '2024-01-01 00:00:00'

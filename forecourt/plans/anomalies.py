@@ -74,7 +74,8 @@ def inactive_fuel_sales(sales: DataFrame, fuels: DataFrame) -> DataFrame:
             .select("sale_id", "station_id", "fuel_type_id", "fuel_name", "sale_datetime"))
 
 
-# Reference SQL (DuckDB dialect) over the raw tables, used to test the finders above.
+# The same results as SQL statements (DuckDB dialect) over the raw tables;
+# the tests check the finders above against them.
 
 SALE_TOTAL_MISMATCH_SQL = """
 SELECT sale_id, quantity_sold, unit_price, total_amount,

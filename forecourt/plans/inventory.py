@@ -209,7 +209,8 @@ def supplier_price_trend(deliveries: DataFrame) -> DataFrame:
                               (F.col("avg_unit_price") - F.lag("avg_unit_price").over(w)).cast("decimal(15,6)"))
 
 
-# Reference SQL (DuckDB dialect) over the raw tables, used to test the queries above.
+# The same results as SQL statements (DuckDB dialect) over the raw tables;
+# the tests check the queries above against them.
 
 STOCK_AFTER_DELIVERIES_SQL = """
 WITH d AS (SELECT * FROM fuel_delivery WHERE is_received AND received_at IS NOT NULL

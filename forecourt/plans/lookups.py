@@ -138,7 +138,8 @@ def sales_page(sales: DataFrame, skip: int, n: int) -> DataFrame:
             .drop("__pos").orderBy("sale_id"))
 
 
-# Reference SQL (DuckDB dialect) over the raw tables, used to test the lookups above.
+# The same results as SQL statements (DuckDB dialect) over the raw tables;
+# the tests check the lookups above against them.
 
 RECENT_SALES_SQL = """
 SELECT DISTINCT * FROM fuel_sale WHERE sale_datetime IS NOT NULL

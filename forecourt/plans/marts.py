@@ -219,7 +219,8 @@ def approx_quantity_quantiles(sales: DataFrame, accuracy: int = 10_000) -> DataF
                     F.col("__q")[2].cast("decimal(10,2)").alias("p99")))
 
 
-# Reference SQL (DuckDB dialect) over the raw tables, used to test the marts above.
+# The same results as SQL statements (DuckDB dialect) over the raw tables;
+# the tests check the marts above against them.
 
 QUARTERLY_SALES_HISTORY_SQL = """
 WITH s AS (SELECT DISTINCT * FROM fuel_sale WHERE sale_datetime IS NOT NULL)

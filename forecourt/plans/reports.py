@@ -179,7 +179,8 @@ def best_and_worst_stations(report: DataFrame, k: int = 5) -> DataFrame:
     return ranked(best, "best", True).unionByName(ranked(worst, "worst", False))
 
 
-# Reference SQL (DuckDB dialect) over the raw tables, used to test the queries above.
+# The same results as SQL statements (DuckDB dialect) over the raw tables;
+# the tests check the queries above against them.
 
 LATEST_QUARTER_SQL = """
 SELECT CAST(year(m) AS INTEGER) AS year, CAST(quarter(m) AS INTEGER) AS quarter
