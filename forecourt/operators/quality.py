@@ -398,3 +398,40 @@ WITH r AS (
     WHERE employee_id NOT IN (SELECT employee_id FROM employee WHERE employee_id IS NOT NULL))
 SELECT DISTINCT * FROM r
 """
+
+
+def _required_columns_sql() -> str:
+    parts = [f"SELECT '{name}' AS table_name, {spec.key} AS row_id, '{c}' AS column_name FROM {name} "
+             f"WHERE {c} IS NULL" for name, spec in SPECS.items() for c in spec.required]
+    return "\nUNION\n".join(parts)
+
+
+def _type_bounds_sql() -> str:
+    derived = {"full_address": "address || ', ' || city || ', ' || state_province || ' ' || postal_code || ', ' "
+                               "|| country",
+               "full_name": "first_name || ' ' || last_name"}
+    parts = []
+    for name, spec in SPECS.items():
+        for c, limit in {**spec.text_limits, **spec.derived_limits}.items():
+            expr = derived.get(c, c)
+            parts.append(f"SELECT '{name}' AS table_name, {spec.key} AS row_id, '{c}' AS column_name, "
+                         f"CAST(length({expr}) AS INTEGER) AS text_length FROM {name} WHERE length({expr}) > {limit}")
+    parts.append("SELECT 'station_fuel', station_fuel_id, 'available_percentage', CAST(NULL AS INTEGER) "
+                 "FROM station_fuel WHERE capacity <> 0 AND abs(sign(current_quantity) * "
+                 "((2 * abs(CAST(current_quantity AS HUGEINT)) * 10000 + capacity) // (2 * capacity))) >= 99999.5")
+    return "\nUNION\n".join(parts)
+
+
+def _primary_keys_sql() -> str:
+    parts = []
+    for name, spec in SPECS.items():
+        cols = ", ".join(spec.columns)
+        parts.append(f"SELECT '{name}' AS table_name, {spec.key} AS id, count(*) AS occurrences, "
+                     f"count(DISTINCT ({cols})) = 1 AS identical FROM {name} GROUP BY {spec.key} "
+                     f"HAVING count(*) > 1 OR {spec.key} IS NULL")
+    return "\nUNION ALL\n".join(parts)
+
+
+CHECK_REQUIRED_COLUMNS_SQL = _required_columns_sql()
+CHECK_TYPE_BOUNDS_SQL = _type_bounds_sql()
+CHECK_PRIMARY_KEYS_SQL = _primary_keys_sql()

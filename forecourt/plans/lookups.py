@@ -189,3 +189,35 @@ UNION ALL SELECT 'column_update', count(*), count(DISTINCT change_id) FROM colum
 SALES_PAGE_SQL = """
 SELECT DISTINCT * FROM fuel_sale ORDER BY sale_id LIMIT 100 OFFSET 1000
 """
+
+# The station with the most sale rows (lowest id on ties): the default station of the lookups below.
+_BUSIEST_STATION_SQL = """
+SELECT station_id FROM fuel_sale GROUP BY station_id ORDER BY count(*) DESC, station_id LIMIT 1
+"""
+
+STATIONS_BY_PLACE_SQL = f"""
+WITH p AS (SELECT city, state_province, country FROM station
+           WHERE station_id = ({_BUSIEST_STATION_SQL}))
+SELECT s.station_id, s.station_name, s.address, s.city, s.state_province, s.country, s.phone
+FROM station s, p
+WHERE s.city = p.city AND s.state_province = p.state_province AND s.country = p.country
+"""
+
+STAFF_BY_STATION_SQL = f"""
+SELECT employee_id, first_name, last_name, email, position, hire_date, termination_date, is_active
+FROM employee WHERE station_id = ({_BUSIEST_STATION_SQL})
+"""
+
+AVAILABLE_TANKS_BY_STATION_SQL = f"""
+SELECT t.station_fuel_id, t.fuel_type_id, f.fuel_name, t.regular_price, t.discounted_price, t.current_quantity,
+       t.capacity
+FROM station_fuel t LEFT JOIN fuel_type f ON f.fuel_type_id = t.fuel_type_id
+WHERE t.station_id = ({_BUSIEST_STATION_SQL}) AND t.is_available
+"""
+
+# The default range: the last full calendar month before the month of the newest sale.
+SALES_IN_RANGE_SQL = """
+WITH m AS (SELECT date_trunc('month', max(sale_datetime)) AS e FROM fuel_sale)
+SELECT DISTINCT s.* FROM fuel_sale s, m
+WHERE s.sale_datetime >= m.e - INTERVAL 1 MONTH AND s.sale_datetime < m.e
+"""

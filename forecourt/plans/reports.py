@@ -211,3 +211,23 @@ SELECT station_id, fuel_type_id, CAST(sum(quantity) AS DECIMAL(20,2)) AS total_d
        CAST(sum(total_cost) AS DECIMAL(20,2)) AS total_delivery_cost, count(*) AS delivery_count
 FROM d GROUP BY station_id, fuel_type_id
 """
+
+BEST_AND_WORST_STATIONS_SQL = """
+WITH p AS (SELECT year(max(sale_datetime)) AS y, quarter(max(sale_datetime)) AS q FROM fuel_sale),
+s AS (SELECT DISTINCT f.* FROM fuel_sale f, p WHERE year(f.sale_datetime) = p.y AND quarter(f.sale_datetime) = p.q),
+sold AS (SELECT station_id, fuel_type_id, sum(total_amount) AS rev FROM s GROUP BY ALL),
+d AS (SELECT f.* FROM fuel_delivery f, p
+      WHERE f.is_received AND year(f.delivery_date) = p.y AND quarter(f.delivery_date) = p.q
+      QUALIFY row_number() OVER (PARTITION BY invoice_number ORDER BY delivery_id) = 1),
+bought AS (SELECT station_id, fuel_type_id, sum(total_cost) AS cost FROM d GROUP BY ALL),
+r AS (SELECT sold.station_id, st.station_name, sold.rev - coalesce(bought.cost, 0) AS gp
+      FROM sold JOIN station st ON st.station_id = sold.station_id
+      JOIN fuel_type ft ON ft.fuel_type_id = sold.fuel_type_id
+      LEFT JOIN bought ON bought.station_id = sold.station_id AND bought.fuel_type_id = sold.fuel_type_id),
+per AS (SELECT station_id, station_name, CAST(sum(gp) AS DECIMAL(31,2)) AS gross_profit FROM r GROUP BY ALL),
+best AS (SELECT 'best' AS side, CAST(row_number() OVER (ORDER BY gross_profit DESC, station_id) AS INTEGER) AS ranking,
+                station_id, station_name, gross_profit FROM per),
+worst AS (SELECT 'worst' AS side, CAST(row_number() OVER (ORDER BY gross_profit, station_id) AS INTEGER) AS ranking,
+                 station_id, station_name, gross_profit FROM per)
+SELECT * FROM best WHERE ranking <= 5 UNION ALL SELECT * FROM worst WHERE ranking <= 5
+"""
