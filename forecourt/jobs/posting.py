@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from forecourt.operators import posting
 from forecourt.operators.common import materialise
@@ -58,4 +57,4 @@ def posted_sales(spark: SparkSession, folder: str) -> DataFrame:
     """The sale rows a posting run would append."""
     n = Network(spark, folder)
     return posting.post_sales(n.sale_request, n.station, n.fuel_type, n.station_fuel, n.employee,
-                              n.fuel_customer, n.fuel_sale).sales.where(F.lit(True))
+                              n.fuel_customer, n.fuel_sale).sales
