@@ -62,6 +62,11 @@ def station_hourly_profile(spark: SparkSession, folder: str) -> DataFrame:
     return marts.station_hourly_profile(Network(spark, folder).fuel_sale)
 
 
+def station_staffing_cover(spark: SparkSession, folder: str) -> DataFrame:
+    n = Network(spark, folder)
+    return marts.station_staffing_cover(n.fuel_sale, n.employee)
+
+
 def approx_unique_customers(spark: SparkSession, folder: str) -> DataFrame:
     return marts.approx_unique_customers(Network(spark, folder).fuel_sale)
 

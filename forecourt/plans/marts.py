@@ -192,6 +192,24 @@ def station_hourly_profile(sales: DataFrame) -> DataFrame:
                  F.sum("quantity_sold").cast(DEC20).alias("total_quantity_sold")))
 
 
+
+def station_staffing_cover(sales: DataFrame, employees: DataFrame) -> DataFrame:
+    """Per station and hour of day: sales over the history against the staff currently employed there.
+
+    Staff are the station's employees with no termination date whose active
+    flag is not false. ``sales_per_staff`` is the hour's sales divided by that
+    headcount, to two places, and null for a station with no staff.
+    """
+    profile = station_hourly_profile(sales)
+    staff = (employees.where(F.col("termination_date").isNull() & F.coalesce(F.col("is_active"), F.lit(True)))
+             .groupBy("station_id").agg(F.count(F.lit(1)).alias("staff")))
+    headcount = F.coalesce(F.col("staff"), F.lit(0)).cast("bigint")
+    per_staff = F.when(headcount > 0, F.round(F.col("transaction_count").cast("decimal(20,0)")
+                                              / headcount.cast("decimal(20,0)"), 2)).cast("decimal(38,2)")
+    return (profile.join(staff, "station_id", "left")
+            .select("station_id", "hour_of_day", "transaction_count", "total_quantity_sold",
+                    headcount.alias("staff"), per_staff.alias("sales_per_staff")))
+
 def approx_unique_customers(sales: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct registered customers per station and quarter (HyperLogLog++).
 
@@ -337,3 +355,16 @@ SELECT station_id, CAST(hour(sale_datetime) AS INTEGER) AS hour_of_day, count(*)
        CAST(sum(quantity_sold) AS DECIMAL(20,2)) AS total_quantity_sold
 FROM s GROUP BY ALL
 """
+
+STATION_STAFFING_COVER_SQL = """
+WITH s AS (SELECT DISTINCT * FROM fuel_sale WHERE sale_datetime IS NOT NULL),
+p AS (SELECT station_id, CAST(hour(sale_datetime) AS INTEGER) AS hour_of_day, count(*) AS transaction_count,
+             CAST(sum(quantity_sold) AS DECIMAL(20,2)) AS total_quantity_sold FROM s GROUP BY ALL),
+e AS (SELECT station_id, count(*) AS staff FROM employee
+      WHERE termination_date IS NULL AND coalesce(is_active, true) GROUP BY station_id)
+SELECT p.station_id, p.hour_of_day, p.transaction_count, p.total_quantity_sold, coalesce(e.staff, 0) AS staff,
+       CASE WHEN coalesce(e.staff, 0) > 0
+            THEN CAST(CAST((2 * p.transaction_count * 100 + e.staff) // (2 * e.staff) AS DECIMAL(38,0))
+                      * CAST(0.01 AS DECIMAL(3,2)) AS DECIMAL(38,2)) END AS sales_per_staff
+FROM p LEFT JOIN e USING (station_id)
+"""
