@@ -37,18 +37,21 @@ def assign_sale_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def post_sale_requests(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
-    """Post the folder's sale requests; with ``out_path``, write outcomes, all sales and the lowered tanks.
+    """Post the folder's sale requests; with ``out_path``, write the outcomes, new sales and lowered tanks.
 
-    The stored sales are copied with the new rows appended, and the tanks are
-    rewritten, under new folders; inputs are never overwritten.
+    Only the new sale rows are written (``new_fuel_sale``, in folders per
+    quarter, ready for :func:`forecourt.sources.layout.append_sales`); the
+    stored sales are never rewritten. The tanks, a dimension-sized table, are
+    written whole with their stock lowered.
     """
     n = Network(spark, folder)
     result = posting.post_sales(n.sale_request, n.station, n.fuel_type, n.station_fuel, n.employee,
                                 n.fuel_customer, n.fuel_sale)
     if out_path:
+        from forecourt.sources.layout import append_sales
         base = out_path.rstrip("/")
         result.outcomes.write.parquet(f"{base}/sale_outcome")
-        n.fuel_sale.unionByName(result.sales).write.parquet(f"{base}/fuel_sale")
+        append_sales(result.sales, f"{base}/new_fuel_sale")
         result.tanks.write.parquet(f"{base}/station_fuel")
     return result.outcomes
 

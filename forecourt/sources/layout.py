@@ -37,6 +37,19 @@ def layout_sales_by_quarter(sales: DataFrame, path: str, mode: str = "errorifexi
     clustered_write(sales_with_quarter(sales), path, ["quarter_start"], ["station_id", "sale_datetime"], mode=mode)
 
 
+def append_sales(sales: DataFrame, path: str) -> None:
+    """Append sale rows to a sales table laid out by quarter, adding files only to the quarters they fall in.
+
+    Existing files are never rewritten, so appending a batch of posted sales
+    costs the size of the batch, not of the table.
+    """
+    n = max(1, int(sales.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    keys = ["quarter_start", "station_id", "sale_datetime"]
+    (sales.withColumn("quarter_start", quarter_start("sale_datetime"))
+     .repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+     .write.mode("append").partitionBy("quarter_start").parquet(path))
+
+
 def read_sales_by_quarter(spark: SparkSession, path: str) -> DataFrame:
     """Read sales written by :func:`layout_sales_by_quarter`; quarter filters prune folders."""
     from forecourt.sources.schemas import FUEL_SALE

@@ -32,10 +32,10 @@ def test_posting_writes_consistent_outputs_and_reruns_identically(spark, data_di
     second = rows_of_spark(posting_jobs.post_sale_requests(spark, folder, out_path=os.path.join(tmp_out, "b")))
     assert first == second
     outcomes = spark.read.parquet(os.path.join(tmp_out, "a", "sale_outcome"))
-    sales = spark.read.parquet(os.path.join(tmp_out, "a", "fuel_sale"))
+    new_sales = spark.read.parquet(os.path.join(tmp_out, "a", "new_fuel_sale"))
     tanks = spark.read.parquet(os.path.join(tmp_out, "a", "station_fuel"))
     stored = spark.read.parquet(f"{folder}/fuel_sale.parquet")
-    new_sales = sales.join(stored.select("sale_id"), "sale_id", "left_anti")
+    assert new_sales.join(stored.select("sale_id"), "sale_id", "left_semi").count() == 0
     assert new_sales.count() == outcomes.where("success").count()
     assert rows_of_spark(new_sales.select("sale_id")) == rows_of_spark(
         outcomes.where("success").select("transaction_id"))
