@@ -52,6 +52,6 @@ def append_sales(sales: DataFrame, path: str) -> None:
 
 def read_sales_by_quarter(spark: SparkSession, path: str) -> DataFrame:
     """Read sales written by :func:`layout_sales_by_quarter`; quarter filters prune folders."""
-    from forecourt.sources.schemas import FUEL_SALE
-    df = spark.read.option("basePath", path).parquet(path)
-    return df.select(*FUEL_SALE.fieldNames(), F.col("quarter_start").cast("date").alias("quarter_start"))
+    from forecourt.sources.schemas import FUEL_SALE, ddl
+    df = spark.read.option("basePath", path).schema(ddl(FUEL_SALE) + ", quarter_start date").parquet(path)
+    return df.select(*FUEL_SALE.fieldNames(), "quarter_start")

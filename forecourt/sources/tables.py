@@ -50,6 +50,19 @@ def read_raw(spark: SparkSession, path: str, name: str, as_of=None) -> DataFrame
     return df.select(*cols)
 
 
+def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Read parquet with a given schema; a folder that was never written reads as no rows."""
+    from pyspark.errors import AnalysisException
+    try:
+        df = spark.read.schema(schema).parquet(path)
+        df.schema  # resolves the path now, so a missing folder is caught here
+        return df
+    except AnalysisException as error:
+        if "PATH_NOT_FOUND" not in str(error):
+            raise
+        return spark.createDataFrame([], schema)
+
+
 class Network:
     """The tables of one folder, read lazily by attribute name."""
 
