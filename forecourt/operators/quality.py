@@ -111,9 +111,13 @@ def check_required_columns(tables: dict[str, DataFrame]) -> DataFrame:
     parts = []
     for name, df in tables.items():
         spec = SPECS[name]
+        any_null = F.lit(False)
+        for c in spec.required:
+            any_null = any_null | F.col(c).isNull()
         missing = F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in spec.required]))
-        parts.append(df.select(F.lit(name).alias("table_name"), F.col(spec.key).alias("row_id"),
-                               F.explode(missing).alias("column_name")))
+        # The null test reaches the scan, where row groups without nulls are skipped by their statistics.
+        parts.append(df.where(any_null).select(F.lit(name).alias("table_name"), F.col(spec.key).alias("row_id"),
+                                               F.explode(missing).alias("column_name")))
     return _one_per_row(_union(parts))
 
 
