@@ -8,10 +8,11 @@ The links are never materialised as pairs. Each record is joined to its
 keys (an email key and a phone key), giving a bipartite graph of records and
 keys, and components are found by min-label propagation: every key takes the
 smallest label of its records, every record the smallest label of its keys,
-until no label changes. Each step is two grouped minimums, which combine
-map-side, so a key shared by very many records does not land whole in one
-task. The number of steps is bounded by the longest chain of links; each
-step's labels are checkpointed to keep the plan short.
+and every record then jumps to its label's label, until no label changes.
+The grouped minimums combine map-side, so a key shared by very many records
+does not land whole in one task, and the jumps keep the number of steps
+logarithmic in the longest chain of links. Each step's labels are
+checkpointed to keep the plan short.
 """
 
 from __future__ import annotations
@@ -33,21 +34,28 @@ def record_keys(customers: DataFrame) -> DataFrame:
 
 
 def connected_groups(edges: DataFrame, member: str = "customer_id", key: str = "key",
-                     max_steps: int = 1000) -> DataFrame:
+                     max_steps: int = 200) -> DataFrame:
     """(member, group_id): the smallest member of each member's connected group.
 
     ``edges`` links members to keys; two members are connected when a chain
-    of shared keys joins them.
+    of shared keys joins them. Each step spreads the smallest label across
+    every key (two grouped minimums), then lets each member jump to its
+    label's own label, which halves the remaining distance along a chain, so
+    long chains settle in a number of steps that grows with the logarithm of
+    their length rather than with the length.
     """
     edges = materialise(edges.select(member, key))
     labels = edges.select(member).distinct().withColumn("label", F.col(member))
     for _ in range(max_steps):
         key_min = (edges.join(labels, member).groupBy(key).agg(F.min("label").alias("key_label")))
         proposed = (edges.join(key_min, key).groupBy(member).agg(F.min("key_label").alias("proposed")))
-        new_labels = materialise(labels.join(proposed, member, "left")
-                                 .select(member, F.least("label", F.coalesce("proposed", "label"))
-                                         .alias("label"),
-                                         (F.col("proposed") < F.col("label")).alias("__moved")))
+        spread = labels.join(proposed, member, "left").select(
+            member, "label", F.least("label", F.coalesce("proposed", "label")).alias("spread"))
+        hop = spread.select(F.col(member).alias("__via"), F.col("spread").alias("__hop"))
+        jumped = (spread.join(hop, spread["spread"] == hop["__via"], "left")
+                  .select(member, "label", F.least("spread", F.coalesce("__hop", "spread")).alias("new_label")))
+        new_labels = materialise(jumped.select(member, F.col("new_label").alias("label"),
+                                               (F.col("new_label") < F.col("label")).alias("__moved")))
         moved = new_labels.where(F.col("__moved")).limit(1).count()
         labels = new_labels.drop("__moved")
         if moved == 0:

@@ -57,6 +57,16 @@ def test_chains_link_transitively(spark):
     assert got == {1: (1, 3), 2: (1, 3), 3: (1, 3)}
 
 
+def test_long_chains_settle_in_few_steps(spark):
+    from forecourt.operators.linkage import connected_groups
+    # A chain of 300 made-up records: record i shares a key with record i + 1.
+    edges = spark.createDataFrame([(i, f"k{i}") for i in range(300)] + [(i + 1, f"k{i}") for i in range(299)],
+                                  "customer_id long, key string")
+    groups = connected_groups(edges, max_steps=30)
+    assert {r["group_id"] for r in groups.collect()} == {0}
+    assert groups.count() == 300
+
+
 def test_positions_follow_the_order(spark):
     df = spark.range(0, 5000).select(F.col("id"), F.pmod(F.col("id") * 7919, F.lit(5000)).alias("k"))
     got = {r["k"]: r["pos"] for r in with_positions(df, ["k"], name="pos", partitions=7).collect()}
