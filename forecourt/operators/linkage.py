@@ -69,3 +69,20 @@ def customer_duplicate_groups(customers: DataFrame) -> DataFrame:
     sizes = groups.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
     return (groups.join(sizes.where(F.col("group_size") >= 2), "group_id")
             .select("customer_id", "group_id", F.col("group_size").cast("bigint")))
+
+
+# The same groups as an SQL statement (DuckDB dialect): linked pairs and their transitive closure. Fine for
+# testing on small tables; the job above never forms pairs.
+CUSTOMER_DUPLICATE_GROUPS_SQL = """
+WITH RECURSIVE k AS (
+  SELECT customer_id, 'e:' || lower(trim(email, E' \\t\\n\\r')) AS key FROM fuel_customer
+   WHERE email IS NOT NULL AND length(trim(email, E' \\t\\n\\r')) > 0
+  UNION
+  SELECT customer_id, 'p:' || regexp_replace(phone, '[^0-9]', '', 'g') FROM fuel_customer
+   WHERE phone IS NOT NULL AND length(regexp_replace(phone, '[^0-9]', '', 'g')) > 0),
+e AS (SELECT DISTINCT a.customer_id AS a, b.customer_id AS b FROM k a JOIN k b USING (key)),
+r(a, b) AS (SELECT a, b FROM e UNION SELECT r.a, e.b FROM r JOIN e ON r.b = e.a),
+g AS (SELECT a AS customer_id, min(b) AS group_id FROM r GROUP BY a),
+s AS (SELECT group_id, count(*) AS group_size FROM g GROUP BY group_id)
+SELECT g.customer_id, g.group_id, s.group_size FROM g JOIN s USING (group_id) WHERE s.group_size >= 2
+"""

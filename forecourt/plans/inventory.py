@@ -263,3 +263,20 @@ SELECT supplier_id, count(*) AS received_count,
        count(*) FILTER (WHERE received_at < delivery_date) AS negative_count
 FROM d GROUP BY supplier_id
 """
+
+TANK_STOCK_PROJECTION_SQL = """
+WITH d AS (SELECT * FROM fuel_delivery WHERE is_received AND received_at IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY invoice_number ORDER BY delivery_id) = 1),
+r AS (SELECT t.station_fuel_id, sum(d.quantity) AS q FROM station_fuel t
+      JOIN d ON d.station_id = t.station_id AND d.fuel_type_id = t.fuel_type_id
+      WHERE t.last_updated IS NULL OR d.received_at > t.last_updated GROUP BY t.station_fuel_id),
+s AS (SELECT DISTINCT * FROM fuel_sale WHERE sale_datetime IS NOT NULL AND quantity_sold IS NOT NULL),
+w AS (SELECT t.station_fuel_id, sum(CAST(ceil(s.quantity_sold - 0.5) AS BIGINT)) AS drawn FROM station_fuel t
+      JOIN s ON s.station_id = t.station_id AND s.fuel_type_id = t.fuel_type_id
+      WHERE t.last_updated IS NULL OR s.sale_datetime > t.last_updated GROUP BY t.station_fuel_id)
+SELECT t.station_fuel_id, t.station_id, t.fuel_type_id, t.current_quantity,
+       CAST(round(coalesce(r.q, 0), 0) AS BIGINT) AS received, coalesce(w.drawn, 0) AS drawn,
+       t.current_quantity + CAST(round(coalesce(r.q, 0), 0) AS BIGINT) - coalesce(w.drawn, 0) AS stock,
+       t.current_quantity + CAST(round(coalesce(r.q, 0), 0) AS BIGINT) - coalesce(w.drawn, 0) < 0 AS short
+FROM station_fuel t LEFT JOIN r USING (station_fuel_id) LEFT JOIN w USING (station_fuel_id)
+"""
