@@ -280,3 +280,7 @@ SELECT t.station_fuel_id, t.station_id, t.fuel_type_id, t.current_quantity,
        t.current_quantity + CAST(round(coalesce(r.q, 0), 0) AS BIGINT) - coalesce(w.drawn, 0) < 0 AS short
 FROM station_fuel t LEFT JOIN r USING (station_fuel_id) LEFT JOIN w USING (station_fuel_id)
 """
+
+STREAM_TANK_STOCK_SQL = f"""
+SELECT station_fuel_id, received, drawn, stock FROM ({TANK_STOCK_PROJECTION_SQL})
+"""
