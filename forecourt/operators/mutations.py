@@ -502,3 +502,35 @@ def delete_parents_restrict(tables: dict[str, DataFrame], parent: str,
     gone = outcomes.where("deleted").select(F.col("id").alias(key))
     return outcomes, tables[parent].join(gone, key, "left_anti")
 
+
+
+# The deletes' outcomes at the jobs' default ids, as SQL statements (DuckDB dialect) for the tests: every
+# station, the customers flagged inactive, and every fuel type.
+
+DELETE_STATIONS_CASCADE_SQL = """
+WITH ids AS (SELECT DISTINCT station_id FROM station WHERE station_id IS NOT NULL),
+b AS (SELECT station_id, 'employee' AS t FROM employee
+      UNION SELECT station_id, 'fuel_delivery' FROM fuel_delivery
+      UNION SELECT station_id, 'fuel_sale' FROM fuel_sale),
+bl AS (SELECT station_id, list_sort(list(DISTINCT t)) AS blocked_by FROM b GROUP BY station_id),
+tk AS (SELECT station_id, count(*) AS n FROM station_fuel GROUP BY station_id)
+SELECT ids.station_id, true AS found, coalesce(bl.blocked_by, []) AS blocked_by, bl.blocked_by IS NULL AS deleted,
+       CASE WHEN bl.blocked_by IS NULL THEN coalesce(tk.n, 0) ELSE 0 END AS tanks_removed
+FROM ids LEFT JOIN bl USING (station_id) LEFT JOIN tk USING (station_id)
+"""
+
+DELETE_CUSTOMERS_SET_NULL_SQL = """
+WITH ids AS (SELECT DISTINCT customer_id FROM fuel_customer WHERE is_active = false),
+s AS (SELECT customer_id, count(DISTINCT sale_id) AS n FROM fuel_sale GROUP BY customer_id)
+SELECT ids.customer_id, true AS deleted, coalesce(s.n, 0) AS sales_anonymised FROM ids LEFT JOIN s USING (customer_id)
+"""
+
+DELETE_FUEL_TYPES_RESTRICT_SQL = """
+WITH ids AS (SELECT DISTINCT fuel_type_id AS id FROM fuel_type),
+c AS (SELECT fuel_type_id AS id FROM station_fuel
+      UNION ALL SELECT fuel_type_id FROM fuel_delivery
+      UNION ALL SELECT fuel_type_id FROM (SELECT DISTINCT sale_id, fuel_type_id FROM fuel_sale)),
+n AS (SELECT id, count(*) AS children FROM c GROUP BY id)
+SELECT ids.id, true AS found, coalesce(n.children, 0) AS children, coalesce(n.children, 0) = 0 AS deleted
+FROM ids LEFT JOIN n USING (id)
+"""

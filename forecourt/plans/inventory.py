@@ -284,3 +284,18 @@ FROM station_fuel t LEFT JOIN r USING (station_fuel_id) LEFT JOIN w USING (stati
 STREAM_TANK_STOCK_SQL = f"""
 SELECT station_fuel_id, received, drawn, stock FROM ({TANK_STOCK_PROJECTION_SQL})
 """
+
+SUPPLIER_PRICE_TREND_SQL = """
+WITH d AS (SELECT * FROM fuel_delivery WHERE delivery_date IS NOT NULL AND unit_price IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY invoice_number ORDER BY delivery_id) = 1),
+m AS (SELECT supplier_id, fuel_type_id, CAST(date_trunc('month', delivery_date) AS DATE) AS month,
+             count(*) AS delivery_count,
+             CAST(CAST(sign(sum(unit_price)) * ((2 * abs(CAST(sum(unit_price) * 100 AS HUGEINT)) * 10000 + count(*))
+                  // (2 * count(*))) AS DECIMAL(38,0)) * CAST(0.000001 AS DECIMAL(7,6)) AS DECIMAL(14,6))
+                 AS avg_unit_price,
+             min(unit_price) AS min_unit_price, max(unit_price) AS max_unit_price
+      FROM d GROUP BY ALL)
+SELECT *, CAST(avg_unit_price - lag(avg_unit_price) OVER (PARTITION BY supplier_id, fuel_type_id ORDER BY month)
+               AS DECIMAL(15,6)) AS change_from_prior_month
+FROM m
+"""

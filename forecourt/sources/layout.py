@@ -55,3 +55,9 @@ def read_sales_by_quarter(spark: SparkSession, path: str) -> DataFrame:
     from forecourt.sources.schemas import FUEL_SALE, ddl
     df = spark.read.option("basePath", path).schema(ddl(FUEL_SALE) + ", quarter_start date").parquet(path)
     return df.select(*FUEL_SALE.fieldNames(), "quarter_start")
+
+
+# The rows the quarter layout holds, as an SQL statement (DuckDB dialect) for the tests.
+SALES_BY_QUARTER_SQL = """
+SELECT DISTINCT *, CAST(date_trunc('quarter', sale_datetime) AS DATE) AS quarter_start FROM fuel_sale
+"""
