@@ -231,3 +231,43 @@ worst AS (SELECT 'worst' AS side, CAST(row_number() OVER (ORDER BY gross_profit,
                  station_id, station_name, gross_profit FROM per)
 SELECT * FROM best WHERE ranking <= 5 UNION ALL SELECT * FROM worst WHERE ranking <= 5
 """
+
+
+def _rounded(numerator: str, denominator: str, places: str) -> str:
+    """SQL for numerator / denominator rounded halves away from zero, scaled by 10^places, in integers."""
+    return (f"CAST(CAST(sign({numerator}) * ((2 * abs({numerator}) + {denominator}) // (2 * {denominator})) "
+            f"AS DECIMAL(38,0)) * CAST({places} AS DECIMAL(10,8)) AS DECIMAL(38,2))")
+
+
+# The report without its run timestamp, labelled with today's quarter, as an SQL statement (DuckDB dialect).
+# Money is taken in cents and the ratios are rounded in integer arithmetic.
+QUARTERLY_PERFORMANCE_SQL = f"""
+WITH p AS (SELECT year(max(sale_datetime)) AS y, quarter(max(sale_datetime)) AS q FROM fuel_sale),
+s AS (SELECT DISTINCT f.* FROM fuel_sale f, p WHERE year(f.sale_datetime) = p.y AND quarter(f.sale_datetime) = p.q),
+sold AS (SELECT station_id, fuel_type_id, CAST(sum(quantity_sold) * 100 AS HUGEINT) AS qc,
+                CAST(sum(total_amount) * 100 AS HUGEINT) AS rc, count(DISTINCT customer_id) AS uc, count(*) AS n,
+                CAST(sum(unit_price) * 100 AS HUGEINT) AS pc
+         FROM s GROUP BY ALL),
+d AS (SELECT f.* FROM fuel_delivery f, p
+      WHERE f.is_received AND year(f.delivery_date) = p.y AND quarter(f.delivery_date) = p.q
+      QUALIFY row_number() OVER (PARTITION BY invoice_number ORDER BY delivery_id) = 1),
+bought AS (SELECT station_id, fuel_type_id, CAST(sum(quantity) * 100 AS HUGEINT) AS dq,
+                  CAST(sum(total_cost) * 100 AS HUGEINT) AS cc, count(*) AS dn FROM d GROUP BY ALL),
+j AS (SELECT sold.*, st.station_name, st.city, st.state_province, ft.fuel_name,
+             coalesce(bought.dq, 0) AS dq, coalesce(bought.cc, 0) AS cc, coalesce(bought.dn, 0) AS dn
+      FROM sold JOIN station st ON st.station_id = sold.station_id
+      JOIN fuel_type ft ON ft.fuel_type_id = sold.fuel_type_id
+      LEFT JOIN bought ON bought.station_id = sold.station_id AND bought.fuel_type_id = sold.fuel_type_id)
+SELECT station_id, station_name, city, state_province, fuel_name,
+       CAST(year(current_date) AS INTEGER) AS year, CAST(quarter(current_date) AS INTEGER) AS quarter,
+       CAST(qc / 100 AS DECIMAL(20,2)) AS total_quantity_sold, CAST(rc / 100 AS DECIMAL(20,2)) AS total_revenue,
+       uc AS unique_customers, n AS transaction_count,
+       CAST(CAST(sign(pc) * ((2 * abs(pc) * 10000 + n) // (2 * n)) AS DECIMAL(38,0)) * CAST(0.000001 AS DECIMAL(7,6))
+            AS DECIMAL(14,6)) AS avg_unit_price,
+       CAST(dq / 100 AS DECIMAL(20,2)) AS total_delivery_quantity, CAST(cc / 100 AS DECIMAL(20,2)) AS total_delivery_cost,
+       dn AS delivery_count, CAST((rc - cc) / 100 AS DECIMAL(21,2)) AS gross_profit,
+       CASE WHEN cc > 0 THEN {_rounded("(rc - cc) * 10000", "cc", "0.01")} END AS profit_margin_percentage,
+       {_rounded("qc", "greatest(dn, 1)", "0.01")} AS sales_per_delivery,
+       {_rounded("rc", "greatest(uc, 1)", "0.01")} AS revenue_per_customer
+FROM j
+"""

@@ -82,3 +82,13 @@ def test_plan_stays_in_the_jvm_and_pushes_the_period(spark, sf_mid):
     plan = report._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "Cartesian" not in plan
     assert "GreaterThanOrEqual(sale_datetime" in plan
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_report_matches_sql_except_run_time(spark, data_dir, scale):
+    from compare import diff, duck, rows_of_spark, rows_of_sql
+    from forecourt.jobs.reports import quarterly_performance_report
+    folder = f"{data_dir}/{scale}"
+    got = rows_of_spark(quarterly_performance_report(spark, folder).drop("report_generated_at"))
+    want = rows_of_sql(duck(folder), reports.QUARTERLY_PERFORMANCE_SQL)
+    assert got == want, diff(got, want)
