@@ -439,3 +439,40 @@ def _primary_keys_sql() -> str:
 CHECK_REQUIRED_COLUMNS_SQL = _required_columns_sql()
 CHECK_TYPE_BOUNDS_SQL = _type_bounds_sql()
 CHECK_PRIMARY_KEYS_SQL = _primary_keys_sql()
+
+
+def _integrity_audit_sql() -> str:
+    singles = {"check_delivery_date": ("fuel_delivery", CHECK_DELIVERY_DATE_SQL, "delivery_id"),
+               "check_quantity_sold": ("fuel_sale", CHECK_QUANTITY_SOLD_SQL, "sale_id"),
+               "check_capacity": ("station_fuel", CHECK_CAPACITY_SQL, "station_fuel_id"),
+               "check_hourly_rate": ("employee", CHECK_HOURLY_RATE_SQL, "employee_id"),
+               "check_payment_method": ("fuel_sale", CHECK_PAYMENT_METHOD_SQL, "sale_id"),
+               "check_business_hours": ("station", CHECK_BUSINESS_HOURS_SQL, "station_id"),
+               "check_employment_period": ("employee", CHECK_EMPLOYMENT_PERIOD_SQL, "employee_id")}
+    found = [f"SELECT 'check_required_columns' AS check_name, table_name, row_id AS id FROM ({CHECK_REQUIRED_COLUMNS_SQL})",
+             f"SELECT 'check_type_bounds', table_name, row_id FROM ({CHECK_TYPE_BOUNDS_SQL})",
+             f"SELECT 'check_primary_keys', table_name, id FROM ({CHECK_PRIMARY_KEYS_SQL})",
+             f"SELECT 'check_unique_keys', table_name, unnest(ids) FROM ({CHECK_UNIQUE_KEYS_SQL})",
+             f"SELECT 'check_foreign_keys', table_name, row_id FROM ({CHECK_FOREIGN_KEYS_SQL})"]
+    found += [f"SELECT '{check}', '{table}', {key} FROM ({sql})" for check, (table, sql, key) in singles.items()]
+    covered = []
+    for name, spec in SPECS.items():
+        covered += [("check_required_columns", name), ("check_type_bounds", name), ("check_primary_keys", name)]
+        if spec.unique_keys:
+            covered.append(("check_unique_keys", name))
+        if spec.foreign_keys:
+            covered.append(("check_foreign_keys", name))
+    covered += [(check, table) for check, (table, _, _) in singles.items()]
+    grid = ", ".join(f"('{c}', '{t}')" for c, t in covered)
+    sizes = " UNION ALL ".join(f"SELECT '{name}' AS table_name, count(DISTINCT {spec.key}) AS table_rows FROM {name}"
+                               for name, spec in SPECS.items())
+    return (f"WITH found AS ({' UNION ALL '.join(found)}),\n"
+            f"counts AS (SELECT check_name, table_name, count(DISTINCT id) AS violations FROM found "
+            f"WHERE id IS NOT NULL GROUP BY ALL),\n"
+            f"grid(check_name, table_name) AS (VALUES {grid}),\n"
+            f"sizes AS ({sizes})\n"
+            f"SELECT g.check_name, g.table_name, coalesce(c.violations, 0) AS violations, s.table_rows "
+            f"FROM grid g LEFT JOIN counts c USING (check_name, table_name) LEFT JOIN sizes s USING (table_name)")
+
+
+INTEGRITY_AUDIT_SQL = _integrity_audit_sql()
