@@ -28,13 +28,13 @@ from pyspark.sql import functions as F
 from forecourt.llm.text import Block, blocks, words
 
 BUCKETS = 1 << 20
-FEATURES = 1024
+FEATURES = 512
 PREFIX_BYTES = range(4, 12)
 # Least G statistic of a feature. Among a million features, chance alone seldom reaches it.
 LEAST_G = 12.0
 # Most confirmed and most unlabelled texts that the classifier is fitted on, chosen by a hash of doc_id.
-MOST_CONFIRMED = 6_000
-MOST_UNLABELLED = 18_000
+MOST_CONFIRMED = 4_000
+MOST_UNLABELLED = 12_000
 
 
 def word_features(block: Block) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -155,11 +155,13 @@ def learn(docs: DataFrame, toxic_ids: DataFrame, prior: float) -> Model | None:
                     for r in part]
             yield pa.record_batch([batch.column("confirmed"), pa.array(rows, pa.binary())], ["confirmed", "vector"])
 
-    arrays = {True: [], False: []}
+    # Filled row by row, so the driver never holds the sample twice.
+    arrays = {mark: np.empty((n[mark], len(best)), np.float32) for mark in n}
+    filled = {True: 0, False: 0}
     for r in sample.mapInArrow(vectors, "confirmed boolean, vector binary").toLocalIterator():
-        arrays[r.confirmed].append(np.frombuffer(r.vector, np.float16))
-    confirmed, unlabelled = (np.array(arrays[mark], np.float32) for mark in (True, False))
-    return Model(place, *fit(confirmed, unlabelled, prior))
+        arrays[r.confirmed][filled[r.confirmed]] = np.frombuffer(r.vector, np.float16)
+        filled[r.confirmed] += 1
+    return Model(place, *fit(arrays[True], arrays[False], prior))
 
 
 def score(docs: DataFrame, model: Model | None) -> DataFrame:
