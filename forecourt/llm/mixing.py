@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 
 from forecourt.operators.common import materialise
 
+# Leaf budgets are sent to every executor up to this many rows (a few megabytes); beyond, Spark joins by shuffle.
+BROADCAST_LEAVES = 50_000
+
 
 def word_count(text: str) -> Column:
     """Number of words of a text column, 0 for null."""
@@ -86,6 +89,8 @@ def mix_sources(docs: DataFrame, levels: list[str], weights: dict[str, dict[str,
     leaves = materialise(counted.groupBy(*levels).agg(F.sum("n_tokens").alias("tokens"), F.count("*").alias("docs")))
     target = (leaves.agg(F.sum("tokens")).first()[0] or 0) * share
     budgets = leaf_budgets(leaves, levels, weights, target, epochs).where(F.col("budget") >= 1)
+    if leaves.count() <= BROADCAST_LEAVES:
+        budgets = F.broadcast(budgets)  # else the documents of a large leaf would meet in one task
 
     full = F.floor(F.col("budget") / F.col("tokens"))
     reads = (counted.join(budgets, levels)
