@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.jobs.loads import NetworkLoad
 from forecourt.operators import mutations
 from forecourt.sources.schemas import NETWORK_TABLES
 from forecourt.sources.tables import Network
@@ -18,6 +19,12 @@ def _tables(n: Network) -> dict[str, DataFrame]:
     return {name: n.table(name) for name in NETWORK_TABLES}
 
 
+def _accepted_parents(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The ids that each parent table's load accepts; only those that a change needs are computed."""
+    loads = NetworkLoad(spark, folder)
+    return {parent: loads.result(parent).keys() for parent in sorted({parent for parent, _ in mutations.REFERENCED_KEYS})}
+
+
 def _write(result: mutations.UpdateResult, out_path: str | None) -> None:
     if out_path:
         for table in sorted(result.changed):
@@ -27,7 +34,7 @@ def _write(result: mutations.UpdateResult, out_path: str | None) -> None:
 def apply_column_updates(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
     """Apply the folder's ``column_update`` table in change order; one outcome per change."""
     n = Network(spark, folder)
-    result = mutations.apply_changes(_tables(n), n.column_update)
+    result = mutations.apply_changes(_tables(n), n.column_update, _accepted_parents(spark, folder))
     _write(result, out_path)
     return result.outcomes.orderBy("change_id")
 
@@ -49,7 +56,7 @@ def update_table_column(spark: SparkSession, folder: str, table: str | None = No
               None if new_value is None else str(new_value))],
             "change_id long, table_name string, key_column string, key_value string, column_name string, "
             "new_value string")
-    result = mutations.apply_changes(_tables(n), change)
+    result = mutations.apply_changes(_tables(n), change, _accepted_parents(spark, folder))
     status = result.outcomes.select("success", "reason", "rows_matched")
     _write(result, out_path)
     return status
@@ -61,7 +68,7 @@ def _ids(spark: SparkSession, ids) -> DataFrame:
 
 def delete_stations_cascade(spark: SparkSession, folder: str, station_ids=None,
                             out_path: str | None = None) -> DataFrame:
-    """Delete stations with their tanks unless referred to; by default every station without staff."""
+    """Delete stations with their tanks unless referred to; by default every station is tried."""
     n = Network(spark, folder)
     ids = (_ids(spark, station_ids) if station_ids is not None
            else n.station.select("station_id"))

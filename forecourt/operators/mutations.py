@@ -254,21 +254,16 @@ def _ordered_pass(pdf: pd.DataFrame) -> pd.DataFrame:
                 trial[rid] = r
             broken = any(_rules_broken(table, r, parents) for r in trial.values())
             if not broken:
-                state = {**rows, **trial}
                 for key in unique_keys:
                     if ch["column_name"] not in key:
                         continue
-                    seen: set = set()
-                    for r in state.values():
-                        tup = tuple(r.get(c) for c in key)
-                        if any(v is None for v in tup):
-                            continue
-                        if tup in seen or tup in static_keys.get("|".join(key), set()):
-                            broken = True
-                            break
-                        seen.add(tup)
-                    if broken:
-                        break
+                    # Only the changed rows are judged: duplicates that others hold already don't block them.
+                    seen = {tuple(r.get(c) for c in key) for rid, r in rows.items() if rid not in trial}
+                    seen |= static_keys.get("|".join(key), set())
+                    for r in trial.values():
+                        value = tuple(r.get(c) for c in key)
+                        broken = broken or (None not in value and value in seen)
+                        seen.add(value)
             reason = "rule_broken" if broken else "ok"
             if not broken:
                 rows.update(trial)
@@ -285,7 +280,8 @@ class UpdateResult:
     changed: set[str]
 
 
-def apply_changes(tables: dict[str, DataFrame], changes: DataFrame) -> UpdateResult:
+def apply_changes(tables: dict[str, DataFrame], changes: DataFrame,
+                  parents: dict[str, DataFrame] | None = None) -> UpdateResult:
     """Apply a table of changes (change_id, table_name, key_column, key_value, column_name, new_value).
 
     Changes and the rows they can touch are split into independent groups:
@@ -296,6 +292,9 @@ def apply_changes(tables: dict[str, DataFrame], changes: DataFrame) -> UpdateRes
     (found with the same label propagation as record linkage) cannot affect
     each other, so each is applied in change order in its own task, with only
     the stored key values and parent ids it can collide with.
+
+    ``parents`` gives, by table name, the ids that the table's own load
+    accepts; without it, every stored id counts as a parent.
     """
     from forecourt.operators.common import materialise
     from forecourt.operators.linkage import connected_groups
@@ -341,7 +340,10 @@ def apply_changes(tables: dict[str, DataFrame], changes: DataFrame) -> UpdateRes
         edges.append(mine.where(F.col("key_canon").isNotNull()).select(
             change_member.alias("member"),
             F.concat(F.lit(f"k:{table}:"), F.col("key_column"), F.lit(":"), F.col("key_canon")).alias("node")))
-        edges.append(mine.where(F.col("new_canon").isNotNull()).select(
+        # Values that nobody looks rows up by link nothing, however popular they are.
+        keyed_on = mine.where(F.col("key_canon").isNotNull()).select(
+            F.col("key_column").alias("column_name"), F.col("key_canon").alias("new_canon")).distinct()
+        edges.append(mine.join(keyed_on, ["column_name", "new_canon"], "left_semi").select(
             change_member.alias("member"),
             F.concat(F.lit(f"k:{table}:"), F.col("column_name"), F.lit(":"), F.col("new_canon")).alias("node")))
         by_member.append(cand.select(F.lit(table).alias("table_name"), F.lit("row").alias("kind"),
@@ -379,7 +381,8 @@ def apply_changes(tables: dict[str, DataFrame], changes: DataFrame) -> UpdateRes
                      .unionByName(mine.where(F.col("column_name") == fk.column)
                                   .select(change_member.alias("member"), F.col("new_canon").alias("__v")))
                      .where(F.col("__v").isNotNull()))
-            pid = tables[fk.parent].select(F.col(fk.parent_key).cast("string").alias("__v")).distinct()
+            accepted = (parents or {}).get(fk.parent, tables[fk.parent])
+            pid = accepted.select(F.col(fk.parent_key).cast("string").alias("__v")).distinct()
             by_member.append(needs.join(pid, "__v", "left_semi").select(
                 F.lit(table).alias("table_name"), F.lit("parent").alias("kind"), "member",
                 F.lit(None).cast("long").alias("id"),
@@ -414,10 +417,11 @@ def apply_changes(tables: dict[str, DataFrame], changes: DataFrame) -> UpdateRes
         df = stored[table]
         schema = T.StructType([T.StructField(c, T.StringType()) for c in df.columns])
         updated = (passed.where((F.col("kind") == "row") & (F.col("table_name") == table))
-                   .select(F.from_json("payload", schema).alias("r"))
-                   .select(*[F.col(f"r.{c}").cast(t).alias(c) for c, t in stored_columns(table).items()]))
-        untouched = df.join(updated.select(spec.key), spec.key, "left_anti")
-        new_tables[table] = untouched.unionByName(updated)
+                   .select(F.col("id").alias("__stored_id"), F.from_json("payload", schema).alias("r"))
+                   .select("__stored_id", *[F.col(f"r.{c}").cast(t).alias(c) for c, t in stored_columns(table).items()]))
+        # A change may have given a row a new id, so the old row is found by the stored one.
+        untouched = df.join(updated.select(F.col("__stored_id").alias(spec.key)), spec.key, "left_anti")
+        new_tables[table] = untouched.unionByName(updated.drop("__stored_id"))
     return UpdateResult(outcomes, new_tables, ok_tables)
 
 

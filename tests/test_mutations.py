@@ -6,9 +6,10 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from forecourt.operators import mutations
-from forecourt.sources.schemas import EMPLOYEE, FUEL_CUSTOMER, FUEL_SALE, STATION, STATION_FUEL
+from forecourt.sources.schemas import EMPLOYEE, FUEL_CUSTOMER, FUEL_SALE, FUEL_TYPE, STATION, STATION_FUEL
 
 
 def _rows(spark, schema, rows):
@@ -127,3 +128,32 @@ def test_delete_parents_restrict(spark, tables):
     assert {r["id"]: (r["found"], r["children"], r["deleted"]) for r in outcomes.collect()} == \
         {1: (True, 1, False), 2: (True, 0, True), 3: (False, 0, False)}
     assert [r["employee_id"] for r in remaining.collect()] == [1]
+
+
+def test_a_new_id_replaces_the_row(spark, tables):
+    fuels = _rows(spark, FUEL_TYPE, [{"fuel_type_id": 1, "fuel_name": "Diesel"}])
+    outcomes, result = _apply(spark, {**tables, "fuel_type": fuels},
+                              [("station_fuel", "station_fuel_id", "2", "station_fuel_id", "9")])
+    assert outcomes[1] == (True, "ok", 1)
+    assert sorted(r.station_fuel_id for r in result.tables["station_fuel"].collect()) == [1, 9]
+
+
+def test_duplicates_among_other_rows_do_not_block_a_change(spark, tables):
+    person = tables["fuel_customer"].where("customer_id = 1")
+    twice = person.withColumn("customer_id", F.lit(3).cast("long")).withColumn("email", F.lit("c2@example.com"))
+    more = {**tables, "fuel_customer": tables["fuel_customer"].unionByName(twice)}
+    outcomes, _ = _apply(spark, more, [
+        ("fuel_customer", "customer_id", "1", "email", "new@example.com"),
+        ("fuel_customer", "email", "c2@example.com", "last_name", "Z"),
+        ("fuel_customer", "customer_id", "1", "email", "c2@example.com"),
+        ("fuel_customer", "last_name", "Z", "email", "same@example.com")])
+    assert [outcomes[i][1] for i in (1, 2, 3, 4)] == ["ok", "ok", "rule_broken", "rule_broken"]
+
+
+def test_refused_parents_do_not_count(spark, tables):
+    change = spark.createDataFrame([(1, "employee", "employee_id", "1", "station_id", "3")],
+                                   "change_id long, table_name string, key_column string, key_value string, "
+                                   "column_name string, new_value string")
+    accepted = {"station": tables["station"].where("station_id < 3").select("station_id")}
+    assert mutations.apply_changes(tables, change).outcomes.first().reason == "ok"
+    assert mutations.apply_changes(tables, change, accepted).outcomes.first().reason == "rule_broken"
