@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.operators import posting
 from forecourt.operators.common import materialise
-from forecourt.sources.tables import Network
+from forecourt.sources.tables import Network, read_or_empty
 
 
 def _resolved(n: Network) -> DataFrame:
@@ -39,23 +41,40 @@ def assign_sale_ids(spark: SparkSession, folder: str) -> DataFrame:
 def post_sale_requests(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
     """Post the folder's sale requests; with ``out_path``, write the outcomes, new sales and lowered tanks.
 
+    The three tables of a run go to a folder of its own below ``out_path``, and
+    the run counts once ``complete`` names it, which is written last: a sale
+    and its draw are there together or not at all. After a failure, run the
+    job again; what the failed run left is never read. A completed posting is
+    not repeated. Read the tables with :func:`posted_tables`.
+
     Only the new sale rows are written (``new_fuel_sale``, in folders per
     quarter, ready for :func:`forecourt.sources.layout.append_sales`); the
     stored sales are never rewritten. The tanks, a dimension-sized table, are
     written whole with their stock lowered.
     """
+    if out_path and not read_or_empty(spark, f"{out_path.rstrip('/')}/complete", "run string").isEmpty():
+        return posted_tables(spark, out_path)["sale_outcome"]
     n = Network(spark, folder)
     result = posting.post_sales(n.sale_request, n.station, n.fuel_type, n.station_fuel, n.employee,
                                 n.fuel_customer, n.fuel_sale)
     if out_path:
         from forecourt.sources.layout import append_sales
-        base = out_path.rstrip("/")
+        run = f"run-{uuid.uuid4().hex}"
+        base = f"{out_path.rstrip('/')}/{run}"
         result.outcomes.write.parquet(f"{base}/sale_outcome")
         append_sales(result.sales, f"{base}/new_fuel_sale")
         result.tanks.write.parquet(f"{base}/station_fuel")
+        spark.createDataFrame([(run,)], "run string").coalesce(1).write.parquet(f"{out_path.rstrip('/')}/complete")
     return result.outcomes
 
 
+def posted_tables(spark: SparkSession, out_path: str) -> dict[str, DataFrame]:
+    """``sale_outcome``, ``new_fuel_sale`` and ``station_fuel`` of the completed posting below ``out_path``."""
+    base = out_path.rstrip("/")
+    run = spark.read.schema("run string").parquet(f"{base}/complete").first().run
+    return {name: spark.read.parquet(f"{base}/{run}/{name}") for name in ("sale_outcome", "new_fuel_sale", "station_fuel")}
+
+
 def posted_sales(spark: SparkSession, folder: str) -> DataFrame:
     """The sale rows a posting run would append."""
     n = Network(spark, folder)
