@@ -30,7 +30,10 @@ FIRST_NAMES = ["Alex", "Blair", "Casey", "Drew", "Emery", "Finley", "Gray", "Har
                "Logan", "Morgan", "Noel", "Oakley", "Parker", "Quinn", "Riley", "Sage", "Taylor"]
 LAST_NAMES = ["Archer", "Baker", "Carter", "Dawson", "Ellis", "Fisher", "Garner", "Hayes", "Irving", "Jennings",
               "Keller", "Lambert", "Mason", "Norris", "Owens", "Porter"]
-POSITIONS = ["Station Manager", "Shift Supervisor", "Fuel Attendant", "Cashier"]
+POSITIONS = ["Site Lead", "Forecourt Host", "Night Host", "Shop Assistant"]
+# Hours of the day in which sales fall, repeated by how busy they are.
+BUSY_HOURS = [6, 7, 7, 7, 8, 8, 8, 9, 10, 11, 12, 12, 13, 14, 15, 16, 16, 17, 17, 17, 18, 18, 19, 20, 21]
+TANK_SIZES = [12000, 20000, 30000, 45000]
 COUNTRY = "Aldria"
 
 
@@ -38,9 +41,13 @@ def _pick(words: list[str], index: Column) -> Column:
     return F.element_at(F.array(*[F.lit(w) for w in words]), (F.pmod(index, F.lit(len(words))) + 1).cast("int"))
 
 
-def _money(base: str, steps: Column, step: str = "0.01") -> Column:
-    return (F.lit(base).cast("decimal(10,2)") + steps.cast("decimal(10,2)") * F.lit(step).cast("decimal(10,2)")) \
-        .cast("decimal(10,2)")
+def _chance(key: str, what: str) -> Column:
+    """A repeatable number from 0 up to 1 for each key, independent for each ``what``."""
+    return F.pmod(F.xxhash64(F.lit(what), key), F.lit(1_000_000)) / 1_000_000
+
+
+def _amount(low: float, high: float, key: str, what: str) -> Column:
+    return (low + (high - low) * _chance(key, what)).cast("decimal(10,2)")
 
 
 def generate_network(spark: SparkSession, fuels: DataFrame, stations: int, customers: int, as_of,
@@ -103,10 +110,11 @@ def generate_network(spark: SparkSession, fuels: DataFrame, stations: int, custo
         _pick(PLACE_WORDS, i * 5).alias("city"), _pick(REGIONS, i).alias("state_province"),
         F.lpad((i * 17 % 90000 + 10000).cast("string"), 5, "0").alias("postal_code"),
         F.lit(COUNTRY).alias("country"),
-        F.date_sub(F.lit(as_of.date()), (F.lit(30) + i * 7 % 730).cast("int")).alias("hire_date"),
+        # Everybody is hired before the first sale.
+        F.date_sub(F.lit(as_of.date()), (days + 2 + 1500 * _chance("i", "hired")).cast("int")).alias("hire_date"),
         F.lit(None).cast("date").alias("termination_date"),
         ((i - 1) / 4 + 1).cast("long").alias("station_id"), _pick(POSITIONS, i - 1).alias("position"),
-        _money("15.00", i % 25, "1.00").alias("hourly_rate"), F.lit(True).alias("is_active"))
+        _amount(16, 34, "i", "rate").alias("hourly_rate"), F.lit(True).alias("is_active"))
 
     # The first six active fuels, numbered 0..5 in id order (a catalogue-sized table).
     stocked = (fuels.where(F.coalesce(F.col("is_active"), F.lit(True)))
@@ -117,36 +125,35 @@ def generate_network(spark: SparkSession, fuels: DataFrame, stations: int, custo
                     F.pmod(i - 1, F.lit(6)).alias("slot"))
             .join(F.broadcast(stocked), "slot")
             .select("station_fuel_id", "station_id", "fuel_type_id",
-                    _money("3.50", F.pmod(F.col("station_fuel_id") * 7, F.lit(250))).alias("regular_price"),
-                    F.when(F.col("station_fuel_id") % 4 == 0,
-                           _money("3.40", F.pmod(F.col("station_fuel_id") * 7, F.lit(250)))).alias("discounted_price"),
-                    (F.lit(1000) + F.pmod(F.col("station_fuel_id") * 97, F.lit(9000))).cast("int")
-                    .alias("current_quantity"),
-                    (F.lit(10000) + F.pmod(F.col("station_fuel_id") * 31, F.lit(5000))).cast("int").alias("capacity"),
-                    (F.col("station_fuel_id") % 10 != 0).alias("is_available"), now.alias("last_updated"))
+                    (1.35 + 0.12 * F.col("slot") + 0.2 * _chance("station_id", "price level")).cast("decimal(10,2)")
+                    .alias("regular_price"),
+                    F.element_at(F.array(*map(F.lit, TANK_SIZES)), (1 + 4 * _chance("station_fuel_id", "size")).cast("int"))
+                    .alias("capacity"),
+                    (_chance("station_fuel_id", "open") < 0.92).alias("is_available"), now.alias("last_updated"))
+            .withColumn("discounted_price", F.when(_chance("station_fuel_id", "offer") < 0.3,
+                                                   (F.col("regular_price") * 0.96).cast("decimal(10,2)")))
+            .withColumn("current_quantity", (F.col("capacity") * (0.1 + 0.8 * _chance("station_fuel_id", "stock"))).cast("int"))
             .withColumn("available_percentage", available_percentage()))
 
-    t = tank.select("station_fuel_id", "station_id", "fuel_type_id", "regular_price", "is_available")
+    t = tank.select("station_fuel_id", "station_id", "fuel_type_id", "regular_price", "is_available", "capacity")
     k = deliveries_per_tank
     delivery = (rng(stations * 6 * k)
                 .select(i.alias("delivery_id"), ((i - 1) / k + 1).cast("long").alias("station_fuel_id"),
                         F.pmod(i - 1, F.lit(k)).alias("j"))
                 .join(t, "station_fuel_id")
-                .select("delivery_id", "station_id", (F.pmod(F.col("delivery_id"), F.lit(8)) + 1).alias("supplier_id"),
-                        "fuel_type_id",
-                        (now - F.make_dt_interval(F.lit(0), (F.lit(1) + F.floor(F.col("j") * (days * 24) / k)).cast("int")))
-                        .alias("delivery_date"),
-                        _money("5000.00", F.pmod(F.col("delivery_id") * 37, F.lit(5000)), "1.00").alias("quantity"),
-                        _money("2.50", F.pmod(F.col("delivery_id") * 13, F.lit(150))).alias("unit_price"), "j")
+                .withColumn("hours_ago", (days * 24 * (F.col("j") + _chance("delivery_id", "when")) / k + 1).cast("int"))
+                .select("delivery_id", "station_id", (1 + 8 * _chance("station_id", "supplier")).cast("long").alias("supplier_id"),
+                        "fuel_type_id", (now - F.make_dt_interval(F.lit(0), F.col("hours_ago"))).alias("delivery_date"),
+                        # A tanker fills between a third and two thirds of the tank.
+                        (F.col("capacity") * (1 + _chance("delivery_id", "load")) / 3).cast("decimal(10,2)").alias("quantity"),
+                        (F.col("regular_price") * 0.8).cast("decimal(10,2)").alias("unit_price"),
+                        F.concat(F.lit("GEN"), F.lpad(F.col("delivery_id").cast("string"), 12, "0")).alias("invoice_number"),
+                        (F.col("hours_ago") > 48).alias("is_received"))
                 .withColumn("total_cost", F.round(F.col("quantity") * F.col("unit_price"), 2).cast("decimal(10,2)"))
-                .withColumn("invoice_number", F.concat(F.lit("INV-"), F.date_format("delivery_date", "yyyyMMdd"),
-                                                       F.lit("-"), F.lpad(F.col("delivery_id").cast("string"), 8, "0")))
-                .withColumn("is_received", F.col("j") >= 4)
-                .withColumn("received_by", F.when(F.col("is_received"), F.lit("Duty Manager")))
-                .withColumn("received_at", F.when(F.col("is_received"),
-                                                  F.col("delivery_date") + F.make_dt_interval(F.lit(0), F.lit(2))))
-                .withColumn("notes", F.lit(None).cast("string"))
-                .drop("j"))
+                .withColumn("received_by", F.when(F.col("is_received"), F.lit("Site Lead")))
+                .withColumn("received_at", F.when(F.col("is_received"), F.col("delivery_date") + F.make_dt_interval(
+                    F.lit(0), (1 + 5 * _chance("delivery_id", "unloading")).cast("int"))))
+                .withColumn("notes", F.lit(None).cast("string")))
 
     m = sales_per_tank
     anonymous = F.pmod(F.col("sale_id"), F.lit(3)) == 2
@@ -159,10 +166,11 @@ def generate_network(spark: SparkSession, fuels: DataFrame, stations: int, custo
                     .alias("customer_id"),
                     ((F.col("station_id") - 1) * 4 + F.pmod(F.col("sale_id"), F.lit(4)) + 1).cast("long")
                     .alias("employee_id"),
-                    (now - F.make_dt_interval(F.lit(0), F.lit(0), (F.lit(1) + F.floor(F.col("j") * (days * 24 * 60) / m)
-                                                                   + F.pmod(F.col("sale_id"), F.lit(59))).cast("int")))
-                    .alias("sale_datetime"),
-                    _money("10.00", F.pmod(F.col("sale_id") * 17, F.lit(4000))).alias("quantity_sold"),
+                    (F.date_trunc("day", now) - F.make_dt_interval((1 + (days - 1) * _chance("sale_id", "day")).cast("int"))
+                     + F.make_dt_interval(F.lit(0), F.element_at(F.array(*map(F.lit, BUSY_HOURS)), (
+                         1 + len(BUSY_HOURS) * _chance("sale_id", "hour")).cast("int")),
+                         (60 * _chance("sale_id", "minute")).cast("int"))).cast("timestamp_ntz").alias("sale_datetime"),
+                    _amount(8, 70, "sale_id", "litres").alias("quantity_sold"),
                     F.col("regular_price").alias("unit_price"))
             .withColumn("total_amount", F.round(F.col("quantity_sold") * F.col("unit_price"), 2).cast("decimal(10,2)"))
             .withColumn("payment_method", _pick(["CASH", "CARD", "LOYALTY_POINTS"], F.col("sale_id")))

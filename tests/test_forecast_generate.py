@@ -30,3 +30,6 @@ def test_generated_network_is_consistent_and_split_independent(spark, data_dir):
     for name in ("station", "station_fuel", "fuel_sale", "fuel_delivery"):
         assert rows_of_spark(a[name]) == rows_of_spark(b[name])
     assert a["fuel_sale"].count() > 0
+    hired = a["fuel_sale"].join(a["employee"].select("employee_id", "hire_date"), "employee_id")
+    assert hired.where("hire_date >= to_date(sale_datetime)").count() == 0
+    assert a["station_fuel"].where("current_quantity not between 0 and capacity").count() == 0
