@@ -44,17 +44,6 @@ def once_per_invoice(deliveries: DataFrame) -> DataFrame:
     return first_per_key(deliveries, ["invoice_number"], "delivery_id")
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast a side only after proving it holds at most ``max_rows`` rows.
-
-    The probe reads at most ``max_rows + 1`` rows. Beyond the bound the side is
-    returned unchanged and Spark plans a shuffle join.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 

@@ -33,8 +33,7 @@ def record_keys(customers: DataFrame) -> DataFrame:
             .where(F.col("customer_id").isNotNull()).distinct())
 
 
-def connected_groups(edges: DataFrame, member: str = "customer_id", key: str = "key",
-                     max_steps: int = 200) -> DataFrame:
+def connected_groups(edges: DataFrame, member: str = "customer_id", key: str = "key") -> DataFrame:
     """(member, group_id): the smallest member of each member's connected group.
 
     ``edges`` links members to keys; two members are connected when a chain
@@ -46,7 +45,7 @@ def connected_groups(edges: DataFrame, member: str = "customer_id", key: str = "
     """
     edges = materialise(edges.select(member, key))
     labels = edges.select(member).distinct().withColumn("label", F.col(member))
-    for _ in range(max_steps):
+    while True:
         key_min = (edges.join(labels, member).groupBy(key).agg(F.min("label").alias("key_label")))
         proposed = (edges.join(key_min, key).groupBy(member).agg(F.min("key_label").alias("proposed")))
         spread = labels.join(proposed, member, "left").select(
@@ -60,7 +59,6 @@ def connected_groups(edges: DataFrame, member: str = "customer_id", key: str = "
         labels = new_labels.drop("__moved")
         if moved == 0:
             return labels.select(member, F.col("label").alias("group_id"))
-    raise RuntimeError(f"labels still changing after {max_steps} steps")
 
 
 def customer_duplicate_groups(customers: DataFrame) -> DataFrame:

@@ -10,9 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.expressions import round_half_away, time_of_day
-from forecourt.operators.common import bounded_broadcast, once_per_sale
+from forecourt.operators.common import once_per_sale
 
-CATALOGUE_BROADCAST_ROWS = 10_000
 
 
 def sales_outside_opening_hours(sales: DataFrame, stations: DataFrame) -> DataFrame:
@@ -67,8 +66,7 @@ def terminated_employee_sales(sales: DataFrame, employees: DataFrame) -> DataFra
 
 def inactive_fuel_sales(sales: DataFrame, fuels: DataFrame) -> DataFrame:
     """Sales of products that the catalogue marks inactive (a null flag counts as active)."""
-    inactive = bounded_broadcast(fuels.where(F.col("is_active") == F.lit(False)).select("fuel_type_id", "fuel_name"),
-                                 CATALOGUE_BROADCAST_ROWS)
+    inactive = fuels.where(F.col("is_active") == F.lit(False)).select("fuel_type_id", "fuel_name")
     s = once_per_sale(sales, ["station_id", "fuel_type_id", "sale_datetime"])
     return (s.join(inactive, "fuel_type_id", "inner")
             .select("sale_id", "station_id", "fuel_type_id", "fuel_name", "sale_datetime"))

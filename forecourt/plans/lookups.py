@@ -9,7 +9,7 @@ time range also skips whole folders and row groups.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.expressions import available_percentage, fits_percentage, full_address, full_name, in_range, percentage
@@ -19,29 +19,20 @@ from forecourt.sources.schemas import FUEL_SALE
 
 SALE_COLUMNS = FUEL_SALE.fieldNames()
 
-# Pages that end within this many rows are served by a bounded top-k; deeper pages number every sale.
-TOP_K_PAGE_LIMIT = 100_000
+# Parts that the newest sales are looked for in before they are compared with each other.
+RECENT_PARTS = 64
 
 
-def _first_distinct(sales: DataFrame, order: list, n: int) -> DataFrame:
-    """The first ``n`` distinct sales in ``order``, without de-duplicating the whole table.
+def recent_sales(sales: DataFrame, k: int = 100) -> DataFrame:
+    """The k newest sales, newest first; ties go to the higher sale id.
 
-    Copies of a sale are identical, so the first n distinct sales are among
-    the first rows in that order once copies are dropped. A bounded top-k
-    over the raw rows (twice n, to absorb copies) is tried first; only if it
-    holds fewer than n distinct sales while more rows exist does the job fall
-    back to de-duplicating everything. One small count reaches the driver.
+    Sales are dealt into parts by id, and each part keeps its k newest. Copies
+    of a sale share a rank, so they don't crowd out others.
     """
-    head = once_per_sale(sales.orderBy(*order).limit(2 * n + 16))
-    if head.count() >= n or sales.limit(2 * n + 17).count() <= 2 * n + 16:
-        return head.orderBy(*order).limit(n)
-    return once_per_sale(sales).orderBy(*order).limit(n)
-
-
-def recent_sales(sales: DataFrame, k: int = 100) -> DataFrame:
-    """The k newest sales, newest first; ties go to the higher sale id."""
     timed = sales.where(F.col("sale_datetime").isNotNull())
-    return _first_distinct(timed, [F.desc("sale_datetime"), F.desc("sale_id")], k)
+    newest = [F.desc("sale_datetime"), F.desc("sale_id")]
+    rank = F.dense_rank().over(Window.partitionBy(F.pmod(F.xxhash64("sale_id"), F.lit(RECENT_PARTS))).orderBy(*newest))
+    return once_per_sale(timed.withColumn("__rank", rank).where(F.col("__rank") <= k).drop("__rank")).orderBy(*newest).limit(k)
 
 
 def sales_in_range(sales: DataFrame, start, end) -> DataFrame:
@@ -125,14 +116,11 @@ def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
 def sales_page(sales: DataFrame, skip: int, n: int) -> DataFrame:
     """The n sales after the first ``skip`` in sale id order.
 
-    Shallow pages are a bounded top-k. Deep pages number every sale with a
-    distributed ordered numbering and filter on the position, so no single task
-    holds the skipped rows.
+    Every sale is numbered with a distributed ordered numbering and the page
+    is a filter on the position, so no single task holds the skipped rows.
     """
     if skip < 0 or n < 0:
         raise ValueError("skip and n must be non-negative")
-    if skip + n <= TOP_K_PAGE_LIMIT:
-        return _first_distinct(sales, [F.asc("sale_id")], skip + n).orderBy("sale_id").offset(skip).limit(n)
     numbered = with_positions(once_per_sale(sales), ["sale_id"], name="__pos")
     return (numbered.where((F.col("__pos") > skip) & (F.col("__pos") <= skip + n))
             .drop("__pos").orderBy("sale_id"))

@@ -21,10 +21,8 @@ from pyspark.sql import functions as F
 from forecourt.functions.expressions import (
     as_datetime, in_range, quarter_bounds, quarter_of, round_half_away, year_of,
 )
-from forecourt.operators.common import bounded_broadcast, once_per_invoice, once_per_sale
+from forecourt.operators.common import once_per_invoice, once_per_sale
 
-# The fuel catalogue is small; broadcast it only when it stays below this many rows.
-CATALOGUE_BROADCAST_ROWS = 10_000
 
 REPORT_COLUMNS = [
     "station_id", "station_name", "city", "state_province", "fuel_name", "year", "quarter",
@@ -94,7 +92,7 @@ def quarterly_performance_report(sales: DataFrame, deliveries: DataFrame, statio
 
     sold = quarterly_sales(sales, year, quarter)
     bought = quarterly_deliveries(deliveries, year, quarter)
-    fuel_names = bounded_broadcast(fuels.select("fuel_type_id", "fuel_name"), CATALOGUE_BROADCAST_ROWS)
+    fuel_names = fuels.select("fuel_type_id", "fuel_name")
     places = stations.select("station_id", "station_name", "city", "state_province")
 
     zero = F.lit(0).cast("decimal(20,2)")

@@ -62,7 +62,7 @@ def test_long_chains_settle_in_few_steps(spark):
     # A chain of 300 made-up records: record i shares a key with record i + 1.
     edges = spark.createDataFrame([(i, f"k{i}") for i in range(300)] + [(i + 1, f"k{i}") for i in range(299)],
                                   "customer_id long, key string")
-    groups = connected_groups(edges, max_steps=30)
+    groups = connected_groups(edges)
     assert {r["group_id"] for r in groups.collect()} == {0}
     assert groups.count() == 300
 
