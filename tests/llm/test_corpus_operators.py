@@ -250,3 +250,16 @@ def test_blocks_cover_sliced_columns():
     texts = pa.array(["zero", None, "One  two", "", "three"]).slice(1)
     found = [(b.first_row + int(r), int(h)) for b in blocks(texts, 4) for w in [words(b)] for r, h in zip(w.row, w.hash)]
     assert [row for row, _ in found] == [1, 1, 3]
+
+
+def test_a_passage_held_by_many_documents_points_to_the_first_over_all_tasks(spark):
+    passage = " ".join(f"shared{i}" for i in range(60))
+    docs = spark.createDataFrame([(i, f"opening{i} {passage} closing{i}") for i in range(400)], "doc_id long, text string")
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = passages.repeated_passages(docs).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
+    assert sorted(r.doc_id for r in got) == list(range(1, 400))
+    assert {r.first_doc_id for r in got} == {0}
