@@ -29,12 +29,12 @@ def tank_demand_forecast(spark: SparkSession, folder: str, as_of=None, horizon_d
                          weeks: int = 8) -> DataFrame:
     """Forecast daily litres per station and fuel for ``horizon_days`` from ``as_of``.
 
-    Without ``as_of`` it backtests: it forecasts the last ``horizon_days`` of
-    the history, which can then be scored against what was actually sold.
+    Without ``as_of`` the forecast starts on the day after the latest sale.
+    To score it on days already sold, pass :func:`backtest_as_of`.
     """
     sales = Network(spark, folder).fuel_sale
     if as_of is None:
-        as_of = backtest_as_of(sales, horizon_days) or now()
+        as_of = backtest_as_of(sales, -1) or now()
     return forecast.tank_demand_forecast(sales, as_of, horizon_days, weeks)
 
 

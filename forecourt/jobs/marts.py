@@ -32,6 +32,10 @@ def customer_lifetime_value(spark: SparkSession, folder: str) -> DataFrame:
     return marts.customer_lifetime_value(Network(spark, folder).fuel_sale)
 
 
+def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return marts.customer_cohort_retention(Network(spark, folder).fuel_sale)
+
+
 def loyalty_revenue_split(spark: SparkSession, folder: str) -> DataFrame:
     n = Network(spark, folder)
     return marts.loyalty_revenue_split(n.fuel_sale, n.fuel_customer)

@@ -44,6 +44,15 @@ def once_per_invoice(deliveries: DataFrame) -> DataFrame:
     return first_per_key(deliveries, ["invoice_number"], "delivery_id")
 
 
+def join_present(df: DataFrame, other: DataFrame, column: str) -> DataFrame:
+    """Left join on a column that is often null.
+
+    Rows without a value cannot match, so they skip the join instead of meeting in one task.
+    """
+    matched = df.where(F.col(column).isNotNull()).join(other, column, "left")
+    return matched.unionByName(df.where(F.col(column).isNull()), allowMissingColumns=True)
+
+
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 

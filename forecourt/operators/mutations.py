@@ -32,6 +32,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from forecourt.operators.common import join_present, materialise
 from forecourt.sources.schemas import (
     DERIVED_COLUMNS, EARLIEST_DELIVERY, MIN_HOURLY_RATE, PAYMENT_METHODS, SPECS,
 )
@@ -296,7 +297,6 @@ def apply_changes(tables: dict[str, DataFrame], changes: DataFrame,
     ``parents`` gives, by table name, the ids that the table's own load
     accepts; without it, every stored id counts as a parent.
     """
-    from forecourt.operators.common import materialise
     from forecourt.operators.linkage import connected_groups
     from forecourt.operators.quality import with_derived
 
@@ -469,7 +469,7 @@ def delete_customers_set_null(customers: DataFrame, sales: DataFrame,
                 .select("customer_id", F.coalesce("deleted", F.lit(False)).alias("deleted"),
                         F.coalesce("sales_anonymised", F.lit(0)).cast("bigint").alias("sales_anonymised")))
     flagged = ids.withColumn("__gone", F.lit(True))
-    new_sales = (sales.join(flagged, "customer_id", "left")
+    new_sales = (join_present(sales, flagged, "customer_id")
                  .withColumn("customer_id", F.when(F.col("__gone"), F.lit(None).cast("long"))
                              .otherwise(F.col("customer_id")))
                  .select(*sales.columns))

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.expressions import (
     available_percentage, fails, fits_percentage, full_address, full_name, percentage, ts_lit,
 )
+from forecourt.operators.common import join_present, materialise
 from forecourt.sources.schemas import (
     EARLIEST_DELIVERY, MIN_HOURLY_RATE, PAYMENT_METHODS, SPECS, TableSpec,
 )
@@ -235,22 +237,64 @@ class AuditResult:
     findings: dict[str, DataFrame]
 
 
-# Single-table checks: check name -> (table, finder, id column of its output).
+# Single-table checks: check name -> (table, finder).
 _SINGLE_CHECKS = {
-    "check_delivery_date": ("fuel_delivery", check_delivery_date, "delivery_id"),
-    "check_quantity_sold": ("fuel_sale", check_quantity_sold, "sale_id"),
-    "check_capacity": ("station_fuel", check_capacity, "station_fuel_id"),
-    "check_hourly_rate": ("employee", check_hourly_rate, "employee_id"),
-    "check_payment_method": ("fuel_sale", check_payment_method, "sale_id"),
-    "check_business_hours": ("station", check_business_hours, "station_id"),
-    "check_employment_period": ("employee", check_employment_period, "employee_id"),
+    "check_delivery_date": ("fuel_delivery", check_delivery_date),
+    "check_quantity_sold": ("fuel_sale", check_quantity_sold),
+    "check_capacity": ("station_fuel", check_capacity),
+    "check_hourly_rate": ("employee", check_hourly_rate),
+    "check_payment_method": ("fuel_sale", check_payment_method),
+    "check_business_hours": ("station", check_business_hours),
+    "check_employment_period": ("employee", check_employment_period),
 }
 
+# The audit's check that a kind of row rule counts for; other rules have a check of their own name.
+_CHECK_OF_RULE = {"required": "check_required_columns", "length": "check_type_bounds",
+                  "available_percentage": "check_type_bounds"}
+
+
+def _table_audit(name: str, tables: dict[str, DataFrame]) -> DataFrame:
+    """(table_name, check_name, violations, table_rows) of one table, from one row per id."""
+    spec = SPECS[name]
+    rows = with_derived(tables[name], name) if spec.derived_limits else tables[name]
+    rules: dict[str, list[Column]] = {"check_required_columns": [], "check_type_bounds": []}
+    for rule, bad in row_violations(spec):
+        kind = rule.split(":")[0]
+        rules.setdefault(_CHECK_OF_RULE.get(kind, f"check_{kind}"), []).append(bad)
+    for fk in spec.foreign_keys:
+        if fk.parent in tables:
+            flag = f"__has_{fk.column}"
+            parent = (tables[fk.parent].select(F.col(fk.parent_key).alias(fk.column))
+                      .where(F.col(fk.column).isNotNull()).distinct().withColumn(flag, F.lit(True)))
+            rows = rows.join(parent, fk.column, "left") if fk.column in spec.required else join_present(rows, parent, fk.column)
+            rules.setdefault("check_foreign_keys", []).append(F.col(fk.column).isNotNull() & F.col(flag).isNull())
+    broken = {check: reduce(Column.__or__, bad, F.lit(False)) for check, bad in rules.items()}
+    per_id = (rows.where(F.col(spec.key).isNotNull()).groupBy(spec.key)
+              .agg((F.count(F.lit(1)) > 1).alias("check_primary_keys"), *[F.max(bad).alias(c) for c, bad in broken.items()]))
+    checks = ["check_primary_keys", *broken]
+    counts = per_id.agg(F.count(F.lit(1)).alias("table_rows"), *[F.count_if(c).alias(c) for c in checks])
+    return (counts.select("table_rows", F.explode(F.array(*[F.struct(F.lit(c).alias("check_name"), F.col(c).alias("violations"))
+                                                            for c in checks])).alias("c"))
+            .select(F.lit(name).alias("table_name"), "c.check_name", "c.violations", "table_rows"))
+
+
+def _unique_key_audit(name: str, df: DataFrame) -> DataFrame:
+    """(table_name, shared): how many ids hold a natural key value that another id holds too."""
+    spec = SPECS[name]
+    shared = []
+    for key in spec.unique_keys:
+        pairs = df.where(_all_not_null([*key, spec.key])).select(*key, F.col(spec.key).alias("id")).distinct()
+        repeated = pairs.groupBy(*key).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+        shared.append(pairs.join(repeated, list(key), "left_semi").select("id"))
+    return _union(shared).agg(F.count_distinct("id").alias("violations")).select(F.lit(name).alias("table_name"), "violations")
+
 
 def integrity_audit(tables: dict[str, DataFrame]) -> AuditResult:
     """Counts of rows breaking each of the twelve checks, per table, including zero counts.
 
-    ``findings`` holds each check's offending rows, for writing or inspection.
+    The counts come from one pass over each table, and one more over the
+    columns of its natural keys. ``findings`` holds each check's offending
+    rows, for writing or inspection; they are computed only when used.
     """
     findings = {
         "check_required_columns": check_required_columns(tables),
@@ -259,43 +303,16 @@ def integrity_audit(tables: dict[str, DataFrame]) -> AuditResult:
         "check_unique_keys": check_unique_keys(tables),
         "check_foreign_keys": check_foreign_keys(tables),
     }
-    violated = [
-        findings["check_required_columns"].select(F.lit("check_required_columns").alias("check_name"),
-                                                  "table_name", F.col("row_id").alias("id")),
-        findings["check_type_bounds"].select(F.lit("check_type_bounds").alias("check_name"), "table_name",
-                                             F.col("row_id").alias("id")),
-        findings["check_primary_keys"].select(F.lit("check_primary_keys").alias("check_name"), "table_name", "id"),
-        findings["check_unique_keys"].select(F.lit("check_unique_keys").alias("check_name"), "table_name",
-                                             F.explode("ids").alias("id")),
-        findings["check_foreign_keys"].select(F.lit("check_foreign_keys").alias("check_name"), "table_name",
-                                              F.col("row_id").alias("id")),
-    ]
-    covered: list[tuple[str, str]] = []
-    for name in tables:
-        spec = SPECS[name]
-        covered += [("check_required_columns", name), ("check_type_bounds", name), ("check_primary_keys", name)]
-        if spec.unique_keys:
-            covered.append(("check_unique_keys", name))
-        if any(fk.parent in tables for fk in spec.foreign_keys):
-            covered.append(("check_foreign_keys", name))
-    for check, (table, finder, id_col) in _SINGLE_CHECKS.items():
-        if table in tables:
-            found = finder(tables[table])
-            findings[check] = found
-            violated.append(found.select(F.lit(check).alias("check_name"), F.lit(table).alias("table_name"),
-                                         F.col(id_col).alias("id")))
-            covered.append((check, table))
-    counts = (_union(violated).where(F.col("id").isNotNull())
-              .groupBy("check_name", "table_name").agg(F.count_distinct("id").alias("violations")))
-    spark = next(iter(tables.values())).sparkSession
-    grid = spark.createDataFrame(covered, "check_name string, table_name string")
-    sizes = _union([df.agg(F.count_distinct(SPECS[name].key).alias("table_rows"))
-                    .select(F.lit(name).alias("table_name"), "table_rows") for name, df in tables.items()])
-    summary = (grid.join(counts, ["check_name", "table_name"], "left")
-               .join(sizes, "table_name", "left")
-               .select("check_name", "table_name",
-                       F.coalesce("violations", F.lit(0)).cast("bigint").alias("violations"),
-                       F.col("table_rows").cast("bigint").alias("table_rows")))
+    findings |= {check: finder(tables[table]) for check, (table, finder) in _SINGLE_CHECKS.items() if table in tables}
+    counts = materialise(_union([_table_audit(name, tables) for name in tables]))
+    keyed = [name for name in tables if SPECS[name].unique_keys]
+    columns = ["check_name", "table_name", "violations", "table_rows"]
+    summary = counts.select(columns)
+    if keyed:
+        sizes = counts.select("table_name", "table_rows").distinct()
+        summary = summary.unionByName(_union([_unique_key_audit(name, tables[name]) for name in keyed])
+                                      .join(sizes, "table_name")
+                                      .withColumn("check_name", F.lit("check_unique_keys")).select(columns))
     return AuditResult(summary, findings)
 
 

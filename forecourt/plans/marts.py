@@ -114,6 +114,41 @@ def customer_lifetime_value(sales: DataFrame) -> DataFrame:
     )
 
 
+def customer_cohort_retention(sales: DataFrame) -> DataFrame:
+    """Per month of first purchase and month since: how many of the cohort bought, and for how much.
+
+    Sales are first reduced to one row per customer and month, so the first
+    month is found, and customers are counted, without distinct counts.
+    """
+    dated = sales.where(F.col("customer_id").isNotNull() & F.col("sale_datetime").isNotNull())
+    monthly = (once_per_sale(dated, ["customer_id", "sale_datetime", "total_amount"])
+               .groupBy("customer_id", F.trunc("sale_datetime", "month").alias("month"))
+               .agg(F.sum("total_amount").alias("revenue")))
+    first = monthly.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
+    months = ((F.year("month") - F.year("cohort_month")) * 12 + F.month("month") - F.month("cohort_month")).cast("int")
+    active = (monthly.join(first, "customer_id").groupBy("cohort_month", months.alias("months_since"))
+              .agg(F.count(F.lit(1)).alias("active_customers"), F.sum("revenue").cast(DEC20).alias("total_revenue")))
+    sizes = first.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    share = F.round(F.col("active_customers").cast("decimal(20,0)") * 100 / F.col("cohort_size"), 2).cast("decimal(5,2)")
+    return active.join(sizes, "cohort_month").select("cohort_month", "months_since", "cohort_size", "active_customers",
+                                                     share.alias("retention_percentage"), "total_revenue")
+
+
+CUSTOMER_COHORT_RETENTION_SQL = """
+WITH s AS (SELECT DISTINCT sale_id, customer_id, CAST(date_trunc('month', sale_datetime) AS DATE) AS month, total_amount
+             FROM fuel_sale WHERE customer_id IS NOT NULL AND sale_datetime IS NOT NULL),
+f AS (SELECT customer_id, min(month) AS cohort_month FROM s GROUP BY customer_id),
+z AS (SELECT cohort_month, count(*) AS cohort_size FROM f GROUP BY cohort_month),
+a AS (SELECT cohort_month, date_diff('month', cohort_month, month) AS months_since,
+             count(DISTINCT customer_id) AS active_customers, sum(total_amount) AS total_revenue
+        FROM s JOIN f USING (customer_id) GROUP BY ALL)
+SELECT cohort_month, months_since, cohort_size, active_customers,
+       CAST((active_customers * 20000 + cohort_size) // (2 * cohort_size) AS DECIMAL(20,0)) * 0.01 AS retention_percentage,
+       total_revenue
+FROM a JOIN z USING (cohort_month)
+"""
+
+
 def loyalty_revenue_split(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """Quarterly revenue and volume of loyalty-card holders, other registered customers and anonymous buyers.
 

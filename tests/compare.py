@@ -10,7 +10,7 @@ from decimal import Decimal
 import duckdb
 
 TABLES = ("fuel_type", "fuel_supplier", "station", "station_fuel", "employee", "fuel_customer", "fuel_delivery",
-          "fuel_sale", "sale_request", "column_update")
+          "fuel_sale", "sale_request", "column_update", "fuel_customer_next", "fuel_sale_next")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

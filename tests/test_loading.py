@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
-from forecourt.jobs.loads import NetworkLoad
+from forecourt.jobs.loads import NetworkLoad, load_later_files
 from forecourt.operators.loading import load_table
 from forecourt.sources.schemas import FUEL_CUSTOMER, NETWORK_TABLES, SPECS
 from forecourt.sources.tables import read_raw
@@ -63,3 +65,18 @@ def test_children_of_rejected_parents_are_rejected(spark, data_dir):
     assert employees.accepted.join(stations, "station_id", "left_anti").count() == 0
     fk = employees.rejected.where(F.array_contains("broken_rules", "foreign_key:station_id"))
     assert fk.join(stations, "station_id", "left_semi").count() == 0
+
+
+def test_later_files_add_only_new_rows_and_once(spark, sf_small, tmp_out):
+    loads = NetworkLoad(spark, sf_small)
+    for table in ("fuel_customer", "fuel_sale"):
+        loads.result(table).write(tmp_out)
+    dry = Counter(load_later_files(spark, sf_small).collect())
+    before = {t: spark.read.parquet(f"{tmp_out}/{t}").count() for t in ("fuel_customer", "fuel_sale")}
+    assert Counter(load_later_files(spark, sf_small, out_path=tmp_out).collect()) == dry
+    added = Counter(r.table_name for r in dry if r.outcome == "added")
+    after = {t: spark.read.parquet(f"{tmp_out}/{t}") for t in before}
+    assert {t: df.count() - before[t] for t, df in after.items()} == dict(added) and len(added) == 2
+    assert all(df.select(SPECS[t].key).distinct().count() == df.count() for t, df in after.items())
+    again = load_later_files(spark, sf_small, out_path=tmp_out)
+    assert again.where("outcome = 'added'").isEmpty()
