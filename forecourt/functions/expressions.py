@@ -24,6 +24,17 @@ def round_half_away(c: str | Column, scale: int = 2) -> Column:
     return F.round(col(c), scale)
 
 
+def quotient(part: str, whole: str, scale: int) -> Column:
+    """Column ``part`` / ``whole`` (decimals of equal scale) to ``scale`` places, halves away from zero.
+
+    Null unless ``whole`` is above 0. The digits come from a whole-number division, as a decimal
+    division rounds once by itself and a second rounding could then turn the wrong way.
+    """
+    steps = F.expr(f"(abs({part}) * {2 * 10 ** scale} + {whole}) div (2 * nullif({whole}, 0))")
+    signed = F.when(F.col(part) < 0, -steps).otherwise(steps)
+    return F.when(F.col(whole) > 0, signed.cast("decimal(19,0)") * F.lit(Decimal(1).scaleb(-scale)))
+
+
 def whole_litres_half_away(c: str | Column) -> Column:
     """Round a decimal volume to whole litres, halves away from zero."""
     return F.round(col(c), 0).cast("bigint")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.jobs._params import now
-from forecourt.plans import anomalies, inventory, marts
+from forecourt.plans import anomalies, costing, inventory, marts
 from forecourt.sources.tables import Network
 
 
@@ -113,6 +113,11 @@ def days_until_stockout(spark: SparkSession, folder: str, as_of=None, window_day
     return inventory.days_until_stockout(n.station_fuel, n.fuel_sale, as_of or now(), window_days)
 
 
+def fuel_margin_at_cost(spark: SparkSession, folder: str) -> DataFrame:
+    n = Network(spark, folder)
+    return costing.fuel_margin_at_cost(n.fuel_sale, n.fuel_delivery)
+
+
 def tank_stock_projection(spark: SparkSession, folder: str) -> DataFrame:
     n = Network(spark, folder)
     return inventory.tank_stock_projection(n.station_fuel, n.fuel_delivery, n.fuel_sale)

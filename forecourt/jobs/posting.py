@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.operators import posting
-from forecourt.operators.common import materialise
+from forecourt.operators.common import materialise, once_per_sale
 from forecourt.sources.tables import Network, read_or_empty
 
 
@@ -75,6 +75,59 @@ def posted_tables(spark: SparkSession, out_path: str) -> dict[str, DataFrame]:
     return {name: spark.read.parquet(f"{base}/{run}/{name}") for name in ("sale_outcome", "new_fuel_sale", "station_fuel")}
 
 
+def add_posted_sales(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Post the folder's sale requests and return the sales table with the new sales in it.
+
+    With ``store``, sales and tank stock are kept there and every run adds a
+    part to them: the first run takes over the folder's sales and tanks,
+    each run adds only new sales and the lowered tanks. A part counts once
+    ``parts`` names it, which is written last, so sales and stock change
+    together or not at all. Requests posted by an earlier run are skipped:
+    after a failure, or by mistake, the job can run again. Runs must not
+    overlap. Read the tables with :func:`stored_tables`.
+    """
+    n = Network(spark, folder)
+    requests, tanks, sales = n.sale_request, n.station_fuel, once_per_sale(n.fuel_sale)
+    if store:
+        if not _parts(spark, store):
+            none_posted = requests.select("request_id").limit(0)
+            _add_part(spark, store, {"fuel_sale": sales, "station_fuel": tanks, "posted_request": none_posted})
+        stored = stored_tables(spark, store)
+        tanks, sales = stored["station_fuel"], stored["fuel_sale"]
+        requests = requests.join(stored["posted_request"], "request_id", "left_anti")
+    result = posting.post_sales(requests, n.station, n.fuel_type, tanks, n.employee, n.fuel_customer, sales, gapless=True)
+    if store:
+        _add_part(spark, store, {"fuel_sale": result.sales, "station_fuel": result.tanks,
+                                 "posted_request": result.outcomes.select("request_id")})
+        return stored_tables(spark, store)["fuel_sale"]
+    return sales.unionByName(result.sales)
+
+
+def _parts(spark: SparkSession, store: str) -> list[str]:
+    """Names of the store's complete parts, oldest first (one per posting run)."""
+    rows = read_or_empty(spark, f"{store.rstrip('/')}/parts", "number int, part string").orderBy("number").collect()
+    return [r.part for r in rows]
+
+
+def _add_part(spark: SparkSession, store: str, tables: dict[str, DataFrame]) -> None:
+    base, number = store.rstrip("/"), len(_parts(spark, store))
+    part = f"{number:06d}-{uuid.uuid4().hex}"
+    for name, rows in tables.items():
+        rows.write.parquet(f"{base}/{name}/{part}")
+    spark.createDataFrame([(number, part)], "number int, part string").coalesce(1).write.mode("append").parquet(f"{base}/parts")
+
+
+def stored_tables(spark: SparkSession, store: str) -> dict[str, DataFrame]:
+    """``fuel_sale``, ``station_fuel`` as of the newest part, and the ids of the requests posted so far."""
+    base, parts = store.rstrip("/"), _parts(spark, store)
+
+    def read(name: str, of: list[str]) -> DataFrame:
+        return spark.read.parquet(*[f"{base}/{name}/{part}" for part in of])
+
+    return {"fuel_sale": read("fuel_sale", parts), "station_fuel": read("station_fuel", parts[-1:]),
+            "posted_request": read("posted_request", parts)}
+
+
 def posted_sales(spark: SparkSession, folder: str) -> DataFrame:
     """The sale rows a posting run would append."""
     n = Network(spark, folder)

@@ -191,6 +191,32 @@ def tank_stock_projection(tanks: DataFrame, deliveries: DataFrame, sales: DataFr
                       stock.alias("stock"), (stock < 0).alias("short"))
 
 
+def tank_refill_schedule(tanks: DataFrame, deliveries: DataFrame, sales: DataFrame, as_of,
+                         threshold: float = 15) -> DataFrame:
+    """For each tank, the first of the 14 days from ``as_of`` at whose end it holds below ``threshold`` percent.
+
+    Stock starts from the movements known at ``as_of`` (a midnight) and falls
+    by the forecast demand of the tank's station and fuel. ``refill_date`` is
+    null if the tank lasts or has no capacity; ``projected_stock`` is the
+    stock at the end of that day, or of the last day.
+    """
+    from forecourt.plans.forecast import tank_demand_forecast
+    as_of = as_datetime(as_of)
+    stock = tank_stock_projection(tanks, deliveries.where(F.col("received_at") < ts_lit(as_of)),
+                                  sales.where(F.col("sale_datetime") < ts_lit(as_of)))
+    opening = (stock.select("station_fuel_id", *PAIR, F.col("stock").alias("opening_stock"))
+               .join(tanks.select("station_fuel_id", "capacity"), "station_fuel_id"))
+    so_far = Window.partitionBy(*PAIR).orderBy("forecast_date")
+    demand = (tank_demand_forecast(sales, as_of)
+              .select(*PAIR, "forecast_date", F.sum("forecast_quantity").over(so_far).alias("used")))
+    used = F.coalesce("used", F.lit(0.0))
+    low = (F.col("capacity") > 0) & ((F.col("opening_stock") - used) * 100 < F.lit(float(threshold)) * F.col("capacity"))
+    return (opening.join(demand, PAIR, "left")
+            .groupBy("station_fuel_id", *PAIR, "capacity", "opening_stock")
+            .agg(F.min(F.when(low, F.coalesce("forecast_date", F.lit(as_of.date())))).alias("refill_date"),
+                 (F.col("opening_stock") - F.coalesce(F.min(F.when(low, used)), F.max(used))).alias("projected_stock")))
+
+
 def supplier_price_trend(deliveries: DataFrame) -> DataFrame:
     """Per supplier, fuel and month: deliveries, mean and range of unit price, and change from the prior month.
 
