@@ -16,8 +16,10 @@ from forecourt.llm import (decontamination, language, mixing, near_duplicates, p
 from forecourt.operators.common import scratch_path
 
 # Weights of the training mix. Tables of cells and fields teach less than prose; English leads the other languages.
+# None stands for all languages not named, unknown ones included.
 MIX_LEVELS = ["domain", "lang", "source"]
-MIX_WEIGHTS = {"domain": {"prose": 0.9, "table": 0.1}, "lang": {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15}}
+MIX_WEIGHTS = {"domain": {"prose": 0.9, "table": 0.1},
+               "lang": {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15, None: 0.05}}
 END_OF_DOCUMENT = 2
 
 

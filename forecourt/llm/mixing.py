@@ -28,12 +28,29 @@ def word_count(text: str) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
-def _weight(level: str, weights: dict[str, dict[str, float]]) -> Column:
-    given = weights.get(level, {})
-    if not given:
+def _named_weight(level: str, weights: dict[str, dict[str | None, float]]) -> Column:
+    """The weight that a value of ``level`` is named with, null for a value without an entry of its own."""
+    named = {value: weight for value, weight in weights[level].items() if value is not None}
+    if not named:
+        return F.lit(None).cast("double")
+    return F.element_at(F.create_map(*[F.lit(x) for pair in named.items() for x in pair]), F.col(level)).cast("double")
+
+
+def _weight(level: str, parent: list[str], weights: dict[str, dict[str | None, float]]) -> Column:
+    if not weights.get(level):
         return F.lit(1.0)
-    named = F.create_map(*[F.lit(x) for pair in given.items() for x in pair])
-    return F.coalesce(F.element_at(named, F.col(level).cast("string")).cast("double"), F.lit(0.0))
+    own = _named_weight(level, weights)
+    others = F.count(F.when(own.isNull(), 1)).over(Window.partitionBy(*parent, F.lit(0)))
+    return F.coalesce(own, F.lit(float(weights[level].get(None, 0.0))) / F.greatest(others, F.lit(1)))
+
+
+def _weighted(leaves: DataFrame, levels: list[str], weights: dict[str, dict[str | None, float]]) -> DataFrame:
+    """The leaves that can be read: none of the branches above them weighs nothing."""
+    for level in levels:
+        if weights.get(level):
+            rest = F.lit(float(weights[level].get(None, 0.0)))
+            leaves = leaves.where(F.coalesce(_named_weight(level, weights), rest) > 0)
+    return leaves
 
 
 def _share_out(children: DataFrame, parent: list[str]) -> DataFrame:
@@ -52,14 +69,15 @@ def _share_out(children: DataFrame, parent: list[str]) -> DataFrame:
             .withColumn("budget", F.least(F.col("capacity"), F.col("weight") * level)).drop("fill", "reach"))
 
 
-def leaf_budgets(leaves: DataFrame, levels: list[str], weights: dict[str, dict[str, float]], target: float,
+def leaf_budgets(leaves: DataFrame, levels: list[str], weights: dict[str, dict[str | None, float]], target: float,
                  epochs: int) -> DataFrame:
     """(levels..., tokens, docs, budget): how many tokens each leaf gives. ``leaves`` has its tokens and docs."""
+    leaves = _weighted(leaves, levels, weights)  # else a branch would be given a budget for tokens that are never read
     budgets = None
     for depth in range(1, len(levels) + 1):
-        nodes = (leaves.groupBy(*levels[:depth]).agg((F.sum("tokens") * float(epochs)).alias("capacity"))
-                 .withColumn("weight", _weight(levels[depth - 1], weights)))
         parent = levels[:depth - 1]
+        nodes = (leaves.groupBy(*levels[:depth]).agg((F.sum("tokens") * float(epochs)).alias("capacity"))
+                 .withColumn("weight", _weight(levels[depth - 1], parent, weights)))
         if budgets is None:
             nodes = nodes.withColumn("budget", F.lit(float(target)))
         else:
@@ -70,16 +88,17 @@ def leaf_budgets(leaves: DataFrame, levels: list[str], weights: dict[str, dict[s
     return leaves.join(budgets, levels)
 
 
-def mix_sources(docs: DataFrame, levels: list[str], weights: dict[str, dict[str, float]], share: float = 0.5,
+def mix_sources(docs: DataFrame, levels: list[str], weights: dict[str, dict[str | None, float]], share: float = 0.5,
                 epochs: int = 2, seed: int = 1, tokens: Column | None = None) -> DataFrame:
     """(doc_id, levels..., epoch, n_tokens, taken_tokens): the documents to read, once per epoch that reads them.
 
     ``docs`` needs ``doc_id`` (unique) and the columns named by ``levels``,
     from the root's children to the leaves; a null there is a value of its
     own, "(none)". ``weights`` maps a level to weights by value: a level without an
-    entry weighs its values equally, a value left out of a given entry weighs nothing. The target is ``share`` of all tokens,
-    counted by ``tokens`` (words of ``text`` unless given). ``taken_tokens`` is
-    below ``n_tokens`` only for the document in which a leaf's budget ends.
+    entry weighs its values equally; within an entry, the values it does not name share the weight of the
+    key None equally, and weigh nothing without that key. The target is ``share`` of all tokens, counted by
+    ``tokens`` (words of ``text`` unless given). ``taken_tokens`` is below ``n_tokens`` only for the
+    document in which a leaf's budget ends.
     Documents without tokens are never read; an empty table gives an empty result.
     """
     counted = materialise(docs.select("doc_id", *[F.coalesce(F.col(c).cast("string"), F.lit("(none)")).alias(c)

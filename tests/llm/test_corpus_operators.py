@@ -16,7 +16,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from forecourt.llm import (components, decontamination, language, licences, mixing, near_duplicates, passages, pseudonyms,
+from forecourt.llm import (components, decontamination, jobs, language, licences, mixing, near_duplicates, passages, pseudonyms,
                            quality_rules, sequences, toxicity)
 
 DOCS = "doc_id long, text string, lang string, source string"
@@ -126,6 +126,23 @@ def test_mix_reaches_weights_and_moves_shortages_to_siblings(spark):
     assert reads.where("count > 1").count() == 0
 
 
+def test_mix_reads_values_without_a_weight_of_their_own(spark):
+    rows = [(i, ("en", "it", None)[i % 3], 10) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, lang string, size int")
+    mix = mixing.mix_sources(docs, ["lang"], {"lang": {"en": 0.5, None: 0.5}}, epochs=1, tokens=F.col("size").cast("long"))
+    got = {r.lang: r.taken for r in mix.groupBy("lang").agg(F.sum("taken_tokens").alias("taken")).collect()}
+    assert got == {"en": 750, "it": 375, "(none)": 375}
+    assert {None} < set(jobs.MIX_WEIGHTS["lang"])
+
+
+def test_mix_gives_no_budget_to_tokens_that_weigh_nothing(spark):
+    rows = [(i, "a", "x" if i < 10 else "unread", 10) for i in range(200)] + [(1000 + i, "b", "x", 10) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, top string, low string, size int")
+    mix = mixing.mix_sources(docs, ["top", "low"], {"low": {"x": 1.0}}, epochs=1, tokens=F.col("size").cast("long"))
+    got = {r.top: r.taken for r in mix.groupBy("top").agg(F.sum("taken_tokens").alias("taken")).collect()}
+    assert got == {"a": 100, "b": 1900}
+
+
 def test_languages_are_told_apart(spark):
     parts = {"p": ["ka", "lo", "mi"], "q": ["str", "eng", "und"], "r": ["ção", "ões", "lh"]}
     rng = np.random.default_rng(1)
