@@ -209,6 +209,18 @@ def test_repeated_passages_are_found_with_substitutions(spark):
     assert (got[3].start_word, got[3].n_words) == (0, 70) and got[3].similarity < 1
 
 
+def test_repeated_passages_are_found_though_earlier_documents_hold_their_parts(spark):
+    texts, pairs = {}, []
+    for i in range(60):
+        shared = prose(500 + i, 60).split()
+        parts = [" ".join(shared[:30]), " ".join(shared[30:])]
+        texts |= {i: f"{parts[0]} {prose(1000 + i, 60)}", 100 + i: f"{prose(2000 + i, 60)} {parts[1]}",
+                  200 + i: f"{prose(3000 + i, 40)} {' '.join(shared)}", 300 + i: f"{' '.join(shared)} {prose(4000 + i, 40)}"}
+        pairs.append((300 + i, 200 + i, 0, 60))
+    got = passages.repeated_passages(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.first_doc_id, r.start_word, r.n_words) for r in got) == pairs
+
+
 def test_wide_nodes_equal_brute_force():
     hashes = np.random.default_rng(5).integers(0, 50, 300).astype(np.uint64)
     for width in (1, 3, 8, 46):
