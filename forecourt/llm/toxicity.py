@@ -12,13 +12,16 @@ learn the sample by heart, and the step is turned round instead.
 
 Features are counts of words and of word beginnings (A-Z lower-cased), so
 inflected and compound forms share what they have in common. The features
-that set confirmed texts apart are chosen by a likelihood-ratio test.
+that set confirmed texts apart are chosen by a likelihood-ratio test over all texts.
+
+The risk counts all unlabelled texts, too. The steps are taken on a sample whose
+loss is shifted by the difference between its slope and that of all texts;
+a few rounds of this come to the weights that all texts together would give.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -26,15 +29,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm.text import Block, blocks, words
+from forecourt.operators.common import materialise
 
 BUCKETS = 1 << 20
-FEATURES = 512
+FEATURES = 1_024
 PREFIX_BYTES = range(4, 12)
 # Least G statistic of a feature. Among a million features, chance alone seldom reaches it.
 LEAST_G = 12.0
-# Most confirmed and most unlabelled texts that the classifier is fitted on, chosen by a hash of doc_id.
-MOST_CONFIRMED = 4_000
-MOST_UNLABELLED = 12_000
+# Most confirmed texts that are learned from, and unlabelled texts that steps are taken on, chosen by a hash of doc_id.
+MOST_CONFIRMED = 6_000
+MOST_UNLABELLED = 18_000
+# Rounds in which the slope over all texts corrects that of the sample.
+ROUNDS = 2
 
 
 def word_features(block: Block) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -49,15 +55,6 @@ def word_features(block: Block) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield found.row[long], (found.span_hash(start, start + size) + np.uint64(size) & mask).astype(np.int64)
 
 
-@dataclass
-class Model:
-    """Weights of the chosen features; ``place`` maps a bucket to its feature, or to ``len(weights)`` for none."""
-
-    place: np.ndarray
-    weights: np.ndarray
-    bias: float
-
-
 def feature_counts(texts: pa.Array, place: np.ndarray, features: int) -> Iterator[np.ndarray]:
     """For each block of texts, a (texts, features) array of log-damped counts."""
     for block in blocks(texts):
@@ -67,33 +64,41 @@ def feature_counts(texts: pa.Array, place: np.ndarray, features: int) -> Iterato
         yield np.log1p(total.reshape(block.rows, features + 1)[:, :features]).astype(np.float32)
 
 
-def fit(confirmed: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 400, rate: float = 0.05,
-        decay: float = 1e-4) -> tuple[np.ndarray, float]:
-    """Weights and bias with the least non-negative positive-unlabelled risk, by Adam over the whole sample."""
-    width = confirmed.shape[1]
-    theta, first, second = np.zeros(width + 1), np.zeros(width + 1), np.zeros(width + 1)
-    theta[-1] = -2.0
+def slope(x: np.ndarray, theta: np.ndarray, target: float) -> tuple[float, np.ndarray]:
+    """Mean logistic loss of texts against one label, and its gradient; the last of ``theta`` is the bias."""
+    z = x @ theta[:-1].astype(np.float32) + np.float32(theta[-1])
+    error = 1 / (1 + np.exp(-z)) - np.float32(target)  # all in single precision, else the product copies x
+    return float(np.logaddexp(0, z if target == 0 else -z).mean()), np.append(error @ x, error.sum()) / len(x)
 
-    def slope(x: np.ndarray, target: float) -> tuple[float, np.ndarray]:
-        z = x @ theta[:-1].astype(np.float32) + theta[-1]
-        error = 1 / (1 + np.exp(-z)) - target
-        return float(np.logaddexp(0, z if target == 0 else -z).mean()), np.append(error @ x, error.sum()) / len(x)
 
+def fit(confirmed: np.ndarray, unlabelled: np.ndarray, prior: float, start: np.ndarray | None = None,
+        whole: tuple[float, np.ndarray] | None = None, steps: int = 400, rate: float = 0.05,
+        decay: float = 1e-4) -> np.ndarray:
+    """Weights, then bias, with the least non-negative positive-unlabelled risk, by Adam.
+
+    ``whole`` is the loss and gradient of all unlabelled texts at ``start``, which the sample's are shifted to.
+    """
+    theta = np.append(np.zeros(confirmed.shape[1]), -2.0) if start is None else start.copy()
+    origin, shift, tilt = theta.copy(), 0.0, np.zeros(len(theta))
+    if whole is not None:
+        shift, tilt = (a - b for a, b in zip(whole, slope(unlabelled, theta, 0.0)))
+    first, second = np.zeros(len(theta)), np.zeros(len(theta))
     for step in range(1, steps + 1):
-        _, toxic_up = slope(confirmed, 1.0)
-        toxic_loss, toxic_down = slope(confirmed, 0.0)
-        clean_loss, clean_down = slope(unlabelled, 0.0)
-        clean = clean_down - prior * toxic_down
+        _, toxic_up = slope(confirmed, theta, 1.0)
+        toxic_loss, toxic_down = slope(confirmed, theta, 0.0)
+        clean_loss, clean_down = slope(unlabelled, theta, 0.0)
+        clean_loss += shift + tilt @ (theta - origin)
+        clean = clean_down + tilt - prior * toxic_down
         gradient = prior * toxic_up + clean if clean_loss >= prior * toxic_loss else -clean
         gradient[:-1] += decay * theta[:-1]
         first = 0.9 * first + 0.1 * gradient
         second = 0.999 * second + 0.001 * gradient ** 2
         theta -= rate * (first / (1 - 0.9 ** step)) / (np.sqrt(second / (1 - 0.999 ** step)) + 1e-8)
-    return theta[:-1].astype(np.float32), float(theta[-1])
+    return theta
 
 
 def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per feature bucket, how many confirmed and how many unlabelled texts hold it."""
+    """Per feature bucket, how many confirmed texts and how many of all texts hold it."""
     held = np.zeros((2, BUCKETS), np.int64)
     for batch in batches:
         confirmed = np.asarray(batch.column("confirmed"))
@@ -102,7 +107,7 @@ def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             row, bucket = pairs // BUCKETS, pairs % BUCKETS
             toxic = confirmed[block.first_row + row].astype(bool)
             held[1] += np.bincount(bucket[toxic], minlength=BUCKETS)
-            held[0] += np.bincount(bucket[~toxic], minlength=BUCKETS)
+            held[0] += np.bincount(bucket, minlength=BUCKETS)
     used = np.flatnonzero(held.any(axis=0))
     for at in range(0, len(used), 50_000):
         some = used[at:at + 50_000]
@@ -123,63 +128,90 @@ def _fewest(rows: DataFrame, most: int) -> DataFrame:
     return rows.orderBy(F.xxhash64("doc_id", F.lit(7)), "doc_id").limit(most)
 
 
-def learn(docs: DataFrame, toxic_ids: DataFrame, prior: float) -> Model | None:
-    """Fit a model; ``docs`` holds the texts to learn from and ``toxic_ids`` the doc_ids confirmed toxic.
-
-    The fit uses at most ``MOST_CONFIRMED`` confirmed texts and a sample of at
-    most ``MOST_UNLABELLED`` of all. Without a confirmed or an unlabelled text there is nothing to learn,
-    and the result is None.
-    """
-    ids = docs.select("doc_id")
-    toxic = _fewest(toxic_ids.select("doc_id").distinct().join(ids, "doc_id", "left_semi"), MOST_CONFIRMED)
-    # The unlabelled sample stands for all texts, confirmed ones included, as the prior does.
-    chosen = {True: [r.doc_id for r in toxic.collect()],
-              False: [r.doc_id for r in _fewest(ids, MOST_UNLABELLED).collect()]}
-    if not chosen[True] or not chosen[False]:
-        return None
-    spark = docs.sparkSession
-    marks = spark.createDataFrame([(i, mark) for mark in chosen for i in chosen[mark]], "doc_id long, confirmed boolean")
-    sample = docs.select("doc_id", "text").join(F.broadcast(marks), "doc_id").select("text", "confirmed")
-    n = {mark: len(ids) for mark, ids in chosen.items()}
-    held = (sample.mapInArrow(_document_counts, "bucket long, confirmed long, unlabelled long")
+def choose_features(docs: DataFrame, toxic_ids: list[int]) -> np.ndarray:
+    """The buckets whose share among the texts of ``toxic_ids`` differs most from that among all ``docs``."""
+    marks = docs.sparkSession.createDataFrame([(i, True) for i in toxic_ids], "doc_id long, confirmed boolean")
+    held = (docs.select("doc_id", "text").join(F.broadcast(marks), "doc_id", "left")
+            .select("text", F.coalesce("confirmed", F.lit(False)).alias("confirmed"))
+            .mapInArrow(_document_counts, "bucket long, confirmed long, unlabelled long")
             .groupBy("bucket").agg(F.sum("confirmed").alias("confirmed"), F.sum("unlabelled").alias("unlabelled")))
-    ratio = _likelihood_ratio(F.col("confirmed"), F.col("unlabelled"), n[True], n[False])
+    ratio = _likelihood_ratio(F.col("confirmed"), F.col("unlabelled"), len(toxic_ids), docs.select("doc_id").count())
     best = (held.withColumn("ratio", ratio).where(F.col("ratio") >= LEAST_G).orderBy(F.desc("ratio"), "bucket")
             .limit(FEATURES).select("bucket").collect())
-    place = np.full(BUCKETS, len(best), np.int16)
-    place[[r.bucket for r in best]] = np.arange(len(best))
+    return np.array([r.bucket for r in best], np.int64)
+
+
+def text_vectors(docs: DataFrame, features: np.ndarray) -> DataFrame:
+    """(doc_id, places, counts): the features that each text holds and their damped counts, as 16-bit numbers."""
+    place = np.full(BUCKETS, len(features), np.int16)
+    place[features] = np.arange(len(features))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            first = 0
+            for x in feature_counts(batch.column("text"), place, len(features)):
+                row, at = np.nonzero(x)
+                ends = pa.py_buffer((2 * np.searchsorted(row, np.arange(len(x) + 1))).astype(np.int32))
+                packed = [pa.Array.from_buffers(pa.binary(), len(x), [None, ends, pa.py_buffer(part)])
+                          for part in (at.astype(np.uint16), x[row, at].astype(np.float16))]
+                yield pa.record_batch([batch.column("doc_id").slice(first, len(x)), *packed], ["doc_id", "places", "counts"])
+                first += len(x)
+
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, places binary, counts binary")
+
+
+def _linear(batch: pa.RecordBatch, theta: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(z, row, place, count): the linear score of each vector, and the entries of all."""
+    packed = batch.column("places").to_pylist()
+    row = np.repeat(np.arange(len(packed)), [len(p) // 2 for p in packed])
+    place = np.frombuffer(b"".join(packed), np.uint16)
+    count = np.frombuffer(b"".join(batch.column("counts").to_pylist()), np.float16).astype(np.float64)
+    return np.bincount(row, count * theta[place], len(packed)) + theta[-1], row, place, count
 
-    def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def whole_slope(vectors: DataFrame, theta: np.ndarray) -> tuple[float, np.ndarray]:
+    """``slope`` against the label 0 over all ``vectors``, summed in their tasks."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(len(theta) + 2)  # gradient, loss, number of texts
         for batch in batches:
-            rows = [r.astype(np.float16).tobytes() for part in feature_counts(batch.column("text"), place, len(best))
-                    for r in part]
-            yield pa.record_batch([batch.column("confirmed"), pa.array(rows, pa.binary())], ["confirmed", "vector"])
+            z, row, place, count = _linear(batch, theta)
+            error = 1 / (1 + np.exp(-z))
+            sums[:-3] += np.bincount(place, count * error[row], len(theta) - 1)
+            sums[-3:] += error.sum(), np.logaddexp(0, z).sum(), len(z)
+        yield pa.record_batch([pa.array(np.arange(len(sums))), pa.array(sums)], ["at", "part"])
+
+    rows = vectors.mapInArrow(run, "at long, part double").groupBy("at").agg(F.sum("part").alias("total")).collect()
+    total = np.zeros(len(theta) + 2)
+    total[[r["at"] for r in rows]] = [r.total for r in rows]
+    return total[-2] / total[-1], total[:-2] / total[-1]
 
+
+def learn(vectors: DataFrame, toxic_ids: list[int], features: int, prior: float) -> np.ndarray:
+    """Weights and bias from the ``vectors`` of all texts to learn from, of which ``toxic_ids`` are confirmed toxic."""
+    # The unlabelled sample stands for all texts, confirmed ones included, as the prior does.
+    chosen = {True: toxic_ids, False: [r.doc_id for r in _fewest(vectors.select("doc_id"), MOST_UNLABELLED).collect()]}
+    marks = vectors.sparkSession.createDataFrame([(i, mark) for mark in chosen for i in chosen[mark]],
+                                                 "doc_id long, confirmed boolean")
     # Filled row by row, so the driver never holds the sample twice.
-    arrays = {mark: np.empty((n[mark], len(best)), np.float32) for mark in n}
+    arrays = {mark: np.zeros((len(ids), features), np.float32) for mark, ids in chosen.items()}
     filled = {True: 0, False: 0}
-    for r in sample.mapInArrow(vectors, "confirmed boolean, vector binary").toLocalIterator():
-        arrays[r.confirmed][filled[r.confirmed]] = np.frombuffer(r.vector, np.float16)
+    for r in vectors.join(F.broadcast(marks), "doc_id").drop("doc_id").toLocalIterator():
+        arrays[r.confirmed][filled[r.confirmed], np.frombuffer(r.places, np.uint16)] = np.frombuffer(r.counts, np.float16)
         filled[r.confirmed] += 1
-    return Model(place, *fit(arrays[True], arrays[False], prior))
-
+    theta = fit(arrays[True], arrays[False], prior)
+    for _ in range(ROUNDS):
+        theta = fit(arrays[True], arrays[False], prior, theta, whole_slope(vectors, theta), steps=100, rate=0.01)
+    return theta
 
-def score(docs: DataFrame, model: Model | None) -> DataFrame:
-    """(doc_id, score) of every document: the modelled chance, 0 to 1, that its whole text is toxic.
 
-    A null text is scored as an empty one. Without a model every score is 0.
-    """
+def score(vectors: DataFrame, theta: np.ndarray) -> DataFrame:
+    """(doc_id, score) of every vector: the modelled chance, 0 to 1, that its whole text is toxic."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = [np.zeros(0)] + [1 / (1 + np.exp(-(x @ model.weights + model.bias).astype(np.float64)))
-                                     for x in feature_counts(batch.column("text"), model.place, len(model.weights))]
-            yield pa.record_batch([batch.column("doc_id"), pa.array(np.concatenate(parts), pa.float64())],
+            yield pa.record_batch([batch.column("doc_id"), pa.array(1 / (1 + np.exp(-_linear(batch, theta)[0])))],
                                   ["doc_id", "score"])
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    if model is None:
-        return texts.select("doc_id", F.lit(0.0).alias("score"))
-    return texts.mapInArrow(run, "doc_id long, score double")
+    return vectors.mapInArrow(run, "doc_id long, score double")
 
 
 def toxicity(docs: DataFrame, labels: DataFrame, may_learn: Column) -> DataFrame:
@@ -195,8 +227,17 @@ def toxicity(docs: DataFrame, labels: DataFrame, may_learn: Column) -> DataFrame
     """
     usable = labels.select("doc_id", "toxic").where(may_learn & F.col("toxic").isNotNull()).distinct()
     prior = usable.agg(F.avg(F.col("toxic").cast("double"))).first()[0] or 0.0
-    model = learn(docs.where(may_learn), usable.where("toxic = 1"), min(max(prior, 0.01), 0.9)) if prior else None
-    return (score(docs, model)
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    known = texts.where(may_learn)
+    toxic = usable.where("toxic = 1").select("doc_id").distinct().join(known.select("doc_id"), "doc_id", "left_semi")
+    toxic_ids = [r.doc_id for r in _fewest(toxic, MOST_CONFIRMED).collect()] if prior else []
+    if toxic_ids:
+        features = choose_features(known, toxic_ids)
+        vectors = materialise(text_vectors(texts, features))
+        scores = score(vectors, learn(vectors.where(may_learn), toxic_ids, len(features), min(max(prior, 0.01), 0.9)))
+    else:  # nothing to learn from
+        scores = texts.select("doc_id", F.lit(0.0).alias("score"))
+    return (scores
             .withColumn("held_out", ~F.coalesce(may_learn, F.lit(False)))
             .withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
             .select("doc_id", "held_out", "score", "predicted"))

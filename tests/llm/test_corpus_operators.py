@@ -165,6 +165,24 @@ def test_toxicity_on_held_out_texts(spark):
     assert len(held) == 300 and sum(a == b for a, b in held) >= 297
 
 
+def test_toxicity_learns_from_texts_outside_the_sample(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "MOST_UNLABELLED", 60)
+    rows = [(i, prose(i, 40, 300) + (" blarg" if i % 5 == 0 else "")) for i in range(900)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    ids = [i for i, _ in rows if i % 5 == 0]
+    features = toxicity.choose_features(docs, ids)
+    vectors = toxicity.text_vectors(docs, features)
+    theta = toxicity.learn(vectors, ids, len(features), 0.2)
+    dense = np.zeros((len(rows), len(features)), np.float32)
+    for i, r in enumerate(vectors.collect()):
+        dense[i, np.frombuffer(r.places, np.uint16)] = np.frombuffer(r.counts, np.float16)
+    loss, gradient = toxicity.whole_slope(vectors, theta)
+    want_loss, want_gradient = toxicity.slope(dense, theta, 0.0)
+    assert abs(loss - want_loss) < 1e-4 and np.allclose(gradient, want_gradient, atol=1e-4)
+    got = {r.doc_id: r.score > 0.5 for r in toxicity.score(vectors, theta).collect()}
+    assert got == {i: i % 5 == 0 for i, _ in rows}
+
+
 def test_pseudonyms_keep_format_and_links(spark):
     text = ("Mail jo.doe7@mail.example.com on 2024-02-29 or 31/12/1999, call +1 (017) 555-7713, from 10.20.30.40; card "
             "4111 1111 1111 1111 or 4111111111111111, not 4111111111111112, 999.1.1.1 or version 2.0.")
