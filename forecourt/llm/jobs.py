@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.llm import (decontamination, language, mixing, near_duplicates, passages, pseudonyms, quality_rules,
-                            sequences, toxicity)
+                            sequences, token_counts, toxicity, whitening)
 from forecourt.operators.common import scratch_path
 
 # Weights of the training mix. Tables of cells and fields teach less than prose; English leads the other languages.
@@ -58,11 +58,15 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return toxicity.toxicity(_read(spark, folder, "documents"), _read(spark, folder, "labels"), _fold(3) != 1)
 
 
+def _tokenizer() -> str:
+    """Content of ``byte_bpe_50k.json`` in the folder that TOKENIZER_DIR names."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        return file.read()
+
+
 def _write_sequences(spark: SparkSession, docs: DataFrame) -> DataFrame:
     out = scratch_path(spark, "sequences")
-    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
-        files = sequences.write_sequences(docs, out, file.read(), END_OF_DOCUMENT)
-    return sequences.read_documents(spark, out, files)
+    return sequences.read_documents(spark, out, sequences.write_sequences(docs, out, _tokenizer(), END_OF_DOCUMENT))
 
 
 def token_sequences(spark: SparkSession, folder: str) -> DataFrame:
@@ -120,3 +124,13 @@ def pseudonymised_documents(spark: SparkSession, folder: str, key: bytes = b"cha
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of 50 words or more that documents share."""
     return passages.repeated_passages(_read(spark, folder, "documents"))
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is too long for a context of 512 tokens."""
+    return token_counts.count_tokens(_read(spark, folder, "documents"), _tokenizer(), limit=512)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on its table's four leading principal components, scaled to unit variance."""
+    return whitening.whiten(_read(spark, folder, "embeddings"), "vec_id", "embedding", most=4)

@@ -11,53 +11,82 @@ name of the attempt and then renamed, so a task that runs again replaces its own
 
 from __future__ import annotations
 
-import re
+import os
 import uuid
 import zlib
 from collections.abc import Iterator
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-BATCH_SEQUENCES = 256
-KEPT_CHUNKS = 400_000
-# A chunk is a word with the white space before it; byte-level BPE never merges across its ends.
-_SPACE = "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_CHUNK = f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+"
+from forecourt.llm.splitting import CharacterClasses, Splitter, added_tokens, character_classes, check_supported
 
+BATCH_SEQUENCES = 256
+# A worker forgets the pieces it knows beyond this size, and starts to learn them again.
+KNOWN_BYTES = 96 << 20
+_ENTRY_BYTES = 220
 
-class ChunkEncoder:
-    """Encodes texts with a byte-level BPE tokenizer, each frequent word only once.
 
-    The tokenizer splits text before white space that follows a word, so the
-    ids of a text are those of its chunks in a row.
-    """
+class TextEncoder:
+    """Encodes texts with a byte-level BPE tokenizer, each distinct piece of text only once."""
 
-    def __init__(self, tokenizer_json: str, end_id: int) -> None:
+    def __init__(self, tokenizer_json: str, classes: CharacterClasses, end_id: int) -> None:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark has a task for every core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.added = added_tokens(check_supported(tokenizer_json))
+        self.splitter = Splitter(classes)
         self.dtype = np.uint16 if max(self.tokenizer.get_vocab_size(), end_id) <= 65536 else np.uint32
-        self.end = self.dtype(end_id).tobytes()
-        self.split = re.compile(_CHUNK).findall
+        self.end = end_id
         self.known: dict[str, bytes] = {}
-
-    def encode(self, text: str) -> np.ndarray:
-        chunks = self.split(text)
-        known = self.known
-        new = list({c for c in chunks if c not in known})
-        if new:
-            fresh = dict(zip(new, (np.array(e.ids, self.dtype).tobytes()
-                                   for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False))))
-            if len(known) < KEPT_CHUNKS:
-                known.update(fresh)
-            else:
-                known = {c: known[c] if c in known else fresh[c] for c in set(chunks)}
-        return np.frombuffer(b"".join(map(known.__getitem__, chunks)) + self.end, self.dtype)
+        self.size = 0
+
+    def _ids(self, pieces: list[str]) -> list[bytes]:
+        if self.size > KNOWN_BYTES:
+            self.known, self.size = {}, 0
+        new = [p for p in pieces if p not in self.known]
+        for at in range(0, len(new), 10_000):
+            some = new[at:at + 10_000]
+            for piece, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
+                ids = self.known[piece] = np.array(found.ids, self.dtype).tobytes()
+                self.size += len(piece) + len(ids) + _ENTRY_BYTES
+        return [self.known[p] for p in pieces]
+
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ids of every text with the end id behind them; a null text has the end id alone."""
+        encoded = [np.array([self.end], self.dtype)] * len(texts)
+        for strings, parts in self.splitter.shared_pieces(texts):
+            found = self._ids(strings.cast(pa.large_string()).to_pylist())
+            sizes = np.fromiter(map(len, found), np.int64, len(found)) // self.dtype().itemsize
+            ids = pa.LargeListArray.from_arrays(np.r_[0, np.cumsum(sizes)], np.frombuffer(b"".join(found), self.dtype))
+            for first, order, before in parts:
+                bounds = np.r_[0, np.cumsum(sizes[order])][before]
+                flat = np.insert(ids.take(pa.array(order)).flatten().to_numpy(), bounds[1:], self.end)
+                bounds = bounds + np.arange(len(bounds))
+                encoded[first:first + len(before) - 1] = map(flat.__getitem__, map(slice, bounds[:-1], bounds[1:]))
+        if self.added:
+            for row in np.flatnonzero(pc.fill_null(pc.match_substring_regex(texts, self.added.pattern), False)):
+                whole = self.tokenizer.encode(texts[row].as_py(), add_special_tokens=False)
+                encoded[row] = np.array([*whole.ids, self.end], self.dtype)
+        return encoded
+
+
+_encoders: dict[tuple[str, int], TextEncoder] = {}
+
+
+def _encoder(key: tuple[str, int], tokenizer_json: str, classes: CharacterClasses) -> TextEncoder:
+    """This worker process's encoder, kept for its next tasks."""
+    if key not in _encoders:
+        _encoders.clear()
+        _encoders[key] = TextEncoder(tokenizer_json, classes, key[1])
+    return _encoders[key]
 
 
 def _schema(dtype: type, length: int) -> pa.Schema:
@@ -104,23 +133,25 @@ def write_sequences(docs: DataFrame, folder: str, tokenizer_json: str, end_id: i
     order of ``part``; ``first_token`` counts the ids in earlier files, without
     padding. ``folder`` must be reachable from every executor. An empty table writes no file.
     """
+    key, classes = (sha256(tokenizer_json.encode()).hexdigest(), end_id), character_classes(tokenizer_json)
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, encoder = TaskContext.get().partitionId(), None
-        ids, counts = [], []
+        part, ids, counts = TaskContext.get().partitionId(), [], []
         store, root = fs.FileSystem.from_uri(folder)
         name = f"{root}/part-{part:06d}"
         attempt = f"{root}/.part-{part:06d}-{uuid.uuid4().hex}"
         sink = target = None
         for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                if encoder is None:
-                    store.create_dir(root, recursive=True)
-                    encoder = ChunkEncoder(tokenizer_json, end_id)
-                    sink = store.open_output_stream(f"{attempt}.arrow")
-                    target = _SequenceFile(sink, encoder.dtype, length)
-                tokens = encoder.encode(text.as_py() or "")
+            if not len(batch):
+                continue
+            if target is None:
+                encoder = _encoder(key, tokenizer_json, classes)
+                store.create_dir(root, recursive=True)
+                sink = store.open_output_stream(f"{attempt}.arrow")
+                target = _SequenceFile(sink, encoder.dtype, length)
+            ids.extend(batch.column("doc_id").to_pylist())
+            for tokens in encoder.encode(batch.column("text")):
                 target.add(tokens)
-                ids.append(doc_id)
                 counts.append(len(tokens))
         if target is None:
             return
@@ -146,18 +177,22 @@ def write_sequences(docs: DataFrame, folder: str, tokenizer_json: str, end_id: i
     return spark.createDataFrame(rows, "part long, file string, first_token long, n_tokens long, n_docs long")
 
 
-def sequence(folder: str, file: str, number: int) -> tuple[np.ndarray, np.ndarray]:
-    """(ids, mask) of one sequence of a file. On a local disk the ids are a view of the mapped file."""
+def sequence(folder: str, file: str, number: int) -> tuple[np.ndarray, pa.BooleanArray]:
+    """(ids, mask) of one sequence of a file; on a local disk both are views of the mapped file.
+
+    All batches before a file's last have the same length in bytes, so the batch's place is computed, not searched.
+    """
     store, root = fs.FileSystem.from_uri(folder)
     path = f"{root}/{file}.arrow"
-    source = pa.memory_map(path) if isinstance(store, fs.LocalFileSystem) else store.open_input_file(path)
-    with pa.ipc.open_stream(source) as reader:
-        for _ in range(number // BATCH_SEQUENCES):
-            reader.read_next_batch()
-        batch = reader.read_next_batch()
+    with pa.memory_map(path) if isinstance(store, fs.LocalFileSystem) else store.open_input_file(path) as source:
+        schema = pa.ipc.read_schema(source)
+        start = source.tell()
+        if number >= BATCH_SEQUENCES:
+            pa.ipc.read_message(source)
+            source.seek(start + number // BATCH_SEQUENCES * (source.tell() - start))
+        batch = pa.ipc.read_record_batch(pa.ipc.read_message(source), schema)
     row = number % BATCH_SEQUENCES
-    return (batch.column("input_ids")[row].values.to_numpy(),
-            batch.column("mask")[row].values.to_numpy(zero_copy_only=False))
+    return batch.column("input_ids")[row].values.to_numpy(), batch.column("mask")[row].values
 
 
 def read_documents(spark: SparkSession, folder: str, files: DataFrame) -> DataFrame:

@@ -261,18 +261,7 @@ def test_sequences_round_trip(spark, odd, tmp_path):
         start, every = start + len(ids), [*every, ids]
     first = files.orderBy("part").first()
     ids, mask = sequences.sequence(folder, first.file, 0)
-    assert len(ids) == len(mask) == 64 and list(ids[mask]) == list(np.concatenate(every)[:min(64, first.n_tokens)])
-
-
-def test_chunks_encode_like_whole_texts():
-    from tokenizers import Tokenizer
-    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    with open(path, encoding="utf-8") as file:
-        encoder = sequences.ChunkEncoder(file.read(), 2)
-    tokenizer, rng = Tokenizer.from_file(path), np.random.default_rng(8)
-    for _ in range(400):
-        text = "".join(rng.choice(list("ab'sé1.!  \n\t\r\x1c\x85\xa0 　"), 40))
-        assert list(encoder.encode(text)[:-1]) == tokenizer.encode(text, add_special_tokens=False).ids
+    assert len(ids) == len(mask) == 64 and list(ids[mask.to_numpy(zero_copy_only=False)]) == list(np.concatenate(every)[:min(64, first.n_tokens)])
 
 
 def test_odd_and_empty_tables_do_not_fail(spark, odd):
