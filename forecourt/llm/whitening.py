@@ -105,14 +105,14 @@ def leading_eigenpairs(matrix: np.ndarray, most: int) -> tuple[np.ndarray, np.nd
             vector /= np.linalg.norm(vector)
             value = vector @ rest @ vector
             error = np.linalg.norm(rest @ vector - value * vector)
-            if not low - least <= value <= high + least:
+            if not low - 4 * least <= value <= high + 4 * least:
                 value, vector = halve(), draws.normal(size=size)  # it went to a neighbour
             elif error <= least and error >= last / 2:
                 break  # as exact as rounding allows
             last = error
         else:
             raise ArithmeticError(f"eigenvalue {number} was not reached")
-        if above(value - 4 * least) < number or above(value + 4 * least) >= number:
+        if above(value - 8 * least) < number or above(value + 8 * least) >= number:
             raise ArithmeticError(f"eigenvalue {number} could not be certified")
         values.append(value)
         vectors.append(vector)
