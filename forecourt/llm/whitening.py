@@ -73,7 +73,7 @@ def leading_eigenpairs(matrix: np.ndarray, most: int) -> tuple[np.ndarray, np.nd
     values, vectors, rest = [], [], np.array(matrix, float)
     while scale and len(values) < min(most, size):
         number = len(values) + 1
-        low, high, over_high = 2 * least, scale + least, 0
+        low, high, over_high = 8 * least, scale + least, 0
         over_low = above(low)
         if over_low < number:
             break  # the others are zero but for rounding
