@@ -73,7 +73,7 @@ def leading_eigenpairs(matrix: np.ndarray, most: int) -> tuple[np.ndarray, np.nd
     values, vectors, rest = [], [], np.array(matrix, float)
     while scale and len(values) < min(most, size):
         number = len(values) + 1
-        low, high, over_high = 8 * least, scale + least, 0
+        low, high, over_high = 16 * least, scale + least, 0
         over_low = above(low)
         if over_low < number:
             break  # the others are zero but for rounding
@@ -105,14 +105,15 @@ def leading_eigenpairs(matrix: np.ndarray, most: int) -> tuple[np.ndarray, np.nd
             vector /= np.linalg.norm(vector)
             value = vector @ rest @ vector
             error = np.linalg.norm(rest @ vector - value * vector)
-            if not low - 4 * least <= value <= high + 4 * least:
+            slack = least if high - low > least else 8 * least  # eigenvalues closer than that count as equal
+            if not low - slack <= value <= high + slack:
                 value, vector = halve(), draws.normal(size=size)  # it went to a neighbour
             elif error <= least and error >= last / 2:
                 break  # as exact as rounding allows
             last = error
         else:
             raise ArithmeticError(f"eigenvalue {number} was not reached")
-        if above(value - 8 * least) < number or above(value + 8 * least) >= number:
+        if above(value - 16 * least) < number or above(value + 16 * least) >= number:
             raise ArithmeticError(f"eigenvalue {number} could not be certified")
         values.append(value)
         vectors.append(vector)
