@@ -7,14 +7,16 @@ table's load rules (uniqueness and parents included); a change applies to all
 its rows or to none. A table of changes applies one at a time in ``change_id``
 order, each against the tables as the earlier successful changes left them.
 
-The stateless part runs in Spark: name checks and value parsing are one
-``CASE`` per (table, column) pair; the rows any change can touch are found by
-joining each table to the changes on the key. A row can only come to match a
-change after an earlier change modified it, so the rows matched by some change
-in the original tables are all the rows that can ever change. Only those
-candidate rows, the changes, and the few stored key values and parent ids the
-changes could collide with go to the ordered pass, one group per table;
-untouched rows never leave their partitions and are joined back unchanged.
+All changes of a table are judged together, in rounds of joins. A round takes
+for granted which changes apply to which rows, replays every row's history
+from that with one window, and judges each change on the rows as they stood
+just before it: does its key match, does the changed row pass the rules, does
+another row hold its new unique value at that time. The verdicts feed the next
+round, until one repeats them. A verdict depends on earlier changes only, so
+each round settles at least the next change of every chain, and the verdicts
+that repeat are those of one change at a time. Most chains hold no refusal
+that matters to a later change, so two or three rounds are enough whatever
+their length. A change to a third of a table is spread over its rows.
 
 **Deletes.** Deleting parents is a semi-join to find blocking children and an
 anti-join to drop the rest; a cascade also drops the station's tanks, and
@@ -23,19 +25,16 @@ deleting customers sets their sales' customer to null.
 
 from __future__ import annotations
 
-import json
 from dataclasses import dataclass
-from decimal import ROUND_HALF_UP, Decimal
+from functools import reduce
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from forecourt.operators.common import join_present, materialise
-from forecourt.sources.schemas import (
-    DERIVED_COLUMNS, EARLIEST_DELIVERY, MIN_HOURLY_RATE, PAYMENT_METHODS, SPECS,
-)
+from forecourt.operators.quality import row_violations, with_derived
+from forecourt.sources.schemas import DERIVED_COLUMNS, SPECS
 
 # Parent tables' id columns that other tables point to; they cannot be updated.
 REFERENCED_KEYS = {(fk.parent, fk.parent_key) for spec in SPECS.values() for fk in spec.foreign_keys}
@@ -137,142 +136,7 @@ def screen_changes(changes: DataFrame) -> DataFrame:
         new_canon.alias("new_canon"), F.coalesce(new_ok, F.lit(False)).alias("new_ok"))
 
 
-# ---------------------------------------------------------------- ordered pass
-
-_PASS_SCHEMA = "table_name string, kind string, id long, payload string"
-_KEEP_NULLS = {"ignoreNullFields": "false"}
-
-
-def _rules_broken(table: str, row: dict, parents: dict) -> bool:
-    """Whether a row (canonical text values) breaks a load rule of its table, parents included."""
-    spec = SPECS[table]
-    for c in spec.required:
-        if row.get(c) is None:
-            return True
-    for c, limit in {**spec.text_limits, **spec.derived_limits}.items():
-        v = row.get(c)
-        if v is not None and len(v) > limit:
-            return True
-    def d(c):
-        return Decimal(row[c]) if row.get(c) is not None else None
-    if table == "station":
-        if row.get("is_24hr") == "false" and row.get("opening_time") is not None \
-                and row.get("closing_time") is not None and not row["closing_time"] > row["opening_time"]:
-            return True
-    elif table == "employee":
-        if row.get("hourly_rate") is not None and d("hourly_rate") < Decimal(MIN_HOURLY_RATE):
-            return True
-        if row.get("termination_date") is not None and row.get("hire_date") is not None \
-                and not row["termination_date"] > row["hire_date"]:
-            return True
-    elif table == "station_fuel":
-        if row.get("capacity") is not None and int(row["capacity"]) <= 0:
-            return True
-        if row.get("current_quantity") is not None and row.get("capacity") is not None \
-                and _percentage(int(row["current_quantity"]), int(row["capacity"])) is None:
-            return True
-    elif table == "fuel_delivery":
-        if row.get("delivery_date") is not None and not row["delivery_date"] > EARLIEST_DELIVERY:
-            return True
-    elif table == "fuel_sale":
-        if row.get("quantity_sold") is not None and d("quantity_sold") <= 0:
-            return True
-        if row.get("payment_method") is not None and row["payment_method"] not in PAYMENT_METHODS:
-            return True
-    for fk in spec.foreign_keys:
-        v = row.get(fk.column)
-        if v is not None and v not in parents.get(fk.column, set()):
-            return True
-    return False
-
-
-def _percentage(current: int, capacity: int) -> str | None:
-    """Fill percentage as text, or None when it does not fit decimal(5,2)."""
-    if capacity == 0:
-        return "0.00"
-    exact = (Decimal(current) * 100 / Decimal(capacity)).quantize(Decimal("0.01"), ROUND_HALF_UP)
-    return str(exact) if abs(exact) < Decimal("999.995") else None
-
-
-def _derive(table: str, row: dict) -> None:
-    def cat(*parts):
-        return None if any(p is None for p in parts) else "".join(parts)
-    if table == "station":
-        row["full_address"] = cat(row.get("address"), ", ", row.get("city"), ", ", row.get("state_province"), " ",
-                                  row.get("postal_code"), ", ", row.get("country"))
-    elif table == "fuel_customer":
-        row["full_name"] = cat(row.get("first_name"), " ", row.get("last_name"))
-    elif table == "station_fuel":
-        cq, cap = row.get("current_quantity"), row.get("capacity")
-        row["available_percentage"] = None if cq is None or cap is None else _percentage(int(cq), int(cap))
-
-
-def _ordered_pass(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Apply one table's changes in order to its candidate rows."""
-    table = pdf["table_name"].iloc[0]
-    if table not in SPECS:
-        refused = []
-        for kind, payload in zip(pdf["kind"], pdf["payload"]):
-            if kind == "change":
-                ch = json.loads(payload)
-                refused.append((table, "outcome", ch["change_id"],
-                                json.dumps([False, ch["early_reason"] or "unknown_table", 0])))
-        return pd.DataFrame(refused, columns=["table_name", "kind", "id", "payload"])
-    spec = SPECS[table]
-    rows: dict[int, dict] = {}
-    static_keys: dict[str, set] = {}
-    parents: dict[str, set] = {}
-    changes = []
-    for kind, rid, payload in zip(pdf["kind"], pdf["id"], pdf["payload"]):
-        item = json.loads(payload)
-        if kind == "row":
-            rows[int(rid)] = item
-        elif kind == "static_key":
-            static_keys.setdefault(item["key"], set()).add(tuple(item["value"]))
-        elif kind == "parent":
-            parents.setdefault(item["column"], set()).add(item["value"])
-        else:
-            changes.append(item)
-    changes.sort(key=lambda c: c["change_id"])
-    unique_keys = [(spec.key,)] + [tuple(k) for k in spec.unique_keys]
-    out = []
-    for ch in changes:
-        matched = [rid for rid, r in rows.items()
-                   if ch["key_canon"] is not None and r.get(ch["key_column"]) == ch["key_canon"]]
-        if ch["early_reason"] is not None:
-            out.append((table, "outcome", ch["change_id"], json.dumps([False, ch["early_reason"], len(matched)])))
-            continue
-        if not matched:
-            reason = "no_match"
-        elif not ch["new_ok"]:
-            reason = "bad_value"
-        else:
-            trial = {}
-            for rid in matched:
-                r = dict(rows[rid])
-                r[ch["column_name"]] = ch["new_canon"]
-                _derive(table, r)
-                trial[rid] = r
-            broken = any(_rules_broken(table, r, parents) for r in trial.values())
-            if not broken:
-                for key in unique_keys:
-                    if ch["column_name"] not in key:
-                        continue
-                    # Only the changed rows are judged: duplicates that others hold already don't block them.
-                    seen = {tuple(r.get(c) for c in key) for rid, r in rows.items() if rid not in trial}
-                    seen |= static_keys.get("|".join(key), set())
-                    for r in trial.values():
-                        value = tuple(r.get(c) for c in key)
-                        broken = broken or (None not in value and value in seen)
-                        seen.add(value)
-            reason = "rule_broken" if broken else "ok"
-            if not broken:
-                rows.update(trial)
-        out.append((table, "outcome", ch["change_id"], json.dumps([reason == "ok", reason, len(matched)])))
-    for rid, r in rows.items():
-        out.append((table, "row", rid, json.dumps(r)))
-    return pd.DataFrame(out, columns=["table_name", "kind", "id", "payload"])
-
+# ---------------------------------------------------------------- ordered changes, set by set
 
 @dataclass
 class UpdateResult:
@@ -281,155 +145,200 @@ class UpdateResult:
     changed: set[str]
 
 
+def _exists(df: DataFrame, value: str, flag: str, ids: DataFrame) -> DataFrame:
+    """Add ``flag``: whether ``value`` is null or among ``ids``."""
+    known = ids.select(F.col(ids.columns[0]).cast("string").alias(value)).distinct().withColumn("__known", F.lit(True))
+    joined = join_present(df, known, value)
+    return joined.withColumn(flag, F.col(value).isNull() | F.coalesce("__known", F.lit(False))).drop("__known")
+
+
+def _matching_pairs(rows: DataFrame, changes: DataFrame, key: str, key_columns: list[str]) -> DataFrame:
+    """(__row, __change, __now): which rows a change's key matches, now or after an earlier change has set that value."""
+    values = F.array(*[F.struct(F.lit(c).alias("__key_column"), F.col(c).cast("string").alias("__key")) for c in key_columns])
+    keyed = changes.where(F.col("__key").isNotNull())
+    now = (rows.select(F.col(key).alias("__row"), F.explode(values).alias("v")).select("__row", "v.*").distinct()
+           .join(keyed.select("__change", "__key_column", "__key"), ["__key_column", "__key"])
+           .select("__row", "__change"))
+    # What a change sets can make its rows match a later change.
+    sets = keyed.select(F.col("__change").alias("__by"), F.col("__column").alias("__key_column"), F.col("__new").alias("__key"))
+    leads = materialise(sets.join(keyed.select("__change", "__key_column", "__key"), ["__key_column", "__key"])
+                        .where(F.col("__by") < F.col("__change")).select("__by", "__change"))
+    pairs = found = materialise(now.withColumn("__now", F.lit(True)))
+    while not leads.isEmpty():
+        found = materialise(found.select("__row", F.col("__change").alias("__by")).join(leads, "__by")
+                            .select("__row", "__change").distinct().join(pairs, ["__row", "__change"], "left_anti")
+                            .withColumn("__now", F.lit(False)))
+        if found.isEmpty():
+            break
+        pairs = pairs.unionByName(found)
+    return pairs
+
+
+def _judge(pairs: DataFrame, flags: DataFrame, table: str, texts: list[str]) -> DataFrame:
+    """Judge every pair of row and change on the row as the changes applied before leave it.
+
+    ``flags`` says which pairs are taken to apply. Gives, per pair, whether
+    the change's key matches the row then (``__matched``), whether the changed row
+    breaks a row rule or lacks a parent (``__broken``), and the changed row's ``texts``.
+    """
+    spec = SPECS[table]
+    before = Window.partitionBy("__row").orderBy("__change").rowsBetween(Window.unboundedPreceding, -1)
+
+    def latest(column: str, value: Column) -> Column:
+        return F.last(F.when(F.col("__applied") & (F.col("__column") == column), F.struct(value.alias("v"))), True).over(before)
+
+    types = {f.name: f.dataType for f in spec.schema.fields}
+    parents = [fk.column for fk in spec.foreign_keys if f"__has_{fk.column}" in pairs.columns]
+    seen = pairs.join(flags, ["__row", "__change"]).select(
+        "*", *[latest(c, F.col("__new").try_cast(t)).alias(f"__set_{c}") for c, t in types.items()],
+        *[latest(c, F.col("__new_exists")).alias(f"__set_has_{c}") for c in parents])
+    state = seen.withColumns(
+        {c: F.when(F.col(f"__set_{c}").isNotNull(), F.col(f"__set_{c}.v")).otherwise(F.col(c)) for c in types}
+        | {f"__has_{c}": F.coalesce(F.col(f"__set_has_{c}.v"), F.col(f"__has_{c}")) for c in parents})
+    state = with_derived(state, table)
+    value = F.coalesce(*[F.when(F.col("__key_column") == c, F.col(c).cast("string")) for c in stored_columns(table)])
+    state = state.withColumn("__matched", F.coalesce(value == F.col("__key"), F.lit(False)))
+    trial = with_derived(state.withColumns(
+        {c: F.when(F.col("__column") == c, F.col("__new").try_cast(t)).otherwise(F.col(c)) for c, t in types.items()}
+        | {f"__has_{c}": F.when(F.col("__column") == c, F.col("__new_exists")).otherwise(F.col(f"__has_{c}"))
+           for c in parents}), table)
+    bad = [bad for _, bad in row_violations(spec)] + [~F.col(f"__has_{c}") for c in parents]
+    return trial.select("__row", "__change", "__column", "__applied", "__matched",
+                        reduce(Column.__or__, bad).alias("__broken"), *[F.col(c).cast("string").alias(c) for c in texts])
+
+
+def _collisions(judged: DataFrame, stored: DataFrame, key: tuple[str, ...]) -> DataFrame:
+    """The changes that would give a row a value of ``key`` that another row holds at that time.
+
+    A value is held from the change that set it to the one that replaced it; only changes that set a
+    column of the key are judged, so repeats that are there already block nothing else.
+    """
+    sets = judged.where(F.col("__column").isin(*key))
+    present = reduce(Column.__and__, [F.col(c).isNotNull() for c in key])
+    asked = sets.where("__matched").where(present).select("__row", "__change", *key)
+    within = asked.groupBy("__change", *key).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("__change")
+    steps = Window.partitionBy("__row").orderBy("__change")
+    written = sets.where("__applied").select("__row", *key, F.col("__change").alias("__from"),
+                                             F.lead("__change").over(steps).alias("__until"))
+    first = written.groupBy("__row").agg(F.min("__from").alias("__until"))
+    held = (stored.join(first, "__row", "left").withColumn("__from", F.lit(None).cast("long"))
+            .unionByName(written).where(present).withColumnRenamed("__row", "__holder"))
+    others = (asked.join(held, list(key))
+              .where((F.col("__holder") != F.col("__row")) & (F.col("__from").isNull() | (F.col("__from") < F.col("__change")))
+                     & (F.col("__until").isNull() | (F.col("__until") >= F.col("__change"))))
+              .select("__change", F.col("__holder").alias("__row")))
+    return within.unionByName(others.join(asked.select("__change", "__row"), ["__change", "__row"], "left_anti")
+                              .select("__change")).distinct()
+
+
+def _apply_to_table(table: str, df: DataFrame, changes: DataFrame,
+                    parents: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """(outcomes, changed rows with the id they are stored under as ``__row``) of one table's changes."""
+    spec = SPECS[table]
+    used = changes.agg(F.collect_set("__key_column"), F.collect_set("__column")).first()  # names of columns
+    columns = list(stored_columns(table))
+    key_columns, set_columns = [c for c in columns if c in used[0]], set(used[1])
+    matches = _matching_pairs(df, changes, spec.key, key_columns) if key_columns else None
+    if matches is None:
+        none = changes.select("__change", F.lit(0).cast("long").alias("__rows"), F.lit(False).alias("__refused"))
+        return none, df.limit(0).withColumn("__row", F.col(spec.key))
+
+    touched = df.select(*spec.columns).join(matches.select(F.col("__row").alias(spec.key)).distinct(), spec.key, "left_semi") \
+        .distinct().withColumn("__row", F.col(spec.key))
+    changes = changes.withColumn("__new_exists", F.lit(True))
+    for fk in spec.foreign_keys:
+        if fk.parent in parents:
+            touched = _exists(touched.withColumn("__v", F.col(fk.column).cast("string")), "__v", f"__has_{fk.column}",
+                              parents[fk.parent]).drop("__v")
+            if fk.column in set_columns:
+                changes = _exists(changes.withColumn("__v", F.when(F.col("__column") == fk.column, F.col("__new"))), "__v",
+                                  "__found", parents[fk.parent]) \
+                    .withColumn("__new_exists", F.col("__new_exists") & F.col("__found")).drop("__v", "__found")
+    pairs = materialise(matches.join(changes, "__change").join(touched, "__row"))
+    flags = pairs.select("__row", "__change", (F.col("__now") & F.col("__sound")).alias("__applied"))
+    pairs = pairs.drop("__now")
+
+    keys = [key for key in [(spec.key,), *spec.unique_keys] if set(key) & set_columns]
+    texts = sorted({c for key in keys for c in key})
+    holders = {}
+    for key in keys:
+        new = [changes.where(F.col("__column") == c).select(F.col("__new").alias(c)).distinct() for c in key if c in set_columns]
+        rows = df.select(F.col(spec.key).alias("__row"), *[F.col(c).cast("string").alias(c) for c in key]).distinct()
+        # Only rows with a value that some change sets can be in its way; touched rows count whatever they hold.
+        near = [rows.join(n, n.columns[0], "left_semi").select(rows.columns) for n in new]
+        holders[key] = materialise(reduce(DataFrame.unionByName, near).distinct())
+
+    while True:
+        judged = materialise(_judge(pairs, flags, table, texts))
+        verdict = judged.groupBy("__change").agg(F.count_if("__matched").alias("__rows"),
+                                                 F.max(F.col("__matched") & F.col("__broken")).alias("__refused"))
+        if keys:
+            blocked = reduce(DataFrame.unionByName, [_collisions(judged, holders[key], key) for key in keys]).distinct()
+            verdict = (verdict.join(blocked.withColumn("__blocked", F.lit(True)), "__change", "left")
+                       .withColumn("__refused", F.col("__refused") | F.coalesce("__blocked", F.lit(False))).drop("__blocked"))
+        verdict = materialise(verdict)
+        accepted = changes.where("__sound").select("__change").join(verdict.where(~F.col("__refused")), "__change", "left_semi")
+        flags = (judged.select("__row", "__change", "__matched", F.col("__applied").alias("__before"))
+                 .join(accepted.withColumn("__ok", F.lit(True)), "__change", "left")
+                 .select("__row", "__change", "__before",
+                         (F.col("__matched") & F.coalesce("__ok", F.lit(False))).alias("__applied")))
+        if flags.where(F.col("__before") != F.col("__applied")).isEmpty():
+            break
+        flags = flags.drop("__before")
+
+    last = {c: F.max(F.when(F.col("__column") == c, F.struct("__change", "__new")))["__new"] for c in set_columns & set(spec.columns)}
+    was_set = {c: F.max(F.col("__column") == c) for c in last}
+    applied = pairs.select("__row", "__change", "__column", "__new").join(flags.where("__applied"), ["__row", "__change"])
+    if not last:
+        return verdict, df.limit(0).withColumn("__row", F.col(spec.key))
+    finals = applied.groupBy("__row").agg(*[v.alias(f"__last_{c}") for c, v in last.items()],
+                                          *[v.alias(f"__was_{c}") for c, v in was_set.items()])
+    types = stored_columns(table)
+    changed = touched.select("__row", *spec.columns).join(finals, "__row").select("__row", *[
+        F.when(F.col(f"__was_{c}"), F.col(f"__last_{c}").try_cast(types[c])).otherwise(F.col(c)).alias(c) if c in last else F.col(c)
+        for c in spec.columns])
+    return verdict, with_derived(changed, table).select("__row", *columns)
+
+
 def apply_changes(tables: dict[str, DataFrame], changes: DataFrame,
                   parents: dict[str, DataFrame] | None = None) -> UpdateResult:
     """Apply a table of changes (change_id, table_name, key_column, key_value, column_name, new_value).
 
-    Changes and the rows they can touch are split into independent groups:
-    a change is linked to every row its key matches and to any change keyed
-    on the value it sets, and, for columns under a uniqueness rule that some
-    change sets, rows are linked to their stored values and changes to their
-    new values. Connected groups of that graph
-    (found with the same label propagation as record linkage) cannot affect
-    each other, so each is applied in change order in its own task, with only
-    the stored key values and parent ids it can collide with.
-
     ``parents`` gives, by table name, the ids that the table's own load
     accepts; without it, every stored id counts as a parent.
     """
-    from forecourt.operators.linkage import connected_groups
-    from forecourt.operators.quality import with_derived
-
     screened = materialise(screen_changes(changes))
-    targets = [r["table_name"] for r in
-               screened.where(F.col("early_reason").isNull()).select("table_name").distinct().collect()]
-    stored: dict[str, DataFrame] = {}
-    edges: list[DataFrame] = []
-    by_member: list[DataFrame] = []   # (table_name, kind, member, id, payload)
-    by_node: list[DataFrame] = []     # (table_name, kind, node, id, payload)
+    named = {r["table_name"] for r in screened.select("table_name").distinct().collect()}  # at most one per spelling
+    accepted = {t: (parents or {}).get(t, tables[t].select(SPECS[t].key)) for t in tables}
+    new_tables, changed_tables = dict(tables), set()
+    verdicts = screened.limit(0).select("change_id", F.lit(0).cast("long").alias("__rows"), F.lit(False).alias("__refused"))
     for table in SPECS:
-        if table not in tables:
+        if table not in tables or table not in named:
             continue
-        spec = SPECS[table]
         df = tables[table]
         if not set(DERIVED_COLUMNS.get(table, ())) <= set(df.columns):
             df = with_derived(df, table)
         df = df.select(*stored_columns(table))
-        stored[table] = df
-        if table not in targets:
-            continue
-        mine = screened.where(F.col("table_name") == table)
-        as_text = df.select(*[F.col(c).cast("string").alias(c) for c in df.columns])
-        row_member = F.concat(F.lit(f"r:{table}:"), F.col(spec.key))
-        change_member = F.concat(F.lit("c:"), F.col("change_id").cast("string"))
-        wanted = {r["key_column"]: None for r in mine.where(F.col("key_canon").isNotNull()
-                                                            & F.col("key_column").isin(*df.columns))
-                  .select("key_column").distinct().collect()}
-        matches = None
-        for k in wanted:
-            keyed = mine.where(F.col("key_column") == k).select("change_id", F.col("key_canon").alias("__k"))
-            hit = as_text.join(keyed, as_text[k] == keyed["__k"]).select(spec.key, "change_id")
-            matches = hit if matches is None else matches.unionByName(hit)
-        if matches is None:
-            matches = as_text.limit(0).select(spec.key, F.lit(None).cast("long").alias("change_id"))
-        cand_ids = matches.select(spec.key).distinct()
-        cand = as_text.join(cand_ids, spec.key, "left_semi")
-        edges.append(matches.select(row_member.alias("member"), change_member.alias("node")))
-        edges.append(mine.select(change_member.alias("member"), change_member.alias("node")))
-        # A change that sets a column to v can make rows match a later change keyed on that column and v.
-        edges.append(mine.where(F.col("key_canon").isNotNull()).select(
-            change_member.alias("member"),
-            F.concat(F.lit(f"k:{table}:"), F.col("key_column"), F.lit(":"), F.col("key_canon")).alias("node")))
-        # Values that nobody looks rows up by link nothing, however popular they are.
-        keyed_on = mine.where(F.col("key_canon").isNotNull()).select(
-            F.col("key_column").alias("column_name"), F.col("key_canon").alias("new_canon")).distinct()
-        edges.append(mine.join(keyed_on, ["column_name", "new_canon"], "left_semi").select(
-            change_member.alias("member"),
-            F.concat(F.lit(f"k:{table}:"), F.col("column_name"), F.lit(":"), F.col("new_canon")).alias("node")))
-        by_member.append(cand.select(F.lit(table).alias("table_name"), F.lit("row").alias("kind"),
-                                     row_member.alias("member"), F.col(spec.key).cast("long").alias("id"),
-                                     F.to_json(F.struct(*df.columns), _KEEP_NULLS).alias("payload")))
-        by_member.append(mine.select("table_name", F.lit("change").alias("kind"), change_member.alias("member"),
-                                     F.col("change_id").alias("id"),
-                                     F.to_json(F.struct("change_id", "key_column", "key_canon", "column_name",
-                                                        "new_canon", "new_ok", "early_reason"),
-                                               _KEEP_NULLS).alias("payload")))
-        # Values under a uniqueness rule that some change sets link rows and changes that could collide.
-        set_columns = {r["column_name"] for r in mine.where(F.col("column_name").isin(*df.columns))
-                       .select("column_name").distinct().collect()}
-        unique_keys = [(spec.key,)] + [tuple(k) for k in spec.unique_keys]
-        static = as_text.join(cand_ids, spec.key, "left_anti")
-        for key in unique_keys:
-            for c in sorted(set(key) & set_columns):
-                value_node = F.concat(F.lit(f"v:{table}:{c}:"), F.col(c))
-                edges.append(cand.where(F.col(c).isNotNull()).select(row_member.alias("member"),
-                                                                     value_node.alias("node")))
-                new_node = F.concat(F.lit(f"v:{table}:{c}:"), F.col("new_canon"))
-                edges.append(mine.where((F.col("column_name") == c) & F.col("new_canon").isNotNull())
-                             .select(change_member.alias("member"), new_node.alias("node")))
-                new_values = mine.where(F.col("column_name") == c).select(F.col("new_canon").alias(c)).distinct()
-                by_node.append(static.join(new_values, c, "left_semi").select(
-                    F.lit(table).alias("table_name"), F.lit("static_key").alias("kind"), value_node.alias("node"),
-                    F.lit(None).cast("long").alias("id"),
-                    F.to_json(F.struct(F.lit("|".join(key)).alias("key"), F.array(*key).alias("value")),
-                              _KEEP_NULLS).alias("payload")))
-        # Parent ids that candidate rows or new values refer to, sent to the group that needs them.
-        for fk in spec.foreign_keys:
-            if fk.parent not in tables:
-                continue
-            needs = (cand.select(row_member.alias("member"), F.col(fk.column).alias("__v"))
-                     .unionByName(mine.where(F.col("column_name") == fk.column)
-                                  .select(change_member.alias("member"), F.col("new_canon").alias("__v")))
-                     .where(F.col("__v").isNotNull()))
-            accepted = (parents or {}).get(fk.parent, tables[fk.parent])
-            pid = accepted.select(F.col(fk.parent_key).cast("string").alias("__v")).distinct()
-            by_member.append(needs.join(pid, "__v", "left_semi").select(
-                F.lit(table).alias("table_name"), F.lit("parent").alias("kind"), "member",
-                F.lit(None).cast("long").alias("id"),
-                F.to_json(F.struct(F.lit(fk.column).alias("column"), F.col("__v").alias("value")),
-                          _KEEP_NULLS).alias("payload")))
-    # Changes for tables that are not stored here still get an outcome.
-    by_member.append(screened.where(~F.col("table_name").isin(*targets) if targets else F.lit(True)).select(
-        "table_name", F.lit("change").alias("kind"),
-        F.concat(F.lit("c:"), F.col("change_id").cast("string")).alias("member"), F.col("change_id").alias("id"),
-        F.to_json(F.struct("change_id", "key_column", F.lit(None).cast("string").alias("key_canon"), "column_name",
-                           "new_canon", "new_ok", "early_reason"), _KEEP_NULLS).alias("payload")))
-    edges.append(screened.select(F.concat(F.lit("c:"), F.col("change_id").cast("string")).alias("member"),
-                                 F.concat(F.lit("c:"), F.col("change_id").cast("string")).alias("node")))
-    graph = _union(edges).where(F.col("node").isNotNull()).distinct()
-    groups = connected_groups(graph, member="member", key="node")
-    node_group = graph.join(groups, "member").select("node", "group_id").distinct()
-    records = _union([m.join(groups, "member").drop("member") for m in by_member]
-                     + [n.join(node_group, "node").drop("node") for n in by_node])
-    passed = records.groupBy("table_name", "group_id").applyInPandas(_ordered_pass, _PASS_SCHEMA)
-    passed = materialise(passed)
-
-    outcome_schema = "array<string>"
-    outcomes = (passed.where(F.col("kind") == "outcome")
-                .select(F.col("id").alias("change_id"), F.from_json("payload", outcome_schema).alias("o"))
-                .select("change_id", (F.col("o")[0] == "true").alias("success"), F.col("o")[1].alias("reason"),
-                        F.col("o")[2].cast("bigint").alias("rows_matched")))
-    ok_tables = {r["table_name"] for r in screened.join(outcomes.where("success"), "change_id")
-                 .select("table_name").distinct().collect()}
-    new_tables = dict(tables)
-    for table in ok_tables:
-        spec = SPECS[table]
-        df = stored[table]
-        schema = T.StructType([T.StructField(c, T.StringType()) for c in df.columns])
-        updated = (passed.where((F.col("kind") == "row") & (F.col("table_name") == table))
-                   .select(F.col("id").alias("__stored_id"), F.from_json("payload", schema).alias("r"))
-                   .select("__stored_id", *[F.col(f"r.{c}").cast(t).alias(c) for c, t in stored_columns(table).items()]))
-        # A change may have given a row a new id, so the old row is found by the stored one.
-        untouched = df.join(updated.select(F.col("__stored_id").alias(spec.key)), spec.key, "left_anti")
-        new_tables[table] = untouched.unionByName(updated.drop("__stored_id"))
-    return UpdateResult(outcomes, new_tables, ok_tables)
-
-
-def _union(parts: list[DataFrame]) -> DataFrame:
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        mine = screened.where(F.col("table_name") == table).select(
+            F.col("change_id").alias("__change"), F.col("key_column").alias("__key_column"), F.col("key_canon").alias("__key"),
+            F.col("column_name").alias("__column"), F.col("new_canon").alias("__new"),
+            (F.col("early_reason").isNull() & F.col("new_ok")).alias("__sound"))
+        verdict, rows = _apply_to_table(table, df, mine, accepted)
+        verdicts = verdicts.unionByName(verdict.select(F.col("__change").alias("change_id"), "__rows", "__refused"))
+        rows = materialise(rows)
+        if not rows.isEmpty():
+            changed_tables.add(table)
+            # A change may have given a row a new id, so the old row is found by the stored one.
+            untouched = df.join(rows.select(F.col("__row").alias(SPECS[table].key)), SPECS[table].key, "left_anti")
+            new_tables[table] = untouched.unionByName(rows.drop("__row"))
+    rows_matched = F.coalesce("__rows", F.lit(0)).cast("bigint")
+    reason = (F.when(F.col("early_reason").isNotNull(), F.col("early_reason"))
+              .when(~F.coalesce(F.col("table_name").isin(*tables), F.lit(False)), "unknown_table")
+              .when(rows_matched == 0, "no_match").when(~F.col("new_ok"), "bad_value")
+              .when(F.col("__refused"), "rule_broken").otherwise("ok"))
+    outcomes = materialise(screened.join(verdicts, "change_id", "left").select(
+        "change_id", (reason == "ok").alias("success"), reason.alias("reason"), rows_matched.alias("rows_matched")))
+    return UpdateResult(outcomes, new_tables, changed_tables)
 
 
 # ---------------------------------------------------------------- deletes
