@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from forecourt.jobs._params import busiest_station, station_place
 from forecourt.operators.common import scratch_path
-from forecourt.plans import lookups
+from forecourt.plans import lookups, nearest
 from forecourt.sources import layout
 from forecourt.sources.tables import Network
 
@@ -90,3 +90,9 @@ def table_row_counts(spark: SparkSession, folder: str, tables=MONITORED_TABLES)
 
 def sales_page(spark: SparkSession, folder: str, skip: int = 1000, n: int = 100) -> DataFrame:
     return lookups.sales_page(Network(spark, folder).fuel_sale, skip, n)
+
+
+def nearest_fuel_alternative(spark: SparkSession, folder: str) -> DataFrame:
+    """For each station that cannot serve a fuel it stocks, the nearest other station that can."""
+    n = Network(spark, folder)
+    return nearest.nearest_fuel_alternative(n.station, n.station_fuel)

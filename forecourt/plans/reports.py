@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.expressions import (
     as_datetime, in_range, quarter_bounds, quarter_of, round_half_away, year_of,
 )
-from forecourt.operators.common import once_per_invoice, once_per_sale
+from forecourt.operators.common import once_per_sale
 
 
 REPORT_COLUMNS = [
@@ -63,9 +63,11 @@ def quarterly_sales(sales: DataFrame, year: int, quarter: int) -> DataFrame:
 def quarterly_deliveries(deliveries: DataFrame, year: int, quarter: int) -> DataFrame:
     """Volume, cost and count of received deliveries per station and fuel, dated by delivery date."""
     start, end = quarter_bounds(year, quarter)
-    received = deliveries.where(F.col("is_received") & in_range("delivery_date", start, end))
-    once = once_per_invoice(received.select("delivery_id", "invoice_number", "station_id", "fuel_type_id",
-                                            "quantity", "total_cost"))
+    received = deliveries.where(F.col("is_received") & in_range("delivery_date", start, end)).select(
+        "delivery_id", "invoice_number", "station_id", "fuel_type_id", "quantity", "total_cost")
+    # A re-sent row never counts, whenever its original is dated and whether or not that was received.
+    originals = deliveries.groupBy("invoice_number").agg(F.min("delivery_id").alias("delivery_id"))
+    once = received.join(originals, ["invoice_number", "delivery_id"], "left_semi")
     return once.groupBy("station_id", "fuel_type_id").agg(
         F.sum("quantity").alias("total_delivery_quantity"),
         F.sum("total_cost").alias("total_delivery_cost"),
@@ -122,6 +124,11 @@ def quarterly_performance_report(sales: DataFrame, deliveries: DataFrame, statio
         .cast("decimal(38,2)").alias("revenue_per_customer"),
         F.current_timestamp().alias("report_generated_at"),
     )
+    return in_report_order(report)
+
+
+def in_report_order(report: DataFrame) -> DataFrame:
+    """The report's rows by gross profit descending, then station and fuel."""
     return report.orderBy(F.desc("gross_profit"), "station_id", "fuel_name")
 
 
@@ -202,9 +209,8 @@ GROUP BY station_id, fuel_type_id
 
 LATEST_QUARTERLY_DELIVERIES_SQL = """
 WITH p AS (SELECT year(max(sale_datetime)) AS y, quarter(max(sale_datetime)) AS q FROM fuel_sale),
-d AS (SELECT f.* FROM fuel_delivery f, p
-      WHERE f.is_received AND year(delivery_date) = p.y AND quarter(delivery_date) = p.q
-      QUALIFY row_number() OVER (PARTITION BY invoice_number ORDER BY delivery_id) = 1)
+o AS (SELECT * FROM fuel_delivery QUALIFY row_number() OVER (PARTITION BY invoice_number ORDER BY delivery_id) = 1),
+d AS (SELECT o.* FROM o, p WHERE o.is_received AND year(delivery_date) = p.y AND quarter(delivery_date) = p.q)
 SELECT station_id, fuel_type_id, CAST(sum(quantity) AS DECIMAL(20,2)) AS total_delivery_quantity,
        CAST(sum(total_cost) AS DECIMAL(20,2)) AS total_delivery_cost, count(*) AS delivery_count
 FROM d GROUP BY station_id, fuel_type_id
@@ -214,9 +220,8 @@ BEST_AND_WORST_STATIONS_SQL = """
 WITH p AS (SELECT year(max(sale_datetime)) AS y, quarter(max(sale_datetime)) AS q FROM fuel_sale),
 s AS (SELECT DISTINCT f.* FROM fuel_sale f, p WHERE year(f.sale_datetime) = p.y AND quarter(f.sale_datetime) = p.q),
 sold AS (SELECT station_id, fuel_type_id, sum(total_amount) AS rev FROM s GROUP BY ALL),
-d AS (SELECT f.* FROM fuel_delivery f, p
-      WHERE f.is_received AND year(f.delivery_date) = p.y AND quarter(f.delivery_date) = p.q
-      QUALIFY row_number() OVER (PARTITION BY invoice_number ORDER BY delivery_id) = 1),
+o AS (SELECT * FROM fuel_delivery QUALIFY row_number() OVER (PARTITION BY invoice_number ORDER BY delivery_id) = 1),
+d AS (SELECT o.* FROM o, p WHERE o.is_received AND year(o.delivery_date) = p.y AND quarter(o.delivery_date) = p.q),
 bought AS (SELECT station_id, fuel_type_id, sum(total_cost) AS cost FROM d GROUP BY ALL),
 r AS (SELECT sold.station_id, st.station_name, sold.rev - coalesce(bought.cost, 0) AS gp
       FROM sold JOIN station st ON st.station_id = sold.station_id
@@ -246,9 +251,8 @@ sold AS (SELECT station_id, fuel_type_id, CAST(sum(quantity_sold) * 100 AS HUGEI
                 CAST(sum(total_amount) * 100 AS HUGEINT) AS rc, count(DISTINCT customer_id) AS uc, count(*) AS n,
                 CAST(sum(unit_price) * 100 AS HUGEINT) AS pc
          FROM s GROUP BY ALL),
-d AS (SELECT f.* FROM fuel_delivery f, p
-      WHERE f.is_received AND year(f.delivery_date) = p.y AND quarter(f.delivery_date) = p.q
-      QUALIFY row_number() OVER (PARTITION BY invoice_number ORDER BY delivery_id) = 1),
+o AS (SELECT * FROM fuel_delivery QUALIFY row_number() OVER (PARTITION BY invoice_number ORDER BY delivery_id) = 1),
+d AS (SELECT o.* FROM o, p WHERE o.is_received AND year(o.delivery_date) = p.y AND quarter(o.delivery_date) = p.q),
 bought AS (SELECT station_id, fuel_type_id, CAST(sum(quantity) * 100 AS HUGEINT) AS dq,
                   CAST(sum(total_cost) * 100 AS HUGEINT) AS cc, count(*) AS dn FROM d GROUP BY ALL),
 j AS (SELECT sold.*, st.station_name, st.city, st.state_province, ft.fuel_name,

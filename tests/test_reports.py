@@ -92,3 +92,27 @@ def test_report_matches_sql_except_run_time(spark, data_dir, scale):
     got = rows_of_spark(quarterly_performance_report(spark, folder).drop("report_generated_at"))
     want = rows_of_sql(duck(folder), reports.QUARTERLY_PERFORMANCE_SQL)
     assert got == want, diff(got, want)
+
+
+def test_a_resent_delivery_never_counts(tables):
+    sales, deliveries, stations, fuels = tables
+    first = deliveries.first().asDict()
+
+    def sent(number, invoice, when, received):
+        return tuple((first | {"delivery_id": number, "invoice_number": invoice, "delivery_date": when, "is_received": received,
+                               "quantity": D("1.00"), "total_cost": D("1.00")})[f.name] for f in FUEL_DELIVERY.fields)
+
+    t = dt.datetime
+    resent = sales.sparkSession.createDataFrame([
+        sent(20, "A", t(2025, 5, 1), False), sent(21, "A", t(2025, 5, 1), True),    # the original was not received
+        sent(22, "B", t(2025, 3, 1), True), sent(23, "B", t(2025, 5, 1), True),     # the original is of another quarter
+        sent(24, "C", t(2025, 5, 1), True), sent(25, "C", t(2025, 5, 2), False)], FUEL_DELIVERY)
+    counted = reports.quarterly_deliveries(resent, 2025, 2).collect()
+    assert [(r.delivery_count, r.total_delivery_cost) for r in counted] == [(1, D("1.00"))]
+    before = reports.quarterly_performance_report(sales, deliveries, stations, fuels, as_of="2025-08-01")
+    after = reports.quarterly_performance_report(sales, deliveries.unionByName(resent), stations, fuels, as_of="2025-08-01")
+    slices = [reports.performance_slice(r, "A", "Diesel").collect() for r in (before, after)]
+    assert [(len(s), s[0].station_id, s[0].delivery_count, s[0].total_delivery_cost) for s in slices] == [
+        (1, 1, 2, D("90.00")), (1, 1, 3, D("91.00"))]
+    worst = reports.best_and_worst_stations(after, 1).where("side = 'best'").first()
+    assert worst.gross_profit == D("82.00")
