@@ -10,7 +10,8 @@ joined on computed keys, never crossed.
 Shape: each station stocks the first six active fuels of the catalogue, has
 four employees, takes ``deliveries_per_tank`` deliveries and
 ``sales_per_tank`` sales per available tank over the ``days`` before
-``as_of``; a third of the sales are anonymous.
+``as_of``. Opening hours, buyers and ways to pay are seeded draws with the
+shares named below.
 """
 
 from __future__ import annotations
@@ -33,6 +34,11 @@ LAST_NAMES = ["Archer", "Baker", "Carter", "Dawson", "Ellis", "Fisher", "Garner"
 POSITIONS = ["Site Lead", "Forecourt Host", "Night Host", "Shop Assistant"]
 # Hours of the day in which sales fall, repeated by how busy they are.
 BUSY_HOURS = [6, 7, 7, 7, 8, 8, 8, 9, 10, 11, 12, 12, 13, 14, 15, 16, 16, 17, 17, 17, 18, 18, 19, 20, 21]
+ALWAYS_OPEN = 0.22
+KNOWN_BUYERS = 0.62
+LOYALTY_CARDS = 0.35
+# Known buyers may also pay with points.
+PAID_IN_CASH, PAID_WITH_POINTS = 0.24, 0.07
 TANK_SIZES = [12000, 20000, 30000, 45000]
 COUNTRY = "Aldria"
 
@@ -50,6 +56,12 @@ def _amount(low: float, high: float, key: str, what: str) -> Column:
     return (low + (high - low) * _chance(key, what)).cast("decimal(10,2)")
 
 
+def _half_hour(first: int, last: int, key: str, what: str) -> Column:
+    """A full or half hour from ``first`` up to ``last``, as ``HH:mm:ss``."""
+    halves = (2 * first + 2 * (last - first) * _chance(key, what)).cast("int")
+    return F.format_string("%02d:%02d:00", (halves / 2).cast("int"), halves % 2 * 30)
+
+
 def generate_network(spark: SparkSession, fuels: DataFrame, stations: int, customers: int, as_of,
                      deliveries_per_tank: int = 18, sales_per_tank: int = 40, days: int = 90,
                      partitions: int | None = None) -> dict[str, DataFrame]:
@@ -73,9 +85,8 @@ def generate_network(spark: SparkSession, fuels: DataFrame, stations: int, custo
         F.concat(F.lit("+47 "), F.lpad((i * 7919 % 1000000000).cast("string"), 9, "0")).alias("phone"),
         (F.lit(50) + (i % 1000) / F.lit(1000)).cast("decimal(9,6)").alias("latitude"),
         (F.lit(10) + (i % 997) / F.lit(1000)).cast("decimal(9,6)").alias("longitude"),
-        F.when(i % 3 == 0, "06:00:00").when(i % 3 == 1, "07:00:00").otherwise("00:00:00").alias("opening_time"),
-        F.when(i % 3 == 0, "22:00:00").when(i % 3 == 1, "23:00:00").otherwise("23:59:59").alias("closing_time"),
-        (i % 3 == 2).alias("is_24hr"), (i % 50 + 1).cast("int").alias("owner_id"),
+        _half_hour(5, 8, "i", "opens").alias("opening_time"), _half_hour(19, 23, "i", "closes").alias("closing_time"),
+        (_chance("i", "always open") < ALWAYS_OPEN).alias("is_24hr"), (i % 50 + 1).cast("int").alias("owner_id"),
         now.alias("created_at"), now.alias("updated_at"),
     ).withColumn("full_address", full_address())
 
@@ -99,7 +110,7 @@ def generate_network(spark: SparkSession, fuels: DataFrame, stations: int, custo
         F.lpad((i * 31 % 90000 + 10000).cast("string"), 5, "0").alias("postal_code"),
         F.lit(COUNTRY).alias("country"),
         (now - F.make_dt_interval(F.pmod(i * 13, F.lit(700)).cast("int"))).alias("registration_date"),
-        (i % 3 == 0).alias("has_loyalty_card"), F.lit(True).alias("is_active"),
+        (_chance("i", "loyalty card") < LOYALTY_CARDS).alias("has_loyalty_card"), F.lit(True).alias("is_active"),
     ).withColumn("full_name", full_name())
 
     employee = rng(stations * 4).select(
@@ -156,16 +167,15 @@ def generate_network(spark: SparkSession, fuels: DataFrame, stations: int, custo
                 .withColumn("notes", F.lit(None).cast("string")))
 
     m = sales_per_tank
-    anonymous = F.pmod(F.col("sale_id"), F.lit(3)) == 2
+    paid = _chance("sale_id", "payment")
     sale = (rng(stations * 6 * m)
             .select(i.alias("sale_id"), ((i - 1) / m + 1).cast("long").alias("station_fuel_id"),
                     F.pmod(i - 1, F.lit(m)).alias("j"))
             .join(t.where("is_available"), "station_fuel_id")
             .select("sale_id", "station_id", "fuel_type_id",
-                    F.when(~anonymous, F.pmod(F.col("sale_id") * 7, F.lit(customers)) + 1).cast("long")
+                    F.when(_chance("sale_id", "known") < KNOWN_BUYERS, (1 + customers * _chance("sale_id", "buyer")).cast("long"))
                     .alias("customer_id"),
-                    ((F.col("station_id") - 1) * 4 + F.pmod(F.col("sale_id"), F.lit(4)) + 1).cast("long")
-                    .alias("employee_id"),
+                    (F.col("station_id") * 4 - (4 * _chance("sale_id", "served by")).cast("long")).alias("employee_id"),
                     (F.date_trunc("day", now) - F.make_dt_interval((1 + (days - 1) * _chance("sale_id", "day")).cast("int"))
                      + F.make_dt_interval(F.lit(0), F.element_at(F.array(*map(F.lit, BUSY_HOURS)), (
                          1 + len(BUSY_HOURS) * _chance("sale_id", "hour")).cast("int")),
@@ -173,10 +183,11 @@ def generate_network(spark: SparkSession, fuels: DataFrame, stations: int, custo
                     _amount(8, 70, "sale_id", "litres").alias("quantity_sold"),
                     F.col("regular_price").alias("unit_price"))
             .withColumn("total_amount", F.round(F.col("quantity_sold") * F.col("unit_price"), 2).cast("decimal(10,2)"))
-            .withColumn("payment_method", _pick(["CASH", "CARD", "LOYALTY_POINTS"], F.col("sale_id")))
-            .withColumn("payment_reference", F.when(F.col("payment_method") != "CASH",
-                                                    F.concat(F.lit("TXN-"), F.lpad(F.col("sale_id").cast("string"),
-                                                                                   10, "0"))))
+            .withColumn("payment_method", F.when(paid < PAID_IN_CASH, "CASH")
+                        .when((paid > 1 - PAID_WITH_POINTS) & F.col("customer_id").isNotNull(), "LOYALTY_POINTS").otherwise("CARD"))
+            # The authorisation code of a card terminal.
+            .withColumn("payment_reference", F.when(F.col("payment_method") == "CARD", F.substring(
+                F.hex(F.xxhash64(F.lit("authorisation"), "sale_id")), -8, 8)))
             .withColumn("loyalty_discount_applied", F.lit(False)))
     return {"station": station, "fuel_type": fuels, "fuel_supplier": supplier, "fuel_customer": customer,
             "employee": employee, "station_fuel": tank, "fuel_delivery": delivery, "fuel_sale": sale}

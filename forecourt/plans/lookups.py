@@ -19,7 +19,7 @@ from forecourt.sources.schemas import FUEL_SALE
 
 SALE_COLUMNS = FUEL_SALE.fieldNames()
 
-# Parts that the newest sales are looked for in before they are compared with each other.
+# Fewest parts that the newest sales are looked for in before they are compared with each other.
 RECENT_PARTS = 64
 
 
@@ -30,8 +30,10 @@ def recent_sales(sales: DataFrame, k: int = 100) -> DataFrame:
     of a sale share a rank, so they don't crowd out others.
     """
     timed = sales.where(F.col("sale_datetime").isNotNull())
+    # Beyond k = 1,000 Spark sorts each part whole, so there are as many as the session's shuffles have tasks.
+    parts = max(RECENT_PARTS, int(sales.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     newest = [F.desc("sale_datetime"), F.desc("sale_id")]
-    rank = F.dense_rank().over(Window.partitionBy(F.pmod(F.xxhash64("sale_id"), F.lit(RECENT_PARTS))).orderBy(*newest))
+    rank = F.dense_rank().over(Window.partitionBy(F.pmod(F.xxhash64("sale_id"), F.lit(parts))).orderBy(*newest))
     return once_per_sale(timed.withColumn("__rank", rank).where(F.col("__rank") <= k).drop("__rank")).orderBy(*newest).limit(k)
 
 
