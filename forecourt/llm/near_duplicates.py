@@ -79,19 +79,14 @@ def _similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
 
 
 def _confirm(size: int, percent: int):
-    """Compare each (leader, member) pair of texts; leaders repeat, so the last one's set is kept."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        leader, leader_set = None, None
-        for batch in batches:
-            linked = []
-            for row, (name, member_set) in enumerate(zip(batch.column("leader").to_pylist(),
-                                                         shingle_sets(batch.column("text"), size))):
-                if name != leader:
-                    leader = name
-                    leader_set = next(shingle_sets(batch.column("leader_text").slice(row, 1), size))
-                linked.append(_similar(leader_set, member_set, percent))
-            yield pa.record_batch([batch.column("leader"), batch.column("member"), pa.array(linked, pa.bool_())],
-                                  ["leader", "member", "linked"])
+    """Compare a leader's text with those of one block of its members."""
+    def run(table: pa.Table) -> pa.Table:
+        names = table.column("member").to_numpy()
+        leader = int(np.flatnonzero(names == table.column("leader")[0].as_py())[0])
+        own = next(shingle_sets(table.column("text").slice(leader, 1), size))
+        linked = [_similar(own, member, percent) for member in shingle_sets(table.column("text"), size)]
+        return table.select(["leader", "member"]).append_column("linked", pa.array(linked, pa.bool_())) \
+            .filter(pa.array(names != names[leader]))
     return run
 
 
@@ -172,10 +167,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
                         .select("leader", "member",
                                 (_collisions("leader_values", "member_values") >= MATCHES).alias("candidate")))
     candidates = pairs.where("candidate").select("leader", "member")
-    compared = materialise(candidates.join(texts.toDF("member", "text"), "member")
-                           .join(texts.toDF("leader", "leader_text"), "leader")
-                           .select("leader", "member", "leader_text", "text")
-                           .mapInArrow(_confirm(shingle_words, percent), "leader long, member long, linked boolean"))
+    # A leader's text goes once to every block of its members, instead of along with each of them.
+    block_of = F.pmod(F.xxhash64("member"), F.ceil(F.col("members") / MEMBERS_PER_BLOCK)).cast("int")
+    blocked = (candidates.join(candidates.groupBy("leader").agg(F.count(F.lit(1)).alias("members")), "leader")
+               .select("leader", block_of.alias("block"), "member"))
+    heads = blocked.select("leader", "block").distinct().select("leader", "block", F.col("leader").alias("member"))
+    compared = materialise(blocked.unionAll(heads).join(texts.toDF("member", "text"), "member")
+                           .select("leader", "block", "member", "text").groupBy("leader", "block")
+                           .applyInArrow(_confirm(shingle_words, percent), "leader long, member long, linked boolean"))
     links = compared.where("linked").select(F.col("leader").alias("a"), F.col("member").alias("b"))
 
     near = compared.where("linked").select("leader", "member", F.lit(False).alias("apart"))

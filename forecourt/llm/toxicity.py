@@ -55,13 +55,16 @@ def word_features(block: Block) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield found.row[long], (found.span_hash(start, start + size) + np.uint64(size) & mask).astype(np.int64)
 
 
-def feature_counts(texts: pa.Array, place: np.ndarray, features: int) -> Iterator[np.ndarray]:
-    """For each block of texts, a (texts, features) array of log-damped counts."""
+def feature_counts(texts: pa.Array, place: np.ndarray, features: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """For each block of texts: (number of texts, row, place, log-damped count) of the features they hold, in order."""
     for block in blocks(texts):
-        total = np.zeros(block.rows * (features + 1), np.int64)
+        held = []
         for row, bucket in word_features(block):
-            total += np.bincount(row * (features + 1) + place[bucket], minlength=len(total))
-        yield np.log1p(total.reshape(block.rows, features + 1)[:, :features]).astype(np.float32)
+            at = place[bucket]
+            known = at < features
+            held.append(row[known] * features + at[known])
+        pairs, counts = np.unique(np.concatenate(held), return_counts=True)
+        yield block.rows, pairs // features, pairs % features, np.log1p(counts)
 
 
 def slope(x: np.ndarray, theta: np.ndarray, target: float) -> tuple[float, np.ndarray]:
@@ -143,19 +146,18 @@ def choose_features(docs: DataFrame, toxic_ids: list[int]) -> np.ndarray:
 
 def text_vectors(docs: DataFrame, features: np.ndarray) -> DataFrame:
     """(doc_id, places, counts): the features that each text holds and their damped counts, as 16-bit numbers."""
-    place = np.full(BUCKETS, len(features), np.int16)
+    place = np.full(BUCKETS, max(len(features), 1), np.int64)
     place[features] = np.arange(len(features))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             first = 0
-            for x in feature_counts(batch.column("text"), place, len(features)):
-                row, at = np.nonzero(x)
-                ends = pa.py_buffer((2 * np.searchsorted(row, np.arange(len(x) + 1))).astype(np.int32))
-                packed = [pa.Array.from_buffers(pa.binary(), len(x), [None, ends, pa.py_buffer(part)])
-                          for part in (at.astype(np.uint16), x[row, at].astype(np.float16))]
-                yield pa.record_batch([batch.column("doc_id").slice(first, len(x)), *packed], ["doc_id", "places", "counts"])
-                first += len(x)
+            for rows, row, at, count in feature_counts(batch.column("text"), place, max(len(features), 1)):
+                ends = pa.py_buffer((2 * np.searchsorted(row, np.arange(rows + 1))).astype(np.int32))
+                packed = [pa.Array.from_buffers(pa.binary(), rows, [None, ends, pa.py_buffer(part)])
+                          for part in (at.astype(np.uint16), count.astype(np.float16))]
+                yield pa.record_batch([batch.column("doc_id").slice(first, rows), *packed], ["doc_id", "places", "counts"])
+                first += rows
 
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, places binary, counts binary")
 
