@@ -157,3 +157,17 @@ def test_refused_parents_do_not_count(spark, tables):
     accepted = {"station": tables["station"].where("station_id < 3").select("station_id")}
     assert mutations.apply_changes(tables, change).outcomes.first().reason == "ok"
     assert mutations.apply_changes(tables, change, accepted).outcomes.first().reason == "rule_broken"
+
+
+def test_changes_together_equal_changes_one_at_a_time(spark, tables):
+    changes = [("station", "station_id", "3", "city", "Oakton"), ("station", "city", "Oakton", "closing_time", "05:00:00"),
+               ("station", "station_id", "1", "is_24hr", "yes"), ("station", "station_id", "1", "closing_time", "05:00:00"),
+               ("station", "closing_time", "05:00:00", "phone", "9")]
+    together, result = _apply(spark, tables, changes)
+    state, single = tables, {}
+    for number, change in enumerate(changes, start=1):
+        outcome, step = _apply(spark, state, [change])
+        single[number], state = outcome[1], step.tables
+    assert together == single == {1: (True, "ok", 1), 2: (False, "rule_broken", 3), 3: (True, "ok", 1), 4: (True, "ok", 1), 5: (True, "ok", 1)}
+    columns = result.tables["station"].columns
+    assert sorted(result.tables["station"].collect()) == sorted(state["station"].select(columns).collect())
