@@ -5,13 +5,17 @@ ignores the others, so a substituted word spoils only the windows in which
 it falls on a named position. Every window of every text and of every
 benchmark item is hashed under each mask, the hashes are joined, and each hit
 gives an alignment of an item with a text. The alignment counts when, within
-some run of up to ``PASSAGE_WORDS`` aligned words, enough words agree.
+some run of up to ``PASSAGE_WORDS`` aligned words, enough words agree. Items
+shorter than a window have no room for ignored positions and match word for word.
 
 All of it is DataFrame expressions: windows come from shifted copies of the word array.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,12 +33,12 @@ def word_array(text: str) -> Column:
     return F.array_remove(F.split(F.translate(F.lower(text), "\t\n\x0b\f\r", "     "), " "), "")
 
 
-def window_hashes(rows: DataFrame, key: str) -> DataFrame:
+def window_hashes(rows: DataFrame, key: str, window: int = WINDOW, masks: Sequence[Sequence[int]] = MASKS) -> DataFrame:
     """(key, at, seed): for each window of ``words`` and each mask, a hash of the words that the mask names."""
-    count = F.size("words") - F.lit(WINDOW - 1)
-    columns = F.arrays_zip(*[F.slice("words", F.lit(k + 1), count).alias(f"w{k}") for k in range(WINDOW)])
+    count = F.size("words") - F.lit(window - 1)
+    columns = F.arrays_zip(*[F.slice("words", F.lit(k + 1), count).alias(f"w{k}") for k in range(window)])
     windows = rows.where(count > 0).select(key, F.posexplode(columns).alias("at", "w"))
-    seeds = [F.xxhash64(F.lit(m), *[F.col(f"w.w{k}") for k in mask]) for m, mask in enumerate(MASKS)]
+    seeds = [F.xxhash64(F.lit(m), *[F.col(f"w.w{k}") for k in mask]) for m, mask in enumerate(masks)]
     return windows.select(key, "at", F.explode(F.array(*seeds)).alias("seed"))
 
 
@@ -51,7 +55,7 @@ def _best_agreement(item_words: Column, text_words: Column) -> Column:
     return F.transform(F.array(agree), best)[0]
 
 
-def benchmark_passages(docs: DataFrame, benchmark: DataFrame, percent: int = 80) -> DataFrame:
+def benchmark_passages(docs: DataFrame, benchmark: DataFrame, percent: int = 80, shortest: int = 5) -> DataFrame:
     """(doc_id, item_id, at_word, agreeing_words, compared_words) of each document that holds a benchmark passage.
 
     ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` needs ``item_id`` and
@@ -59,17 +63,27 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, percent: int = 80)
     alignment with the most agreeing words, then the earliest. A passage
     counts from ``percent`` per cent agreeing words in a run of
     ``PASSAGE_WORDS`` aligned words, or in the whole item where that is
-    shorter. Items of fewer words than a window (nine) are too short to tell
-    from chance and match nothing, as do null and empty texts. Repeated items
-    are found each under its own id; empty tables give an empty result.
+    shorter. Items of fewer words than a window (nine) match where all their
+    words follow each other; those of fewer than ``shortest`` words occur in
+    clean text by chance and match nothing, as do null and empty texts. Repeated
+    items are found each under its own id; empty tables give an empty result.
     """
     items = benchmark.select("item_id", word_array("text").alias("words"))
-    seeds = window_hashes(items, "item_id").withColumnRenamed("at", "item_at")
-    if seeds.count() <= BROADCAST_ROWS:
-        seeds = F.broadcast(seeds)
     texts = docs.select("doc_id", "text")
-    hits = (window_hashes(texts.select("doc_id", word_array("text").alias("words")), "doc_id")
-            .join(seeds, "seed").select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).distinct())
+    worded = texts.select("doc_id", word_array("text").alias("words"))
+    size = F.size("words")
+    # At most a handful of lengths, each with a mask of its own that names every word.
+    short = [r.n for r in items.where((size >= shortest) & (size < WINDOW)).select(size.alias("n")).distinct().collect()]
+    forms = [(WINDOW, MASKS, items)] + [(n, [range(n)], items.where(size == n)) for n in sorted(short)]
+
+    def hits_of(window: int, masks: Sequence[Sequence[int]], of: DataFrame) -> DataFrame:
+        seeds = window_hashes(of, "item_id", window, masks).withColumnRenamed("at", "item_at")
+        if seeds.count() <= BROADCAST_ROWS:
+            seeds = F.broadcast(seeds)
+        return (window_hashes(worded, "doc_id", window, masks).join(seeds, "seed")
+                .select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift")))
+
+    hits = reduce(DataFrame.unionAll, [hits_of(*form) for form in forms]).distinct()
     # Where an alignment reaches over an end of the text, only the part inside can agree.
     item_part = F.slice("item_words", F.greatest(-F.col("shift"), F.lit(0)) + 1, F.size("item_words"))
     text_part = F.slice("words", F.greatest("shift", F.lit(0)) + 1, F.size(item_part))
@@ -85,6 +99,6 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, percent: int = 80)
     return found.groupBy("doc_id", "item_id").agg(best.alias("b")).select("doc_id", "item_id", "b.*")
 
 
-def without_benchmark(docs: DataFrame, benchmark: DataFrame, percent: int = 80) -> DataFrame:
+def without_benchmark(docs: DataFrame, benchmark: DataFrame, percent: int = 80, shortest: int = 5) -> DataFrame:
     """The documents that hold no benchmark passage, with all their columns."""
-    return docs.join(benchmark_passages(docs, benchmark, percent).select("doc_id").distinct(), "doc_id", "left_anti")
+    return docs.join(benchmark_passages(docs, benchmark, percent, shortest).select("doc_id").distinct(), "doc_id", "left_anti")

@@ -6,6 +6,7 @@ All texts, numbers and insults here are made up for the tests.
 from __future__ import annotations
 
 import os
+import itertools
 import re
 import zlib
 from collections import Counter
@@ -92,6 +93,16 @@ def test_benchmark_passages_tolerate_substitutions(spark):
     assert {r.doc_id for r in decontamination.without_benchmark(docs, benchmark).collect()} == {3, 4, 5, 6}
 
 
+def test_short_benchmark_items_match_word_for_word(spark):
+    eight, five = prose(21, 8), prose(22, 5)
+    changed = eight.replace(eight.split()[3], "other")
+    texts = {1: f"{prose(23, 40)} {eight}", 2: f"{changed} {prose(24, 30)}", 3: five, 4: f"a {five.upper()} b", 5: "of the"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, eight), (2, five), (3, "of the"), (4, prose(25, 30))], "item_id long, text string")
+    got = {(r.doc_id, r.item_id, r.at_word) for r in decontamination.benchmark_passages(docs, benchmark).collect()}
+    assert got == {(1, 1, 40), (3, 2, 0), (4, 2, 1)}
+
+
 def test_text_statistics_equal_brute_force(spark):
     texts = [*ODD_TEXTS, "a b c a b c a b c", "x y z\nx y z\n\nq\nq \nq", prose(1, 400, 6), "## | a$b <c>\r\na\r\na"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
@@ -199,6 +210,40 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert got[3].text is None and got[4].text == ""
 
 
+def test_long_secrets_change_in_every_part_and_very_long_values_pass():
+    rng = np.random.default_rng(5)
+    secret = "".join(rng.choice(list("0123456789abcdef"), 128))  # made up for the test
+    new = pseudonyms.pseudonym("secret", secret, b"k")
+    # One digit in sixteen stays by chance, in both halves.
+    assert len(new) == 128 and all(sum(a == b for a, b in zip(secret[h], new[h])) < 14 for h in (slice(64), slice(64, 128)))
+    for kind, value in (("secret", "a1" * 5000), ("email", "ab" * 50_000 + "@example.com")):
+        long = pseudonyms.pseudonym(kind, value, b"k")
+        assert len(long) == len(value) and long != value
+
+
+def test_pseudonyms_of_accounts_phones_and_dotted_dates(spark):
+    # Example numbers from public documentation, not real accounts or persons.
+    text = ("IBAN DE89 3704 0044 0532 0130 00 or DE89370400440532013000, not DE00 3704 0044 0532 0130 00; "
+            "Tel. +49 30 901820 or +4930901820, am 12.03.2024 und 3.4.2024; release 31.31.2024, +5 points")
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    got = pseudonyms.pseudonymise(docs, b"key").first()
+    assert got.replaced == {"iban": 2, "phone": 2, "date": 2}
+    for secret in ("0532 0130 00 or", "DE89370400440532013000", "901820", "12.03.2024", "3.4.2024"):
+        assert secret not in got.text
+    for plain in ("DE00 3704 0044 0532 0130 00", "31.31.2024", "+5 points"):
+        assert plain in got.text
+    one, two = re.findall(r"DE\d\d(?: ?\d{4}){4} ?\d\d", got.text)[:2]
+    assert one.replace(" ", "") == two and pseudonyms.account_check("DE", two[4:]) == two[2:4]
+    one, two = re.findall(r"\+49[ \d]+\d", got.text)
+    assert one.replace(" ", "") == two
+
+
+@pytest.mark.parametrize("radixes", [[5], [3, 4], [2, 5, 3], []])
+def test_permutation_of_digits_is_one_to_one(radixes):
+    every = list(itertools.product(*map(range, radixes)))
+    assert sorted(tuple(pseudonyms.permute_digits(list(d), radixes, b"k", "t")) for d in every) == every
+
+
 @pytest.mark.parametrize("size", [1, 2, 7, 100, 1000])
 def test_permutation_is_one_to_one(size):
     assert sorted(pseudonyms.permute(i, size, b"k", "t") for i in range(size)) == list(range(size))
@@ -214,6 +259,26 @@ def test_licences_are_inherited_from_the_nearest_directory(spark):
                    6: (None, None), 7: ("Apache-2.0", "file"), 8: ("MIT", "a")}
 
 
+def test_wrapped_headers_and_licence_texts_are_told_apart(spark):
+    gnu = ("/* This program is free software: you can redistribute it and/or modify\n * it under the terms of the GNU {} as\n"
+           " * published by the Free Software Foundation, either version {} of the\n * License, or (at your option) any later "
+           "version.\n */\nint x;")
+    bsd = " ".join(licences.TEMPLATES["BSD-3-Clause"][2].split())
+    third = bsd[bsd.index("3. Neither"):bsd.index("THIS SOFTWARE")]
+    texts = {
+        "MPL-2.0": "// This Source Code Form is subject to the terms of the Mozilla Public\n// License, v. 2.0. If a copy of the MPL "
+                   "was not distributed with this\n// file, You can obtain one at the address below.",
+        "LGPL-2.1": gnu.format("Lesser General Public License", "2.1"), "LGPL-3.0": gnu.format("Lesser General Public License", "3"),
+        "AGPL-3.0": gnu.format("Affero General Public License", "3"), "GPL-3.0": gnu.format("General Public License", "3"),
+        "GPL-2.0": gnu.format("General Public License", "2"), "MIT": "# SPDX-License-Identifier: MIT\nimport os",
+        "BSD-3-Clause": f"Copyright 2020 A. Nobody\n{bsd} more", "BSD-2-Clause": f"Copyright 2020 A. Nobody\n{bsd.replace(third, '')} more",
+        "Apache-2.0": "word " * 5000 + "Apache License\nVersion 2.0, January 2004" + " word" * 5000,
+        None: "You need a licence to fish here, and permission of the owner. The licence costs ten pounds."}
+    files = [(i, f"f{i}", text) for i, text in enumerate(texts.values())]
+    got = licences.licence_scan(spark.createDataFrame(files, "doc_id long, path string, text string")).orderBy("doc_id").collect()
+    assert [r.licence for r in got] == list(texts)
+
+
 def test_repeated_passages_are_found_with_substitutions(spark):
     shared = prose(77, 70)
     changed = shared.split()
