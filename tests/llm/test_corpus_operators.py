@@ -64,6 +64,7 @@ def families() -> dict[int, str | None]:
 @pytest.mark.parametrize("block", [4, 256])
 def test_near_duplicates_equal_brute_force(spark, monkeypatch, block):
     monkeypatch.setattr(near_duplicates, "MEMBERS_PER_BLOCK", block)
+    monkeypatch.setattr(near_duplicates, "SIGNATURES_PER_BLOCK", 4 * block)
     texts = families()
     sets = {}
     for i, text in texts.items():
@@ -79,6 +80,14 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch, block):
     assert got == {i: (len(sets[i]), group[i], group[i] == i) for i in texts}
 
 
+def test_texts_with_single_values_in_common_are_not_compared(spark):
+    # Every signature shares one value with each of 32 others, and two signatures share fifteen.
+    rows = [(i, [1000 * k + min(i, i ^ (k + 1)) for k in range(32)]) for i in range(64)]
+    rows += [(100, list(range(-32, 0))), (101, list(range(-32, -17)) + list(range(-117, -100)))]
+    stars = near_duplicates._stars(spark.createDataFrame(rows, "doc_id long, values array<int>"))
+    assert [tuple(r) for r in stars.collect()] == [(100, 101)]
+
+
 def test_benchmark_passages_tolerate_substitutions(spark):
     item = prose(1, 40)
     changed = item.split()
