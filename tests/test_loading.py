@@ -71,7 +71,9 @@ def test_later_files_add_only_new_rows_and_once(spark, sf_small, tmp_out):
     loads = NetworkLoad(spark, sf_small)
     for table in ("fuel_customer", "fuel_sale"):
         loads.result(table).write(tmp_out)
-    dry = Counter(load_later_files(spark, sf_small).collect())
+    outcomes = load_later_files(spark, sf_small)
+    assert outcomes.inputFiles() == []  # the stored tables are not read again for every outcome
+    dry = Counter(outcomes.collect())
     before = {t: spark.read.parquet(f"{tmp_out}/{t}").count() for t in ("fuel_customer", "fuel_sale")}
     assert Counter(load_later_files(spark, sf_small, out_path=tmp_out).collect()) == dry
     added = Counter(r.table_name for r in dry if r.outcome == "added")
