@@ -313,6 +313,20 @@ def test_repeated_passages_are_found_though_earlier_documents_hold_their_parts(s
     assert sorted((r.doc_id, r.first_doc_id, r.start_word, r.n_words) for r in got) == pairs
 
 
+def test_changed_passages_are_found_though_earlier_documents_hold_their_parts(spark):
+    texts, pairs = {}, set()
+    for i in range(100):
+        shared = prose(500 + i, 70).split()
+        changed = [*shared[:35], "other", *shared[36:]]
+        parts = [" ".join(shared[:33]), " ".join(shared[37:])]
+        texts |= {i: f"{parts[0]} {prose(1000 + i, 60)}", 100 + i: f"{prose(2000 + i, 60)} {parts[1]}",
+                  200 + i: f"{prose(3000 + i, 40)} {' '.join(shared)}", 300 + i: f"{' '.join(changed)} {prose(4000 + i, 40)}"}
+        pairs.add((300 + i, 200 + i))
+    got = passages.repeated_passages(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    found = {(r.doc_id, r.first_doc_id) for r in got}
+    assert found <= pairs and len(found) >= 95
+
+
 def test_wide_nodes_equal_brute_force():
     hashes = np.random.default_rng(5).integers(0, 50, 300).astype(np.uint64)
     for width in (1, 3, 8, 46):
