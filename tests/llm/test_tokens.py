@@ -54,6 +54,25 @@ def test_encoder_equals_the_library(tokenizer_json, library, texts):
     assert [list(ids) for ids in encoder.encode(pa.array(texts))] == [[*e.ids, 2] for e in want]
 
 
+def test_encoder_keeps_many_pieces_in_little_memory(tokenizer_json, library, monkeypatch):
+    monkeypatch.setattr(sequences, "KNOWN_BYTES", 200_000)
+    encoder, asked = sequences.TextEncoder(tokenizer_json, character_classes(tokenizer_json), 2), []
+
+    class Library:
+        def encode_batch_fast(self, pieces, **options):
+            asked.extend(pieces)
+            return library.encode_batch_fast(pieces, **options)
+
+    encoder.tokenizer = Library()
+    text = " ".join(np.base_repr(7919 * i, 36).translate(str.maketrans("0123456789", "abcdefghij")) for i in range(3000))
+    for more in ("", " unseen", " again", " x" * 3):
+        assert list(encoder.encode(pa.array([text + more]))[0]) == [*library.encode(text + more).ids, 2]
+    assert len(asked) == len(set(asked))
+    monkeypatch.setattr(sequences, "KNOWN_BYTES", 100)  # everything is forgotten before each text
+    assert list(encoder.encode(pa.array([text]))[0]) == [*library.encode(text).ids, 2]
+    assert len(asked) > len(set(asked))
+
+
 def test_character_classes_equal_the_tokenizers(tokenizer_json, library):
     classes = character_classes(tokenizer_json)
     points = np.r_[0:0x3000, 0xA000:0xD800, 0x1F000:0x1F100]
