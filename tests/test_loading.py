@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 from collections import Counter
 
 import pytest
@@ -34,6 +36,41 @@ def test_rules_name_what_broke(spark):
     assert broken == {1: ["required:email"], 2: ["length:phone"]}
 
 
+def test_copied_sales_are_written_once_and_rules_are_named_for_broken_rows_only(spark, tmp_out):
+    row = "CAST({id} AS LONG) AS sale_id, {station}L AS station_id, 1L AS fuel_type_id, {customer} AS customer_id, 1L AS employee_id, " \
+          "TIMESTAMP_NTZ '2027-01-01 10:00:00' AS sale_datetime, {quantity} AS quantity_sold, 2.0BD AS unit_price, " \
+          "6.0BD AS total_amount, 'CASH' AS payment_method, CAST(NULL AS STRING) AS payment_reference, false AS loyalty_discount_applied"
+    sales = [(1, 1, "NULL", "3.0BD"), (1, 1, "NULL", "3.0BD"), (2, 1, "1L", "3.0BD"), (3, 9, "7L", "3.0BD"), (3, 9, "7L", "3.0BD"),
+             (4, 1, "1L", "0.0BD"), (4, 1, "1L", "0.0BD")]
+    feed = spark.sql(" UNION ALL ".join("SELECT " + row.format(id=i, station=s, customer=c, quantity=q) for i, s, c, q in sales))
+    one = spark.range(1, 2)
+    parents = {c: one for c in ("station_id", "fuel_type_id", "customer_id", "employee_id")}
+    result = load_table(feed, "fuel_sale", parents)
+    result.write(f"{tmp_out}/once")
+    assert sorted(r.sale_id for r in spark.read.parquet(f"{tmp_out}/once/fuel_sale").collect()) == [1, 2]
+    refused = spark.read.parquet(f"{tmp_out}/once/fuel_sale_quarantine").collect()
+    assert sorted((r.sale_id, r.broken_rules) for r in refused) == [(3, ["foreign_key:station_id", "foreign_key:customer_id"]),
+                                                                    (4, ["quantity_sold"])]
+    plan = io.StringIO()
+    with contextlib.redirect_stdout(plan):
+        result.repeated.explain()
+    assert "lambda" not in plan.getvalue()
+
+
+def test_first_holder_of_a_natural_key_wins_though_it_lacks_a_parent(spark):
+    staff = SPECS["employee"]
+    values = {f.name: "x" for f in staff.schema.fields if f.dataType.typeName() == "string"}
+    rows = [(1, 9), (2, 1)]
+    feed = spark.createDataFrame([(i, station) for i, station in rows], "employee_id long, station_id long").select(*[
+        F.col(f.name) if f.name in ("employee_id", "station_id")
+        else F.lit(values.get(f.name, {"hire_date": "2027-01-01", "hourly_rate": "20", "is_active": "true"}.get(f.name)))
+        .cast(f.dataType).alias(f.name) for f in staff.schema.fields])
+    result = load_table(feed, "employee", {"station_id": spark.range(1, 2)})
+    assert result.accepted.count() == 0
+    assert [(r.employee_id, r.broken_rules) for r in result.rejected.collect()] == [(1, ["foreign_key:station_id"])]
+    assert [r.employee_id for r in result.skipped.collect()] == [2]
+
+
 def test_omitted_columns_take_defaults_and_explicit_nulls_stay(spark, tmp_out):
     rows = [(1, "Diesel"), (2, "Petrol")]
     spark.createDataFrame(rows, "fuel_type_id long, fuel_name string").write.parquet(f"{tmp_out}/omitted")
