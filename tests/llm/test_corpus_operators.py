@@ -8,6 +8,7 @@ from __future__ import annotations
 import os
 import itertools
 import re
+import time
 import zlib
 from collections import Counter
 from itertools import combinations
@@ -387,3 +388,22 @@ def test_a_passage_held_by_many_documents_points_to_the_first_over_all_tasks(spa
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
     assert sorted(r.doc_id for r in got) == list(range(1, 400))
     assert {r.first_doc_id for r in got} == {0}
+
+
+def test_repeated_passages_keep_no_shuffle_files_of_finished_steps(spark):
+    docs = spark.createDataFrame([(i, prose(i // 2, 300)) for i in range(600)], "doc_id long, text string")
+    manager = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffled() -> dict[str, int]:
+        files = manager.getAllFiles()
+        return {files.apply(i).getPath(): files.apply(i).length() for i in range(files.size())}
+
+    before = shuffled()
+    found = passages.repeated_passages(docs)
+    for _ in range(20):  # the files are deleted in the background
+        left = sum(size for path, size in shuffled().items() if path not in before)
+        if left < 250_000:
+            break
+        time.sleep(0.25)
+    assert left < 250_000  # counts over one document in 64; the texts alone take over a megabyte
+    assert found.count() == 300
